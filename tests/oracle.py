@@ -16,7 +16,7 @@ def duckdb_rows(sql: str, base_dir: str, columns: list[str]) -> list[tuple]:
     con.execute("SET TimeZone='UTC'")
     for path in glob.glob(os.path.join(base_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        con.execute(f"CREATE TABLE {name} AS SELECT * FROM read_parquet('{path}')")
     rel = con.execute(f"SELECT {', '.join(columns)} FROM ({sql}) AS q")
     return rel.fetchall()
 
