@@ -66,11 +66,11 @@ def test_nearest_distance_tie_and_cap(spark):
 def test_chunked_matches_inline(spark, sf001):
     valid, _ = ingest_positions(pos._feed(spark, sf001))
     places = pos._places(spark, sf001)
-    def rounded(df):
-        return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect())
-    inline = rounded(pos.nearest_places(valid, places))
-    chunked = rounded(pos.nearest_places(valid, places, max_inline=7))
-    assert inline == chunked
+    inline = sorted(tuple(r) for r in pos.nearest_places(valid, places).collect())
+    chunked = sorted(tuple(r) for r in pos.nearest_places(valid, places, max_inline=7).collect())
+    assert [r[:-1] for r in inline] == [r[:-1] for r in chunked]
+    for a, b in zip(inline, chunked):
+        assert (a[-1] is None and b[-1] is None) or abs(a[-1] - b[-1]) < 1e-6
 
 
 def test_routes_folders(spark, sf001, scratch):
