@@ -17,10 +17,14 @@ skewed partitions.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.cards import card_is_valid
+from millrace.operators.constraints import check_constraints, load_if_valid
+from millrace.session import shared_dir
 from millrace.sources.tables import read_table
 
 # Net amounts keep the exact decimal type of a sum of decimal(12,2) values.
@@ -197,3 +201,25 @@ WITH fo AS ({FRAUD_ORDERS_SQL})
 SELECT orderdate, country, isvalid, CAST(sum(netamount) AS DECIMAL(22,2)) AS netamount
 FROM fo GROUP BY orderdate, country, isvalid
 """
+
+
+# Order extract rules checked before loading.
+ORDER_NOT_NULL = ["orderid", "orderdate", "netamount", "tax", "totalamount", "loaded_at"]
+ORDER_UNIQUE = ["orderid"]
+
+
+def orders_constraint_check_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Checks the order extract; loads it only if every rule passes. Returns the rule table."""
+    orders = read_table(spark, base_dir, "shop_orders")
+    checks = check_constraints(orders, ORDER_NOT_NULL, ORDER_UNIQUE).cache()
+    target = os.path.join(out_dir, "orders") if out_dir else shared_dir(spark, "orders_load")
+    load_if_valid(orders, checks, target)
+    return checks
+
+
+ORDERS_CONSTRAINT_CHECK_SQL = " UNION ALL ".join(
+    [f"SELECT 'not_null:{c}' AS rule, count(*) FILTER (WHERE {c} IS NULL) AS violations, "
+     f"count(*) FILTER (WHERE {c} IS NULL) = 0 AS passed FROM shop_orders" for c in ORDER_NOT_NULL]
+    + ["SELECT 'unique:orderid', count(*), count(*) = 0 FROM "
+       "(SELECT orderid FROM shop_orders WHERE orderid IS NOT NULL GROUP BY orderid HAVING count(*) > 1)"]
+)
