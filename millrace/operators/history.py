@@ -23,7 +23,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 HISTORY_COLUMNS = ["scd_id", "updated_at", "valid_from", "valid_to"]
@@ -133,3 +133,45 @@ def run_snapshots(spark: SparkSession, runs: Iterable[tuple[str, DataFrame]], ke
         raise ValueError("no snapshot runs")
     skipped_all = spark.read.parquet(skipped_path) if wrote_skipped else None
     return history, skipped_all
+
+
+def scd2_backfill(snapshots: DataFrame, run_col: str, at_col: str, key: str,
+                  check: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The history after a whole series of snapshot runs, computed in one pass.
+
+    ``snapshots`` holds every run's source rows, tagged with the run number
+    ``run_col`` and instant ``at_col``. Equivalent to applying the runs in
+    order with ``scd2_apply`` (absent keys stay open): per key, a version
+    starts at every run whose checked values differ, NULL-safely, from the
+    key's previous present run, and ends where the next one starts. Keys
+    repeated inside a run are skipped in that run. The windows are
+    partitioned by key and hold one row per run, so no task sees more than
+    the number of runs per key. Returns (history, skipped keys).
+    """
+    data_cols = [c for c in snapshots.columns if c not in (run_col, at_col)]
+    others = [c for c in data_cols if c != key]
+    per_run = snapshots.groupBy(run_col, at_col, key).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.any_value(c).alias(c) for c in others])
+    skipped = per_run.where(F.col("_n") > 1).select(key, F.col(at_col).cast("timestamp_ntz").alias("run_at"))
+    present = per_run.where(F.col("_n") == 1)
+    w = Window.partitionBy(key).orderBy(run_col)
+    same = F.lit(True)
+    for c in check:
+        same = same & F.col(c).eqNullSafe(F.lag(c).over(w))
+    first = F.lag(run_col).over(w).isNull()
+    starts = present.withColumn("_start", first | ~same).where(F.col("_start"))
+    at = F.col(at_col).cast("timestamp_ntz")
+    history = starts.select(
+        *data_cols,
+        _version_id(key, at).alias("scd_id"),
+        at.alias("updated_at"), at.alias("valid_from"),
+        F.lead(at).over(Window.partitionBy(key).orderBy(run_col)).alias("valid_to"),
+    )
+    return history, skipped
+
+
+def history_after_run(history: DataFrame, at: str) -> DataFrame:
+    """The state a history had right after the run at ``at``: later versions removed, later closings reopened."""
+    t = F.lit(at).cast("timestamp_ntz")
+    return history.where(F.col("valid_from") <= t).withColumn(
+        "valid_to", F.when(F.col("valid_to") <= t, F.col("valid_to")))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.cards import card_is_valid
 from millrace.functions.time import ts_literal
-from millrace.operators.history import as_of, run_snapshots
+from millrace.operators.history import as_of, run_snapshots, scd2_backfill
 from millrace.plans.fraud import AMOUNT_SUM_TYPE, loss_id
 from millrace.session import shared_dir
 from millrace.sources.tables import read_table
@@ -101,12 +101,25 @@ def fraud_loss_snapshots(orders: DataFrame, customers: DataFrame, card_updates:
 
 
 def fraud_history(spark: SparkSession, orders: DataFrame, customers: DataFrame, card_updates: DataFrame,
-                  runs: list[str], out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Type-2 history of the fraud loss over the runs; returns (history, skipped ids)."""
+                  runs: list[str], out_dir: str, one_pass: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Type-2 history of the fraud loss over the runs; returns (history, skipped ids).
+
+    ``one_pass`` rebuilds the history of all runs at once (``scd2_backfill``)
+    and writes it, plus the state after each run, under ``out_dir``;
+    otherwise the runs are merged one by one (``run_snapshots``), each
+    writing its history, as a monthly job does.
+    """
     sources_path = os.path.join(out_dir, "sources")
     fraud_loss_snapshots(orders, customers, card_updates, runs).write.mode("overwrite") \
         .partitionBy("run").parquet(sources_path)
     sources = spark.read.parquet(sources_path)
+    if one_pass:
+        history, skipped = scd2_backfill(sources.select("run", "run_at", *LOSS_COLUMNS), "run", "run_at",
+                                         "id", ["netamount"])
+        path = os.path.join(out_dir, "history", "final")
+        history.write.mode("overwrite").parquet(path)
+        history = spark.read.parquet(path)
+        return history, skipped
     per_run = [(at, sources.where(F.col("run") == k).select(*LOSS_COLUMNS)) for k, at in enumerate(runs)]
     return run_snapshots(spark, per_run, "id", ["netamount"], os.path.join(out_dir, "history"))
 

@@ -59,6 +59,14 @@ def test_fraud_history_equals_brute_force(spark, sf0001, scratch):
     assert at.groupBy("id").count().where("count > 1").count() == 0
 
 
+def test_one_pass_equals_run_by_run(spark, sf001, scratch):
+    runs = fraud_history.FRAUD_HISTORY_RUNS
+    inputs = fraud_history._inputs(spark, sf001)
+    one, _ = fraud_history.fraud_history(spark, *inputs, runs, scratch + "/a", one_pass=True)
+    many, _ = fraud_history.fraud_history(spark, *inputs, runs, scratch + "/b", one_pass=False)
+    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
 def test_snapshot_sources_match_brute_force(spark, sf001):
     runs = fraud_history.FRAUD_HISTORY_RUNS[10:13]
     orders, customers, updates = fraud_history._inputs(spark, sf001)
