@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from millrace.operators.nearest import nearest_place as nearest
 from millrace.operators.sampling import latest_row
 from millrace.session import shared_dir
-from millrace.sources.positions import ingest_positions
+from millrace.sources.positions import ingest_positions, parse_positions, rejected_payloads, valid_positions
 from millrace.sources.sinks import read_json, write_json, write_table
 from millrace.sources.tables import read_table
 
@@ -80,11 +80,15 @@ def _out(spark, out_dir, name):
 
 
 def position_json_ingest_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Writes valid positions and the quarantine as tables; returns the valid positions."""
-    valid, rejected = ingest_positions(_feed(spark, base_dir))
+    """Writes valid positions and the quarantine as tables; returns the valid positions.
+
+    The parsed feed is persisted for the two writes, so each payload is parsed once.
+    """
+    parsed = parse_positions(_feed(spark, base_dir)).persist()
     path = _out(spark, out_dir, "positions")
-    write_table(valid, os.path.join(path, "valid"))
-    write_table(rejected, os.path.join(path, "quarantine"))
+    write_table(valid_positions(parsed), os.path.join(path, "valid"))
+    write_table(rejected_payloads(parsed), os.path.join(path, "quarantine"))
+    parsed.unpersist()
     return spark.read.parquet(os.path.join(path, "valid"))
 
 
