@@ -10,9 +10,11 @@ by one task. ``exact_quantiles`` instead finds the needed ranks by
 narrowing: each pass is one distributed aggregate that counts the values of
 every open value range in a fixed number of bins (partial aggregation on
 each executor, so skewed values cost nothing extra). Only bin counts reach
-the driver, bounded by ``bins`` per open range, and a range is only
-collected once it holds at most ``collect_limit`` values. Each pass shrinks
-the open ranges by about ``bins`` times, so a few passes suffice.
+the driver, bounded by ``bins`` per open range. A range holding at most
+``collect_limit`` values is ranked by a window partitioned by range, so no
+task sorts more than that, and only the wanted ranks reach the driver. Each
+pass shrinks the open ranges by about ``bins`` times, so a few passes
+suffice.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.numeric import nan_to_null
@@ -87,7 +89,7 @@ def _exploded(df: DataFrame, ranges: list[_Range], with_bin: bool, bins: int) ->
 
 
 def exact_ranks(df: DataFrame, stats: dict[str, ColumnStats], wanted: dict[str, set[int]],
-                bins: int = 2048, collect_limit: int = 8192) -> dict[tuple[str, int], float]:
+                bins: int = 4096, collect_limit: int = 8192) -> dict[tuple[str, int], float]:
     """Value at each wanted 0-based rank of each column's sorted present values."""
     found: dict[tuple[str, int], float] = {}
     open_ranges = [
@@ -105,13 +107,16 @@ def exact_ranks(df: DataFrame, stats: dict[str, ColumnStats], wanted: dict[str,
         small = [r for r in pending if r.count <= collect_limit]
         large = [r for r in pending if r.count > collect_limit]
         if small:
-            values: dict[int, list[float]] = {}
-            for row in _exploded(df, small, False, bins).collect():
-                values.setdefault(row["r"], []).append(row["v"])
+            # Each small range holds at most collect_limit values: rank them in a window
+            # per range and bring back only the wanted ranks.
+            ranked = _exploded(df, small, False, bins).withColumn(
+                "k", F.row_number().over(Window.partitionBy("r").orderBy("v")) - 1)
+            wanted_rows = F.lit(False)
             for i, r in enumerate(small):
-                ordered = sorted(values.get(i, []))
-                for k in r.ranks:
-                    found[(r.column, k)] = ordered[k - r.offset]
+                wanted_rows = wanted_rows | ((F.col("r") == i) & F.col("k").isin([k - r.offset for k in r.ranks]))
+            for row in ranked.where(wanted_rows).select("r", "k", "v").collect():
+                r = small[row["r"]]
+                found[(r.column, row["k"] + r.offset)] = row["v"]
         next_ranges: list[_Range] = []
         if large:
             hist = (
@@ -146,7 +151,7 @@ def rank_positions(n: int, p: float) -> tuple[int, int, float]:
 
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
                     stats: dict[str, ColumnStats] | None = None,
-                    bins: int = 2048, collect_limit: int = 8192) -> dict[str, list[float | None]]:
+                    bins: int = 4096, collect_limit: int = 8192) -> dict[str, list[float | None]]:
     """Linearly interpolated quantiles of each column's present values (NULL and NaN missing).
 
     Returns, per column, one value per probability; NULLs for a column with

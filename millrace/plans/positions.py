@@ -17,7 +17,7 @@ from millrace.operators.sampling import latest_row
 from millrace.session import shared_dir
 from millrace.sources.positions import ingest_positions, parse_positions, rejected_payloads, valid_positions
 from millrace.sources.sinks import read_json, write_json, write_table
-from millrace.sources.tables import read_table
+from millrace.sources.tables import read_table, spread_small_input
 
 # Largest distance, in km, at which a place still counts as near.
 MAX_DISTANCE_KM = 9999.0
@@ -68,7 +68,7 @@ def latest_position(positions: DataFrame) -> DataFrame:
 # Jobs over a folder of input tables.
 
 def _feed(spark, base_dir):
-    return read_table(spark, base_dir, "position_feed")
+    return spread_small_input(read_table(spark, base_dir, "position_feed"))
 
 
 def _places(spark, base_dir):

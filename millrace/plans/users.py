@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from millrace.functions.numeric import round_ratio_half_away, round_scaled_half_away
 from millrace.functions.time import completed_years
 from millrace.operators.numbering import dense_numbers
-from millrace.sources.tables import read_table
+from millrace.sources.tables import read_table, spread_small_input
 from millrace.sources.users import parse_user_files
 
 AS_OF_DEFAULT = "2025-01-01 00:00:00"
@@ -141,7 +141,7 @@ def trend_rows(runs_with_sums: DataFrame, first_run_no: int, previous_avg: int)
 # Jobs over a folder of input tables.
 
 def _accepted(spark, base_dir):
-    accepted, _ = parse_user_files(read_table(spark, base_dir, "user_feed"))
+    accepted, _ = parse_user_files(spread_small_input(read_table(spark, base_dir, "user_feed")))
     return accepted
 
 

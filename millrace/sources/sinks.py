@@ -57,13 +57,16 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a result read by several later passes.
-
-    Uses a reliable checkpoint in the session's checkpoint directory (shared
-    storage on a cluster), so a lost executor does not force recomputing the
-    whole history of the result.
+def materialize(df: DataFrame, durable: bool = False) -> DataFrame:
+    """Keep a result read by several later passes.
+
+    By default the result is persisted (memory, spilling to disk); a lost
+    executor's blocks are recomputed from the short lineage. With
+    ``durable=True`` it is written as a reliable checkpoint in the session's
+    checkpoint directory (shared storage on a cluster), which cuts the
+    lineage: needed when a recomputation could differ (generated ids) or
+    would repeat a long history of work.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
+    if durable and df.sparkSession.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
     return df.persist()

@@ -37,3 +37,16 @@ def declare_views(spark: SparkSession, base_dir: str, names: list[str]) -> None:
     """Register each table as a temporary view of the same name, for SQL users."""
     for name in names:
         read_table(spark, base_dir, name).createOrReplaceTempView(name)
+
+
+def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a table read into fewer partitions than cores before CPU-heavy per-row work.
+
+    Large inputs already arrive in many splits and pass through unchanged;
+    a table that fits in one file split (one task) is redistributed round
+    robin so that parsing uses every core.
+    """
+    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= n:
+        return df
+    return df.repartition(n)
