@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.cards import card_is_valid
 from millrace.functions.time import ts_literal
-from millrace.operators.history import as_of, run_snapshots, scd2_backfill
+from millrace.operators.history import as_of, run_snapshots, run_states, scd2_backfill
 from millrace.plans.fraud import AMOUNT_SUM_TYPE, loss_id
 from millrace.session import shared_dir
 from millrace.sources.tables import read_table
@@ -105,7 +105,8 @@ def fraud_history(spark: SparkSession, orders: DataFrame, customers: DataFrame,
     """Type-2 history of the fraud loss over the runs; returns (history, skipped ids).
 
     ``one_pass`` rebuilds the history of all runs at once (``scd2_backfill``)
-    and writes it, plus the state after each run, under ``out_dir``;
+    and writes it, the state after each run (``history/after_run/run=k``)
+    and the skipped ids under ``out_dir``;
     otherwise the runs are merged one by one (``run_snapshots``), each
     writing its history, as a monthly job does.
     """
@@ -119,7 +120,10 @@ def fraud_history(spark: SparkSession, orders: DataFrame, customers: DataFrame,
         path = os.path.join(out_dir, "history", "final")
         history.write.mode("overwrite").parquet(path)
         history = spark.read.parquet(path)
-        return history, skipped
+        run_states(history, runs).write.mode("overwrite").partitionBy("run").parquet(
+            os.path.join(out_dir, "history", "after_run"))
+        skipped.write.mode("overwrite").parquet(os.path.join(out_dir, "skipped"))
+        return history, spark.read.parquet(os.path.join(out_dir, "skipped"))
     per_run = [(at, sources.where(F.col("run") == k).select(*LOSS_COLUMNS)) for k, at in enumerate(runs)]
     return run_snapshots(spark, per_run, "id", ["netamount"], os.path.join(out_dir, "history"))
 

@@ -65,6 +65,11 @@ def test_one_pass_equals_run_by_run(spark, sf001, scratch):
     one, _ = fraud_history.fraud_history(spark, *inputs, runs, scratch + "/a", one_pass=True)
     many, _ = fraud_history.fraud_history(spark, *inputs, runs, scratch + "/b", one_pass=False)
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+    states = spark.read.parquet(scratch + "/a/history/after_run")
+    for k in (0, 9, 26):
+        mine = states.where(f"run = {k}").drop("run")
+        theirs = spark.read.parquet(scratch + f"/b/history/history/v={k:05d}")
+        assert mine.exceptAll(theirs).count() == 0 and theirs.exceptAll(mine).count() == 0
 
 
 def test_snapshot_sources_match_brute_force(spark, sf001):
