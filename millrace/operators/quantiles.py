@@ -10,7 +10,7 @@ by one task. ``exact_quantiles`` instead finds the needed ranks by
 narrowing: each pass is one distributed aggregate that counts the values of
 every open value range in a fixed number of bins (partial aggregation on
 each executor, so skewed values cost nothing extra). Only bin counts reach
-the driver, bounded by ``bins`` per open range. A range holding at most
+the driver, only for the bins holding a wanted rank. A range holding at most
 ``collect_limit`` values is ranked by a window partitioned by range, so no
 task sorts more than that, and only the wanted ranks reach the driver. Each
 pass shrinks the open ranges by about ``bins`` times, so a few passes
@@ -54,6 +54,17 @@ def column_stats(df: DataFrame, columns: list[str]) -> dict[str, ColumnStats]:
     }
 
 
+def range_stats(df: DataFrame, columns: list[str]) -> dict[str, ColumnStats]:
+    """Count, min and max of the present values, in one pass (all quantiles need)."""
+    aggs = []
+    for i, c in enumerate(columns):
+        v = nan_to_null(F.col(c).cast("double"))
+        aggs += [F.count(v).alias(f"n{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
+    row = df.agg(*aggs).first()
+    return {c: ColumnStats(row[f"n{i}"], row[f"lo{i}"], row[f"hi{i}"], None, None, None)
+            for i, c in enumerate(columns)}
+
+
 @dataclass
 class _Range:
     column: str
@@ -119,25 +130,25 @@ def exact_ranks(df: DataFrame, stats: dict[str, ColumnStats], wanted: dict[str,
                 found[(r.column, row["k"] + r.offset)] = row["v"]
         next_ranges: list[_Range] = []
         if large:
-            hist = (
+            # Running counts per range are computed in Spark (one window row per bin);
+            # only the bins holding a wanted rank reach the driver.
+            cells = (
                 _exploded(df, large, True, bins)
                 .groupBy("r", "bin")
                 .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-                .collect()
             )
-            per_range: dict[int, list] = {}
-            for row in hist:
-                per_range.setdefault(row["r"], []).append(row)
+            before = Window.partitionBy("r").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+            cells = cells.withColumn("below", F.coalesce(F.sum("n").over(before), F.lit(0)))
+            holds = F.lit(False)
             for i, r in enumerate(large):
-                cells = sorted(per_range.get(i, []), key=lambda x: x["bin"])
-                below = r.offset
-                children = []
-                for cell in cells:
-                    inside = [k for k in r.ranks if below <= k < below + cell["n"]]
-                    if inside:
-                        children.append(_Range(r.column, cell["lo"], cell["hi"], below, cell["n"], inside))
-                    below += cell["n"]
-                next_ranges.extend(children)
+                rel = F.array(*[F.lit(k - r.offset) for k in r.ranks])
+                holds = holds | ((F.col("r") == i) & F.exists(
+                    rel, lambda k: (k >= F.col("below")) & (k < F.col("below") + F.col("n"))))
+            for cell in cells.where(holds).collect():
+                r = large[cell["r"]]
+                start = r.offset + cell["below"]
+                inside = [k for k in r.ranks if start <= k < start + cell["n"]]
+                next_ranges.append(_Range(r.column, cell["lo"], cell["hi"], start, cell["n"], inside))
         open_ranges = next_ranges
     return found
 
@@ -157,7 +168,7 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
     Returns, per column, one value per probability; NULLs for a column with
     no present value.
     """
-    stats = stats or column_stats(df, columns)
+    stats = stats or range_stats(df, columns)
     wanted: dict[str, set[int]] = {}
     for c in columns:
         n = stats[c].count
