@@ -7,11 +7,9 @@ card stored with the customer. The loss per (order date, country) of every
 run is then merged into a type-2 history keyed by ``id``, checking
 ``netamount``.
 
-The sources of all runs are computed in one distributed job: distinct orders
-are pre-aggregated per (buyer, date, first run that sees them), buyers'
-card versions are numbered by the first run that sees them, and both are
-spread over the runs they cover and joined on (buyer, run). The runs are
-then merged one after another, each writing its history.
+The sources of all runs are computed in one distributed job
+(``fraud_loss_snapshots``), and the history of all runs in one more pass
+(``scd2_backfill``); the run-by-run merge is kept for monthly operation.
 """
 
 from __future__ import annotations
@@ -54,7 +52,16 @@ def _first_run(ts_col: str, runs: list[str]):
 
 def fraud_loss_snapshots(orders: DataFrame, customers: DataFrame, card_updates: DataFrame,
                          runs: list[str]) -> DataFrame:
-    """The fraud loss seen by every run: run, run_at and the loss columns."""
+    """The fraud loss seen by every run: run, run_at and the loss columns.
+
+    Distinct orders are summed per (buyer, date, first run that sees them)
+    and joined to the run ranges in which the buyer's card is invalid. Each
+    such pair adds its amount from the later of the two starts and removes
+    it after the range ends; the changes are summed per (date, country, run)
+    and carried forward with a running sum over at most two rows per run and
+    key, then spread over the runs until the key's next change. The work
+    grows with buyer-days and keys, never with orders times runs.
+    """
     n = len(runs)
     last = F.lit(n - 1)
     dedup = orders.groupBy("orderid").agg(
@@ -65,8 +72,7 @@ def fraud_loss_snapshots(orders: DataFrame, customers: DataFrame, card_updates:
         .withColumn("r0", _first_run("loaded_at", runs))
         .where(F.col("r0") < n)
         .groupBy("customerid", "orderdate", "r0")
-        .agg(F.sum("netamount").alias("netamount"))
-        .select("customerid", "orderdate", "netamount", F.explode(F.sequence("r0", last)).alias("run"))
+        .agg(F.sum("netamount").alias("amount"), F.count(F.lit(1)).alias("orders"))
     )
 
     base = customers.select("customerid", "creditcard", F.lit(0).alias("from_run"), F.lit(0).alias("prio"))
@@ -84,19 +90,40 @@ def fraud_loss_snapshots(orders: DataFrame, customers: DataFrame, card_updates:
         .agg(F.max_by("creditcard", "prio").alias("creditcard"))
     )
     nxt = Window.partitionBy("customerid").orderBy("from_run")
-    invalid_runs = (
+    invalid_ranges = (
         per_run.withColumn("to_run", F.coalesce(F.lead("from_run").over(nxt) - 1, last))
         .where(card_is_valid(F.col("creditcard")) == F.lit(False))
-        .select("customerid", F.explode(F.sequence("from_run", "to_run")).alias("run"))
         .join(customers.select("customerid", "country"), "customerid")
+        .select("customerid", "country", "from_run", "to_run")
+    )
+    spans = (
+        daily.join(invalid_ranges, "customerid", "inner")
+        .where(F.col("r0") <= F.col("to_run"))
+        .select("orderdate", "country", "amount", "orders",
+                F.greatest("r0", "from_run").alias("start"), (F.col("to_run") + 1).alias("stop"))
+    )
+    changes = spans.select("orderdate", "country", F.col("start").alias("run"), "amount", "orders").unionByName(
+        spans.where(F.col("stop") < n).select(
+            "orderdate", "country", F.col("stop").alias("run"),
+            (-F.col("amount")).alias("amount"), (-F.col("orders")).alias("orders")))
+    per_key_run = changes.groupBy("orderdate", "country", "run").agg(
+        F.sum("amount").alias("amount"), F.sum("orders").alias("orders"))
+    w = Window.partitionBy("orderdate", "country").orderBy("run")
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    states = per_key_run.select(
+        "orderdate", "country", "run",
+        F.sum("amount").over(running).alias("netamount"),
+        F.sum("orders").over(running).alias("orders"),
+        F.coalesce(F.lead("run").over(w), F.lit(n)).alias("next_run"),
     )
     instants = F.array(*[ts_literal(t) for t in runs])
     return (
-        daily.join(invalid_runs, ["customerid", "run"], "inner")
-        .groupBy("run", "orderdate", "country")
-        .agg(F.sum("netamount").cast(AMOUNT_SUM_TYPE).alias("netamount"))
+        states.where(F.col("orders") > 0)
+        .select("orderdate", "country", "netamount",
+                F.explode(F.sequence("run", F.col("next_run") - 1)).alias("run"))
         .select("run", F.element_at(instants, F.col("run") + 1).alias("run_at"),
-                loss_id(F.col("orderdate"), F.col("country")).alias("id"), "orderdate", "country", "netamount")
+                loss_id(F.col("orderdate"), F.col("country")).alias("id"), "orderdate", "country",
+                F.col("netamount").cast(AMOUNT_SUM_TYPE).alias("netamount"))
     )
 
 
@@ -110,20 +137,22 @@ def fraud_history(spark: SparkSession, orders: DataFrame, customers: DataFrame,
     otherwise the runs are merged one by one (``run_snapshots``), each
     writing its history, as a monthly job does.
     """
-    sources_path = os.path.join(out_dir, "sources")
-    fraud_loss_snapshots(orders, customers, card_updates, runs).write.mode("overwrite") \
-        .partitionBy("run").parquet(sources_path)
-    sources = spark.read.parquet(sources_path)
+    snapshots = fraud_loss_snapshots(orders, customers, card_updates, runs)
     if one_pass:
-        history, skipped = scd2_backfill(sources.select("run", "run_at", *LOSS_COLUMNS), "run", "run_at",
-                                         "id", ["netamount"])
+        sources = snapshots.select("run", "run_at", *LOSS_COLUMNS).persist()
+        history, skipped = scd2_backfill(sources, "run", "run_at", "id", ["netamount"])
         path = os.path.join(out_dir, "history", "final")
         history.write.mode("overwrite").parquet(path)
         history = spark.read.parquet(path)
-        run_states(history, runs).write.mode("overwrite").partitionBy("run").parquet(
+        # One task per run: a run's state is bounded by order dates x countries.
+        run_states(history, runs).repartition("run").write.mode("overwrite").partitionBy("run").parquet(
             os.path.join(out_dir, "history", "after_run"))
         skipped.write.mode("overwrite").parquet(os.path.join(out_dir, "skipped"))
+        sources.unpersist()
         return history, spark.read.parquet(os.path.join(out_dir, "skipped"))
+    sources_path = os.path.join(out_dir, "sources")
+    snapshots.repartition("run").write.mode("overwrite").partitionBy("run").parquet(sources_path)
+    sources = spark.read.parquet(sources_path)
     per_run = [(at, sources.where(F.col("run") == k).select(*LOSS_COLUMNS)) for k, at in enumerate(runs)]
     return run_snapshots(spark, per_run, "id", ["netamount"], os.path.join(out_dir, "history"))
 
