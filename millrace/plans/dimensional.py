@@ -99,17 +99,26 @@ def null_violations(df: DataFrame) -> dict[str, int]:
 
 
 def load_dim_customer(spark: SparkSession, customers: DataFrame, card_updates: DataFrame, path: str) -> DataFrame:
-    """Write the dimension table at ``path``, refusing a load with NULLs or clashing keys."""
+    """Write the dimension table at ``path``, refusing a load with NULLs or clashing keys.
+
+    All rules are checked in one aggregate over the persisted rows before
+    anything is written; the unknown member is a fixed row without NULLs.
+    """
     dim, unknown = dim_customer(spark, customers, card_updates)
-    checks = dim.agg(F.max("_v").alias("most_versions"),
-                     F.count_if(F.col("customer_key") == UNKNOWN_KEY).alias("key_zero")).first()
-    if (checks["most_versions"] or 0) >= VERSION_SLOTS or checks["key_zero"]:
+    dim = dim.persist()
+    columns = [c for c in dim.columns if c != "_v"]
+    checks = dim.agg(
+        F.max("_v").alias("_most_versions"),
+        F.count_if(F.col("customer_key") == UNKNOWN_KEY).alias("_key_zero"),
+        *[F.count_if(F.col(c).isNull()).alias(c) for c in columns],
+    ).first()
+    if (checks["_most_versions"] or 0) >= VERSION_SLOTS or checks["_key_zero"]:
         raise ValueError("customer versions do not fit the surrogate key layout")
-    full = dim.drop("_v").unionByName(unknown)
-    bad = null_violations(full)
+    bad = {c: checks[c] for c in columns if checks[c]}
     if bad:
         raise ValueError(f"dimension load refused, NULLs in {bad}")
-    full.write.mode("overwrite").parquet(path)
+    dim.drop("_v").unionByName(unknown).write.mode("overwrite").parquet(path)
+    dim.unpersist()
     return spark.read.parquet(path)
 
 
