@@ -25,8 +25,17 @@ POSITION_COLUMNS = ["file_name", "event_ts", "latitude", "longitude", "landed_at
 
 
 def _is_object(payload: Column) -> Column:
-    text = F.trim(payload)
-    return F.json_object_keys(payload).isNotNull() & text.startswith("{") & text.endswith("}")
+    """One JSON object, with nothing but JSON white space around its braces.
+
+    Spark's JSON functions stop after the first value and ignore what
+    follows, so the payload is also parsed inside an array and inside an
+    object. Content after the first object either makes one of the two
+    wrappers invalid or gives the array a second element.
+    """
+    text = F.regexp_replace(payload, "^[ \\t\\r\\n]+|[ \\t\\r\\n]+$", "")
+    in_array = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]")))
+    in_object = F.json_object_keys(F.concat(F.lit('{"v":'), payload, F.lit("}")))
+    return text.startswith("{") & text.endswith("}") & (in_array == 1) & in_object.isNotNull()
 
 
 def _checked(p: Column, is_object: Column) -> Column:

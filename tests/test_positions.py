@@ -38,13 +38,19 @@ def test_payload_rules(spark):
         ("h", '{"timestamp": 16.5, "iss_position": {"latitude": "1", "longitude": "2"}}'),
         ("i", '[{"timestamp": 17}]'),
         ("j", '{"timestamp": 18, "iss_position": {"latitude": "", "longitude": "2"}}'),
+        ("k", '\n {"timestamp": 19, "iss_position": {"latitude": "1", "longitude": "2"}}\r\n'),
+        ("l", '{"timestamp": 20, "iss_position": {"latitude": "1", "longitude": "2"}} {"x": 1}'),
+        ("m", '{"timestamp": 21, "iss_position": {"latitude": "1", "longitude": "2"}}, {"x": 1}'),
+        ("n", '{"timestamp": 22, "iss_position": {"latitude": "1", "longitude": "2"}}], [{"x": 1}'),
+        ("o", '{"timestamp": 23, "iss_position": {"latitude": "1", "longitude": "2"}}}, {"x": {"y": 1}'),
     ]
     feed = spark.createDataFrame(payloads, "file_name string, payload string").withColumn(
         "landed_at", F.lit("2024-01-01 00:00:00").cast("timestamp_ntz"))
     valid, rejected = ingest_positions(feed)
     got = {r.file_name: (str(r.event_ts), r.latitude, r.longitude) for r in valid.collect()}
-    assert got == {"a": ("1970-01-01 00:00:10", 1.5, -2.0), "b": ("1970-01-01 00:00:11", -4.0, 3.25)}
-    assert sorted(r.file_name for r in rejected.collect()) == list("cdefghij")
+    assert got == {"a": ("1970-01-01 00:00:10", 1.5, -2.0), "b": ("1970-01-01 00:00:11", -4.0, 3.25),
+                   "k": ("1970-01-01 00:00:19", 1.0, 2.0)}
+    assert sorted(r.file_name for r in rejected.collect()) == list("cdefghijlmno")
 
 
 def _places(spark, rows):
