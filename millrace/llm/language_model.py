@@ -140,14 +140,30 @@ class BackoffAutomaton:
         return total
 
 
+def most_frequent(counts: DataFrame, limit: int) -> list:
+    """The rows with the highest ``n``, as many as fit into ``limit`` without dividing rows of about equal ``n``.
+
+    A histogram of ``n`` gives the lowest count that fits, so no more than
+    ``limit`` rows leave the executors.
+    """
+    level = F.floor(F.log2("n") * 64)
+    at, room = None, limit
+    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
+        room -= row["count"]
+        if room < 0:
+            break
+        at = row["level"]
+    return counts.where(level >= at).collect() if at is not None else []
+
+
 def train(counts: DataFrame, docs: DataFrame, total: int, distinct: int, text_col: str = "text"):
     """The automaton and the common words with their counts, both of bounded size."""
-    common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()
+    common = sorted(most_frequent(counts, COMMON_WORDS), key=lambda row: (-row["n"], row["word"]))
     table = {bytes(row["word"]): row["n"] for row in common}
     words = list(table)[:MODEL_WORDS]
-    top = ngram_counts(docs, words, text_col).where("n > 1").orderBy(F.desc("n"), "size", "gram").limit(MODEL_NGRAMS)
+    repeated = stored(ngram_counts(docs, words, text_col).where("n > 1"), "ngram-counts")
     unpack = lambda size, gram: tuple(gram >> BITS * i & (1 << BITS) - 1 for i in reversed(range(size)))
-    grams = {unpack(row["size"], row["gram"]): row["n"] for row in top.collect()}
+    grams = {unpack(row["size"], row["gram"]): row["n"] for row in most_frequent(repeated, MODEL_NGRAMS)}
     return BackoffAutomaton(words, [table[word] for word in words], total, distinct, grams), table
 
 

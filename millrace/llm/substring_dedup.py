@@ -9,8 +9,8 @@ for, so that all tasks name equal sequences alike without exchanging a
 dictionary. Each symbol also carries the stretch of words that its making
 depended on. Wherever that stretch recurs, the same symbol stands there.
 
-Each window is filed under the smallest-named symbol whose stretch lies inside
-it. Neighbouring windows filed under one symbol form a block, and only blocks
+Each window is filed under the longest symbol whose stretch lies inside it, or
+of equally long ones the smallest-named. Neighbouring windows filed under one symbol form a block, and only blocks
 are compared:
 
 1. Symbols found in one document only settle their blocks: nothing repeats.
@@ -58,10 +58,11 @@ def sequence_hashes(words: np.ndarray, base: int) -> Callable[[np.ndarray, np.nd
     return lambda start, end: mix((sums[end] - sums[start]) * back[start] + (end - start).astype(U))
 
 
-def parse(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Symbols of the word hashes: names, and the stretch [low, high) that each depends on."""
+def parse(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Symbols of the word hashes: names, numbers of words, and the stretch [low, high) that each depends on."""
     edge = np.flatnonzero(np.concatenate([[True], words[1:] != words[:-1]]))
     stop = np.concatenate([edge[1:], [len(words)]])
+    size = stop - edge
     names = np.where(stop - edge > 1, mix(words[edge] + (stop - edge).astype(U) * U(BASES[0])), words[edge])
     low, high = edge - 1, stop + 1
     for step in range(PAIR_ROUNDS):
@@ -72,27 +73,31 @@ def parse(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         second = np.concatenate([[False], pair[:-1]])
         new_low = np.where(left, low, np.concatenate([low[:1], low[:-1]]))
         names = np.where(pair, mix(names * U(BASES[0]) + names[after]), names)
-        low, high, names = new_low[~second], np.where(left, high[after], high)[~second], names[~second]
-    return names, low, high
+        size = np.where(pair, size + size[after], size)
+        high = np.where(left, high[after], high)
+        names, size, low, high = (part[~second] for part in (names, size, new_low, high))
+    return names, size, low, high
 
 
 def file_windows(words: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """For the windows at the given starts: the name each is filed under, and which symbol that is (-1: none)."""
-    names, low, high = parse(words)
+    names, size, low, high = parse(words)
+    # The longest symbol comes first: short ones stand in many places that share nothing else.
+    order = (U(15) - np.minimum(size, 15).astype(U)) << U(60) | names >> U(4)
     first = np.searchsorted(low, starts, "left")
     last = np.searchsorted(high, starts + window, "right") - 1
     width = last - first + 1
     symbol = np.full(len(starts), -1)
-    table, size = np.arange(len(names)), 1
-    while (width >= size).any():
-        # table[i] is the smallest-named symbol among the ``size`` ones from i on, the leftmost of equals.
-        now = (width >= size) & (width < 2 * size)
-        a, b = table[first[now]], table[last[now] - size + 1]
-        symbol[now] = np.where(names[a] <= names[b], a, b)
-        if len(table) > size:
-            a, b = table[:-size], table[size:]
-            table = np.where(names[a] <= names[b], a, b)
-        size *= 2
+    table, span = np.arange(len(names)), 1
+    while (width >= span).any():
+        # table[i] is the first in order among the ``span`` symbols from i on, the leftmost of equals.
+        now = (width >= span) & (width < 2 * span)
+        a, b = table[first[now]], table[last[now] - span + 1]
+        symbol[now] = np.where(order[a] <= order[b], a, b)
+        if len(table) > span:
+            a, b = table[:-span], table[span:]
+            table = np.where(order[a] <= order[b], a, b)
+        span *= 2
     own = sequence_hashes(words, BASES[1])(starts, starts + window)
     return np.where(symbol >= 0, names[symbol], own), symbol
 
@@ -133,14 +138,19 @@ def _signed(x: np.ndarray) -> np.ndarray:
     return x.view(np.int64)
 
 
+def _half(x: np.ndarray) -> np.ndarray:
+    """The upper half of each number, to tell apart sequences whose names already agree."""
+    return (x >> U(32)).astype(np.uint32).view(np.int32)
+
+
 def _blocks(window: int):
-    @F.arrow_udf("array<struct<name:long,body:long,first:int,last:int>>")
+    @F.arrow_udf("array<struct<name:long,body:int,first:int,last:int>>")
     def blocks(texts: pa.Array) -> pa.Array:
         out = []
         for words, start, end in word_batches(as_bytes(texts)):
             starts, owner = _ranges(start, np.maximum(end - start - window + 1, 0))
             if not len(starts):
-                out.append(_lists({"name": np.empty(0, np.int64), "body": np.empty(0, np.int64),
+                out.append(_lists({"name": np.empty(0, np.int64), "body": np.empty(0, np.int32),
                                    "first": np.empty(0, np.int32), "last": np.empty(0, np.int32)}, owner, len(start)))
                 continue
             names, symbol = file_windows(words, starts, window)
@@ -149,7 +159,7 @@ def _blocks(window: int):
             tail = np.concatenate([head[1:], [len(starts)]]) - 1
             body = sequence_hashes(words, BASES[0])(starts[head], starts[tail] + window)
             base = start[owner[head]]
-            out.append(_lists({"name": _signed(names[head]), "body": _signed(body),
+            out.append(_lists({"name": _signed(names[head]), "body": _half(body),
                                "first": (starts[head] - base).astype(np.int32),
                                "last": (starts[tail] - base).astype(np.int32)}, owner[head], len(start)))
         return pa.concat_arrays(out)
@@ -158,7 +168,7 @@ def _blocks(window: int):
 
 
 def _windows(window: int):
-    @F.arrow_udf("array<struct<name:long,body:long,first:int>>")
+    @F.arrow_udf("array<struct<name:long,body:int,first:int>>")
     def windows(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out, at, spans = [], 0, spans.to_pylist()
         for words, start, end in word_batches(as_bytes(texts)):
@@ -167,8 +177,8 @@ def _windows(window: int):
             text, first, last = np.array(ranges, np.int64).reshape(-1, 3).T
             places, owner = _ranges(first, last - first + 1)
             begin = places + start[text[owner]]
-            one, two = (_signed(sequence_hashes(words, base)(begin, begin + window)) for base in BASES)
-            out.append(_lists({"name": one, "body": two, "first": places.astype(np.int32)}, text[owner], len(start)))
+            one, two = (sequence_hashes(words, base)(begin, begin + window) for base in BASES)
+            out.append(_lists({"name": _signed(one), "body": _half(two), "first": places.astype(np.int32)}, text[owner], len(start)))
         return pa.concat_arrays(out)
 
     return windows
@@ -194,17 +204,17 @@ def _without(digest: bool):
     return without
 
 
-def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 50) -> DataFrame:
-    """Word spans [first, last) to remove, as one array per document: columns id, digest, spans.
+def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Columns id, digest, text; the digest tells apart different texts that share an id."""
+    return docs.select(F.col(id_col).alias("id"), F.hash(text_col).alias("digest"), F.col(text_col).alias("text"))
 
-    ``digest`` tells apart different texts that share an id.
-    """
-    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"), F.col(text_col).alias("text"))
+
+def repeated_spans(texts: DataFrame, window: int = 50) -> DataFrame:
+    """Word spans [first, last) to remove, as one array per document: columns id, digest, spans."""
     blocks = stored(texts.where("id is not null").select("id", "digest", F.inline(_blocks(window)("text"))), "blocks")
     symbols = (blocks.groupBy("name")
-               .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"),
-                    (F.min("body") == F.max("body")).alias("settled"))
-               .where("first_id < last_id").select("name", "first_id", "settled"))
+               .agg(F.min("id").alias("first_id"), F.count("*").alias("n"), (F.min("body") == F.max("body")).alias("settled"))
+               .where("n > 1").drop("n"))
     shared = stored(blocks.join(symbols, "name"), "shared-blocks")
     varied = shared.where("not settled")
     firsts = varied.groupBy("name", "body").agg(F.min("id").alias("block_id"))
@@ -212,12 +222,12 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     whole = (shared.where("settled and id > first_id").select("id", "digest", "first", "last")
              .unionByName(varied.where("id > block_id").select("id", "digest", "first", "last")))
 
-    still_open = (varied.where("id = block_id").groupBy("id", "digest")
-                  .agg(F.collect_list(F.struct("first", "last")).alias("spans")))
-    windows = stored(texts.join(still_open, ["id", "digest"])
-                     .select("id", "digest", F.inline(_windows(window)("text", "spans"))), "windows")
-    earliest = (windows.groupBy("name", "body").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-                .where("first_id < last_id"))
+    still_open = stored(varied.where("id = block_id").groupBy("id", "digest")
+                        .agg(F.collect_list(F.struct("first", "last")).alias("spans")), "open-blocks")
+    # A left join, so that Spark shuffles the texts once for this and for the final join with the result.
+    windows = (texts.join(still_open, ["id", "digest"], "left")
+               .select("id", "digest", F.inline(_windows(window)("text", "spans"))))
+    earliest = windows.groupBy("name", "body").agg(F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
     single = (windows.join(earliest, ["name", "body"]).where("id > first_id")
               .select("id", "digest", "first", F.col("first").alias("last")))
     return (whole.unionByName(single).groupBy("id", "digest")
@@ -230,8 +240,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     With ``digest`` the last column is the kept text's SHA-256 instead of the text.
     """
-    spans = repeated_spans(docs, id_col, text_col, window)
-    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"), F.col(text_col).alias("text"))
-    kept = texts.join(spans, ["id", "digest"], "left").select(
+    texts = keyed_texts(docs, id_col, text_col)
+    kept = texts.join(repeated_spans(texts, window), ["id", "digest"], "left").select(
         F.col("id").alias(id_col), _without(digest)("text", "spans").alias("kept"))
     return kept.select(id_col, "kept.n_words", "kept.n_removed", F.col("kept.text").alias("kept_sha256" if digest else "text"))
