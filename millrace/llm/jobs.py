@@ -9,7 +9,7 @@ from millrace.llm import (decontamination, language_id, language_model, packing,
                           substring_dedup, token_counts, url_filters)
 from millrace.sources.tables import read_table
 
-PACKING_TOKENIZER = "byte_bpe_50k.json"
+PACKING_TOKENIZER = "byte_bpe_50k"
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 TOKEN_LIMIT = 4096
 

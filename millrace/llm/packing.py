@@ -14,15 +14,15 @@ packed as separate documents.
 from __future__ import annotations
 
 import zlib
+from array import array
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.common import as_bytes, as_text, stored
-from millrace.llm.token_counts import WORD_UNITS, UnitTable, read_model, word_tokenizer
+from millrace.llm.token_counts import WORD_UNITS, UnitTable, read_model, word_encoder
 
 PIECES = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
                              ("doc_tokens", pa.int64())]))
@@ -31,26 +31,30 @@ RANK_GROUPS = 512
 
 
 @lru_cache(maxsize=4)
-def _id_table(model: bytes) -> UnitTable:
-    tokenizer = word_tokenizer(model)
-    return UnitTable(lambda unit: np.array(tokenizer.encode(unit, add_special_tokens=False).ids, "<u4").tobytes())
+def _id_table(model: bytes, ranks: bytes) -> UnitTable:
+    encode = word_encoder(model, ranks)
+    return UnitTable(lambda unit: array("I", encode(unit)).tobytes())
 
 
-def token_ids(text: str, model: bytes) -> bytes:
+def token_ids(text: str, model: bytes, ranks: bytes) -> bytes:
     """The text's ids as little-endian 32-bit numbers."""
-    return b"".join(map(_id_table(model).__getitem__, WORD_UNITS.findall(text)))
+    return b"".join(map(_id_table(model, ranks).__getitem__, WORD_UNITS.findall(text)))
 
 
 def token_pieces(text: Column, tokenizer: str, folder: str | None = None, capacity: int = 1024,
                  end_id: int = 0) -> Column:
-    """Each text's ids and an end id, cut into pieces of at most ``capacity`` ids."""
-    model, end = read_model(tokenizer, folder), np.array([end_id], "<u4").tobytes()
+    """Each text's ids and an end id, cut into pieces of at most ``capacity`` ids.
+
+    ``tokenizer`` is the name shared by its ``.json`` and ``.tiktoken`` files.
+    """
+    model, ranks = (read_model(f"{tokenizer}.{kind}", folder) for kind in ("json", "tiktoken"))
+    end = array("I", [end_id]).tobytes()
 
     @F.arrow_udf("array<struct<start:long,length:long,ids_crc32:long,doc_tokens:long>>")
     def cut(texts: pa.Array) -> pa.Array:
         out = []
         for raw in as_bytes(texts):
-            ids = token_ids(as_text(raw), model) + end
+            ids = token_ids(as_text(raw), model, ranks) + end
             parts = [ids[at:at + 4 * capacity] for at in range(0, len(ids), 4 * capacity)]
             out.append([{"start": i * capacity, "length": len(part) // 4, "ids_crc32": zlib.crc32(part),
                          "doc_tokens": len(ids) // 4} for i, part in enumerate(parts)])

@@ -30,6 +30,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -171,7 +172,7 @@ def _windows(window: int):
     @F.arrow_udf("array<struct<name:long,body:int,first:int>>")
     def windows(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out, at, spans = [], 0, spans.to_pylist()
-        for words, start, end in word_batches(as_bytes(texts)):
+        for words, start, end in word_batches(_expanded(texts)):
             ranges = [(i, s["first"], s["last"]) for i in range(len(start)) for s in spans[at + i] or ()]
             at += len(start)
             text, first, last = np.array(ranges, np.int64).reshape(-1, 3).T
@@ -191,7 +192,7 @@ def _without(digest: bool):
     @F.arrow_udf("struct<n_words:long,n_removed:long,text:string>")
     def without(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out = []
-        for raw, removed in zip(as_bytes(texts), spans.to_pylist()):
+        for raw, removed in zip(_expanded(texts), spans.to_pylist()):
             words = raw.split()
             keep = np.ones(len(words), bool)
             for span in removed or ():
@@ -205,28 +206,41 @@ def _without(digest: bool):
 
 
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Columns id, digest, text; the digest tells apart different texts that share an id."""
-    return docs.select(F.col(id_col).alias("id"), F.hash(text_col).alias("digest"), F.col(text_col).alias("text"))
+    """Columns id, digest, text; the digest tells apart different texts that share an id.
+
+    Texts are compressed, because they are shuffled twice.
+    """
+    @F.arrow_udf("binary")
+    def compressed(texts: pa.Array) -> pa.Array:
+        return pa.array(map(zstandard.ZstdCompressor(level=3).compress, as_bytes(texts)), pa.binary())
+
+    return docs.select(F.col(id_col).alias("id"), F.hash(text_col).alias("digest"),
+                       compressed(F.col(text_col)).alias("text"))
+
+
+def _expanded(texts: pa.Array) -> list[bytes]:
+    return list(map(zstandard.ZstdDecompressor().decompress, texts.to_pylist()))
 
 
-def repeated_spans(texts: DataFrame, window: int = 50) -> DataFrame:
+def repeated_spans(docs: DataFrame, texts: DataFrame, id_col: str, text_col: str, window: int) -> DataFrame:
     """Word spans [first, last) to remove, as one array per document: columns id, digest, spans."""
-    blocks = stored(texts.where("id is not null").select("id", "digest", F.inline(_blocks(window)("text"))), "blocks")
-    symbols = (blocks.groupBy("name")
-               .agg(F.min("id").alias("first_id"), F.count("*").alias("n"), (F.min("body") == F.max("body")).alias("settled"))
-               .where("n > 1").drop("n"))
-    shared = stored(blocks.join(symbols, "name"), "shared-blocks")
+    blocks = stored(docs.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.hash(text_col).alias("digest"), F.inline(_blocks(window)(text_col))), "blocks")
+    # Most names stand in one place only; a plain count sorts those out before anything larger is shuffled.
+    repeated = blocks.groupBy("name").count().where("count > 1").select("name")
+    found = stored(blocks.join(repeated, "name"), "repeated-blocks")
+    symbols = found.groupBy("name").agg(F.min("id").alias("first_id"), (F.min("body") == F.max("body")).alias("settled"))
+    shared = stored(found.join(symbols, "name"), "shared-blocks")
     varied = shared.where("not settled")
     firsts = varied.groupBy("name", "body").agg(F.min("id").alias("block_id"))
     varied = varied.join(firsts, ["name", "body"])
     whole = (shared.where("settled and id > first_id").select("id", "digest", "first", "last")
              .unionByName(varied.where("id > block_id").select("id", "digest", "first", "last")))
 
-    still_open = stored(varied.where("id = block_id").groupBy("id", "digest")
-                        .agg(F.collect_list(F.struct("first", "last")).alias("spans")), "open-blocks")
-    # A left join, so that Spark shuffles the texts once for this and for the final join with the result.
-    windows = (texts.join(still_open, ["id", "digest"], "left")
-               .select("id", "digest", F.inline(_windows(window)("text", "spans"))))
+    still_open = (varied.where("id = block_id").groupBy("id", "digest")
+                  .agg(F.collect_list(F.struct("first", "last")).alias("spans")))
+    windows = stored(texts.join(still_open, ["id", "digest"])
+                     .select("id", "digest", F.inline(_windows(window)("text", "spans"))), "windows")
     earliest = windows.groupBy("name", "body").agg(F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
     single = (windows.join(earliest, ["name", "body"]).where("id > first_id")
               .select("id", "digest", "first", F.col("first").alias("last")))
@@ -241,6 +255,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     With ``digest`` the last column is the kept text's SHA-256 instead of the text.
     """
     texts = keyed_texts(docs, id_col, text_col)
-    kept = texts.join(repeated_spans(texts, window), ["id", "digest"], "left").select(
+    kept = texts.join(repeated_spans(docs, texts, id_col, text_col, window), ["id", "digest"], "left").select(
         F.col("id").alias(id_col), _without(digest)("text", "spans").alias("kept"))
     return kept.select(id_col, "kept.n_words", "kept.n_removed", F.col("kept.text").alias("kept_sha256" if digest else "text"))

@@ -10,9 +10,11 @@ A null text counts as empty and has no tokens.
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 from collections import Counter
+from collections.abc import Callable
 from functools import lru_cache
 
 import pyarrow as pa
@@ -65,6 +67,32 @@ def word_tokenizer(model: bytes):
     return Tokenizer.from_str(model.decode())
 
 
+#: How byte-level BPE splits a text before merging.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+@lru_cache(maxsize=4)
+def word_encoder(model: bytes, ranks: bytes) -> Callable[[str], list[int]]:
+    """Encodes single pre-tokens of the tokenizer ``model``, given its merges as a rank file.
+
+    Both hold the same vocabulary, and the rank encoder is several times
+    faster. It knows no special tokens, so pre-tokens with one go to the model.
+    """
+    import tiktoken
+
+    tokenizer = word_tokenizer(model)
+    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    merges = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, ranks.splitlines())}
+    encode = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={}).encode_ordinary
+
+    def ids(unit: str) -> list[int]:
+        if any(token in unit for token in special):
+            return tokenizer.encode(unit, add_special_tokens=False).ids
+        return encode(unit)
+
+    return ids
+
+
 @lru_cache(maxsize=4)
 def _piece_counts(model: bytes) -> UnitTable:
     import sentencepiece

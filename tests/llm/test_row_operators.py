@@ -73,7 +73,7 @@ def test_packing_places_every_id_once(make_docs, odd_texts):
     rng = random.Random(6)
     texts = odd_texts + ["".join(rng.choices(parts, k=rng.randint(0, 900))) for _ in range(300)]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    rows = packing.pack_documents(make_docs(texts), "byte_bpe_50k.json").collect()
+    rows = packing.pack_documents(make_docs(texts), "byte_bpe_50k").collect()
     pieces, sequences = {}, {}
     for row in rows:
         pieces.setdefault(row.doc_id, []).append(row)
@@ -178,7 +178,7 @@ def test_empty_tables(spark, make_docs):
     assert decontamination.match_benchmark(none, benchmark).count() == 0
     assert decontamination.match_benchmark(make_docs(["a b"]), benchmark.where("false")).first().benchmark_match.spans == []
     assert quality_rules.judge_quality(none).count() == 0
-    assert packing.pack_documents(none, "byte_bpe_50k.json").count() == 0
+    assert packing.pack_documents(none, "byte_bpe_50k").count() == 0
 
 
 def test_redacted_digest_is_stable():
