@@ -35,8 +35,11 @@ def check_constraints(df: DataFrame, not_null: list[str], unique: list[str]) ->
     return out.withColumn("passed", F.col("violations") == 0)
 
 
-def load_if_valid(df: DataFrame, checks: DataFrame, path: str, mode: str = "append") -> bool:
-    """Write ``df`` to ``path`` only when every rule passed; returns whether it was written."""
+def load_if_valid(df: DataFrame, checks: DataFrame, path: str, mode: str = "overwrite") -> bool:
+    """Write ``df`` to ``path`` only when every rule passed; returns whether it was written.
+
+    Loading the same extract again replaces it.
+    """
     failed = checks.where(~F.col("passed")).count()
     if failed:
         return False

@@ -211,7 +211,8 @@ ORDER_UNIQUE = ["orderid"]
 def orders_constraint_check_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Checks the order extract; loads it only if every rule passes. Returns the rule table."""
     orders = read_table(spark, base_dir, "shop_orders")
-    checks = check_constraints(orders, ORDER_NOT_NULL, ORDER_UNIQUE).cache()
+    found = check_constraints(orders, ORDER_NOT_NULL, ORDER_UNIQUE)
+    checks = spark.createDataFrame(found.collect(), found.schema)  # one row per rule
     target = os.path.join(out_dir, "orders") if out_dir else shared_dir(spark, "orders_load")
     load_if_valid(orders, checks, target)
     return checks

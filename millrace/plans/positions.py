@@ -100,7 +100,9 @@ def nearest_place_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def position_routing_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes one folder per continent and returns the routed rows read back."""
     path = write_routes(route_positions(nearest_place_job(spark, base_dir)), _out(spark, out_dir, "routes"))
-    return spark.read.parquet(path).select("file_name", "continent", "route", "message")
+    # Folder names would otherwise be read as numbers where they look like some.
+    schema = "file_name string, route string, message string, continent string"
+    return spark.read.schema(schema).parquet(path).select("file_name", "continent", "route", "message")
 
 
 def latest_position_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 PAYLOAD_SCHEMA = "timestamp long, iss_position struct<latitude: string, longitude: string>"
 
 # A plain decimal number: optional sign, digits, optional fraction.
-COORDINATE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+COORDINATE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+
+# Seconds since 1970 of the years 1 to 9999, which timestamps can hold.
+TIMESTAMP_RANGE = (-62135596800, 253402300799)
 
 EPOCH = "1970-01-01 00:00:00"
 
@@ -47,6 +50,7 @@ def _checked(p: Column, is_object: Column) -> Column:
     reason = (
         F.when(~is_object, F.lit("not a JSON object"))
         .when(p["timestamp"].isNull(), F.lit("timestamp missing or not an integer"))
+        .when(~p["timestamp"].between(*TIMESTAMP_RANGE), F.lit("timestamp out of range"))
         .when(lat_text.isNull() | lon_text.isNull(), F.lit("position missing"))
         .when(~lat_text.rlike(COORDINATE_PATTERN) | ~lon_text.rlike(COORDINATE_PATTERN),
               F.lit("coordinate not a decimal number"))
@@ -71,7 +75,7 @@ def parse_positions(feed: DataFrame, payload: str = "payload") -> DataFrame:
     it and re-parse the text.
     """
     is_object = F.coalesce(_is_object(F.col(payload)), F.lit(False))
-    parsed = F.transform(F.array(F.from_json(F.col(payload), PAYLOAD_SCHEMA)),
+    parsed = F.transform(F.array(F.from_json(F.col(payload), PAYLOAD_SCHEMA, {"allowSingleQuotes": "false"})),
                          lambda p: _checked(p, is_object))
     return feed.select("*", F.inline(parsed))
 

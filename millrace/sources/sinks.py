@@ -13,7 +13,8 @@ def write_csv(df: DataFrame, path: str, include: list[str] | None = None, drop:
         out = out.select(*include)
     if drop:
         out = out.drop(*drop)
-    out.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    (out.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
 
 

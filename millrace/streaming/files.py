@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 EPOCH = "1970-01-01 00:00:00"
 
+#: By default Spark skips files a week older than the newest one seen; landed files are never too late.
+NEVER_EXPIRES = "36500d"
+
 
 def relative_name(path_col, root: str):
     """The file's path below ``root``, whatever URI scheme prefix the source adds."""
@@ -32,6 +35,7 @@ def landed_files(spark: SparkSession, root: str, pattern: str = "*", max_files:
         spark.readStream.format("text")
         .option("wholetext", True)
         .option("maxFilesPerTrigger", max_files)
+        .option("maxFileAge", NEVER_EXPIRES)
         .schema("value string")
         .load(f"{root.rstrip('/')}/{pattern}")
     )

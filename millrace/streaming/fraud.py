@@ -2,11 +2,9 @@
 
 Orders are read as a stream of Parquet files with an explicit schema.
 Copies of an order are identical, landing time included, so duplicates are
-removed with streaming deduplication on (orderid, loaded_at) under a
-watermark on the landing time: the state holds only recent order ids.
-Late orders (a landing time long after the order date) are ordinary rows:
-the watermark is on landing time, never on order date, so they update their
-own date's total and are never dropped. Buyers are a stream-static join;
+removed with streaming deduplication on (orderid, loaded_at). There is no
+watermark, because one would drop orders that land behind it: the state keeps
+every order id, spread over the executors. Buyers are a stream-static join;
 the loss per (order date, country) is a streaming aggregate whose whole
 result, small by construction (dates x countries), is written after every
 batch to that batch's folder; the latest folder is the current table.
@@ -21,20 +19,19 @@ from pyspark.sql import functions as F
 
 from millrace.functions.cards import card_is_valid
 from millrace.plans.fraud import AMOUNT_SUM_TYPE, loss_id
+from millrace.streaming.files import NEVER_EXPIRES
 
 ORDER_SCHEMA = ("orderid bigint, orderdate date, customerid bigint, netamount decimal(12,2), "
                 "tax decimal(12,2), totalamount decimal(12,2), loaded_at timestamp_ntz")
 
 
-def fraud_loss_stream(orders: DataFrame, customers: DataFrame, dedup_delay: str = "7 days") -> DataFrame:
+def fraud_loss_stream(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Streaming fraud loss per (order date, country) from a stream of order rows."""
     invalid = customers.select("customerid", "country", card_is_valid(F.col("creditcard")).alias("isvalid")) \
         .where(F.col("isvalid") == F.lit(False)).select("customerid", "country")
     distinct = (
-        orders.select("orderid", "orderdate", "customerid", "netamount",
-                      F.col("loaded_at").cast("timestamp").alias("_landed"))
-        .withWatermark("_landed", dedup_delay)
-        .dropDuplicates(["orderid", "_landed"])
+        orders.select("orderid", "orderdate", "customerid", "netamount", "loaded_at")
+        .dropDuplicates(["orderid", "loaded_at"])
     )
     return (
         distinct.join(invalid, "customerid", "inner")
@@ -58,6 +55,7 @@ def run_fraud_loss_stream(spark: SparkSession, orders_dir: str, customers: DataF
     orders = (
         spark.readStream.schema(ORDER_SCHEMA)
         .option("maxFilesPerTrigger", max_files)
+        .option("maxFileAge", NEVER_EXPIRES)
         .parquet(f"{orders_dir.rstrip('/')}/{pattern}")
     )
 
