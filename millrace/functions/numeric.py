@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
@@ -34,21 +36,26 @@ def round_ratio_half_away(numerator: Column, denominator: Column, scale: int) ->
     """round(numerator / denominator, scale) for integer inputs, half away from zero.
 
     Works in exact integer arithmetic: with m = 10^scale,
-    sign(n) * floor((2 m |n| + d) / (2 d)) / m for d > 0.
+    sign(n / d) * floor((2 m |n| + |d|) / (2 |d|)) / m; NULL for d = 0.
     Returns the scaled integer (the result times 10^scale) as a long.
     """
     m = 10 ** scale
     n = numerator.cast("long")
     d = denominator.cast("long")
-    top = F.abs(n) * (2 * m) + d
-    bottom = d * 2
-    mag = ((top - F.pmod(top, bottom)) / bottom).cast("long")
-    return F.when(d == 0, F.lit(None).cast("long")).otherwise(F.signum(n).cast("long") * mag)
+    size = F.nullif(F.abs(d), F.lit(0).cast("long"))
+    mag = F.call_function("div", F.abs(n) * (2 * m) + size, size * 2)
+    return F.when((n < 0) == (d < 0), mag).otherwise(-mag)
+
+
+def share_percent(part: Column, whole: Column) -> Column:
+    """round(part / whole, 3) * 100 as decimal(24,3), for integers; NULL when ``whole`` is 0."""
+    thousandths = round_ratio_half_away(part, whole, 3)
+    return (thousandths.cast("decimal(24,0)") * F.lit(Decimal("0.1"))).cast("decimal(24,3)")
 
 
 def round_scaled_half_away(scaled: Column, drop_digits: int) -> Column:
     """Round a scaled long (value * 10^k) to drop ``drop_digits`` digits, half away from zero."""
     m = 10 ** drop_digits
     top = F.abs(scaled) + F.lit(m // 2)
-    mag = ((top - F.pmod(top, F.lit(m))) / F.lit(m)).cast("long")
+    mag = F.call_function("div", top, F.lit(m))
     return F.signum(scaled).cast("long") * mag

@@ -20,6 +20,7 @@ suffice.
 from __future__ import annotations
 
 import math
+import sys
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Window
@@ -80,10 +81,13 @@ def _in_range(c, r: _Range):
 
 
 def _bin_of(c, r: _Range, bins: int):
+    # Infinities have bins of their own, so that the others share out a finite range.
+    lo, hi = max(r.lo, -sys.float_info.max), min(r.hi, sys.float_info.max)
     # Halves keep the width finite for values near the double limits.
-    width = r.hi * 0.5 - r.lo * 0.5
-    scaled = F.floor((c * 0.5 - F.lit(r.lo * 0.5)) / F.lit(width) * F.lit(bins))
-    return F.least(F.lit(bins - 1), scaled.cast("int"))
+    half = 1.0 if math.isfinite(hi - lo) else 0.5
+    scaled = F.floor((c * half - F.lit(lo * half)) / F.lit(hi * half - lo * half) * F.lit(bins))
+    return (F.when(c == -math.inf, F.lit(-1)).when(c == math.inf, F.lit(bins))
+            .otherwise(F.least(F.lit(bins - 1), scaled.cast("int"))))
 
 
 def _exploded(df: DataFrame, ranges: list[_Range], with_bin: bool, bins: int) -> DataFrame:
@@ -160,6 +164,15 @@ def rank_positions(n: int, p: float) -> tuple[int, int, float]:
     return lo, hi, h - lo
 
 
+def interpolated(a: float, b: float, fraction: float) -> float:
+    """The value at that fraction of the way from a to b; one infinite end gives that infinity."""
+    if fraction == 0 or a == b:
+        return a
+    if math.isinf(a) or math.isinf(b):
+        return a + b
+    return a + (b - a) * fraction
+
+
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
                     stats: dict[str, ColumnStats] | None = None,
                     bins: int = 4096, collect_limit: int = 8192) -> dict[str, list[float | None]]:
@@ -189,7 +202,7 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
         for p in probs:
             lo, hi, frac = rank_positions(n, p)
             a, b = values[(c, lo)], values[(c, hi)]
-            res.append(a if frac == 0 else a + (b - a) * frac)
+            res.append(interpolated(a, b, frac))
         out[c] = res
     return out
 

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.cards import card_is_valid, card_status
-from millrace.plans.fraud import CARD_VALIDITY_SQL
+from millrace.plans.fraud import AMOUNT_SUM_TYPE, CARD_VALIDITY_SQL
 from millrace.functions.time import ts_literal
 from millrace.session import shared_dir
+from millrace.sources.sinks import stored
 from millrace.sources.tables import read_table
 
 SOURCE_SYSTEM = "store"
@@ -26,8 +27,6 @@ UNKNOWN_KEY = 0
 UNKNOWN_CUSTOMER = -1
 OPEN_END = "9999-12-31 00:00:00"
 UNKNOWN_START = "1900-01-01 00:00:00"
-# Surrogate keys are customerid * VERSION_SLOTS + version number (1-based).
-VERSION_SLOTS = 4096
 
 DIM_COLUMNS = ["customer_key", "source_system", "customerid", "firstname", "lastname", "country",
                "card_status", "valid_from", "valid_to"]
@@ -44,13 +43,25 @@ def customer_card_history(customers: DataFrame, card_updates: DataFrame) -> Data
     to a different card (NULL-safe) starts a new version, an equal one
     changes nothing.
     """
-    base = customers.select("customerid", "creditcard", F.col("created_at").alias("ts"))
+    return _card_versions(customers, card_updates).drop("version_key")
+
+
+def _card_versions(customers: DataFrame, card_updates: DataFrame) -> DataFrame:
+    """The card history with a ``version_key`` taken from the row that began each version.
+
+    Even keys come from customers and odd ones from corrections, so keys are
+    unique, stay the same when later corrections arrive, and set no limit on
+    the versions of a customer.
+    """
+    base = customers.select("customerid", "creditcard", F.col("created_at").alias("ts"),
+                            (F.col("customerid") * 2 + 2).alias("version_key"))
     known = (
         card_updates.join(customers.select("customerid", "created_at"), "customerid", "inner")
         .where(F.col("updated_at") > F.col("created_at"))
         .groupBy("customerid", "updated_at")
-        .agg(F.max_by("creditcard", "update_id").alias("creditcard"))
-        .select("customerid", "creditcard", F.col("updated_at").alias("ts"))
+        .agg(F.max_by("creditcard", "update_id").alias("creditcard"), F.max("update_id").alias("update_id"))
+        .select("customerid", "creditcard", F.col("updated_at").alias("ts"),
+                (F.col("update_id") * 2 + 1).alias("version_key"))
     )
     events = base.unionByName(known)
     w = Window.partitionBy("customerid").orderBy("ts")
@@ -60,7 +71,7 @@ def customer_card_history(customers: DataFrame, card_updates: DataFrame) -> Data
     return changes.select(
         "customerid", "creditcard", card_is_valid(F.col("creditcard")).alias("isvalid"),
         F.col("ts").alias("valid_from"),
-        F.lead("ts").over(w).alias("valid_to"),
+        F.lead("ts").over(w).alias("valid_to"), "version_key",
     )
 
 
@@ -74,20 +85,17 @@ def unknown_member(spark: SparkSession) -> DataFrame:
 
 def dim_customer(spark: SparkSession, customers: DataFrame, card_updates: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The customer dimension: one row per card version, surrogate keys, no NULLs, an unknown member."""
-    versions = customer_card_history(customers.select("customerid", "creditcard", "created_at"), card_updates)
-    numbered = versions.withColumn(
-        "_v", F.row_number().over(Window.partitionBy("customerid").orderBy("valid_from")))
+    versions = _card_versions(customers.select("customerid", "creditcard", "created_at"), card_updates)
     people = customers.select(
         "customerid",
         *[F.coalesce(F.col(c), F.lit(UNKNOWN_TEXT)).alias(c) for c in ("firstname", "lastname", "country")])
-    dim = numbered.join(people, "customerid", "inner").select(
-        (F.col("customerid") * VERSION_SLOTS + F.col("_v")).cast("long").alias("customer_key"),
+    dim = versions.join(people, "customerid", "inner").select(
+        F.col("version_key").alias("customer_key"),
         F.lit(SOURCE_SYSTEM).alias("source_system"),
         "customerid", "firstname", "lastname", "country",
         card_status(F.col("creditcard")).alias("card_status"),
         "valid_from",
         F.coalesce(F.col("valid_to"), ts_literal(OPEN_END)).alias("valid_to"),
-        F.col("_v"),
     )
     return dim, unknown_member(spark)
 
@@ -99,26 +107,24 @@ def null_violations(df: DataFrame) -> dict[str, int]:
 
 
 def load_dim_customer(spark: SparkSession, customers: DataFrame, card_updates: DataFrame, path: str) -> DataFrame:
-    """Write the dimension table at ``path``, refusing a load with NULLs or clashing keys.
+    """Write the dimension table at ``path``, refusing a load with NULLs or the unknown member's key.
 
-    All rules are checked in one aggregate over the persisted rows before
+    All rules are checked in one aggregate over the stored rows before
     anything is written; the unknown member is a fixed row without NULLs.
     """
     dim, unknown = dim_customer(spark, customers, card_updates)
-    dim = dim.persist()
-    columns = [c for c in dim.columns if c != "_v"]
+    dim = stored(dim, "dim-customer-checked")
+    columns = dim.columns
     checks = dim.agg(
-        F.max("_v").alias("_most_versions"),
         F.count_if(F.col("customer_key") == UNKNOWN_KEY).alias("_key_zero"),
         *[F.count_if(F.col(c).isNull()).alias(c) for c in columns],
     ).first()
-    if (checks["_most_versions"] or 0) >= VERSION_SLOTS or checks["_key_zero"]:
-        raise ValueError("customer versions do not fit the surrogate key layout")
+    if checks["_key_zero"]:
+        raise ValueError(f"customer {UNKNOWN_CUSTOMER} is reserved for the unknown member")
     bad = {c: checks[c] for c in columns if checks[c]}
     if bad:
         raise ValueError(f"dimension load refused, NULLs in {bad}")
-    dim.drop("_v").unionByName(unknown).write.mode("overwrite").parquet(path)
-    dim.unpersist()
+    dim.unionByName(unknown).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -146,6 +152,24 @@ def fact_orders(orders: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
+def sales_by_card_status(facts: DataFrame, dim: DataFrame) -> DataFrame:
+    """Orders and amounts per month, customer country and status of the card held on the order date.
+
+    Facts are summed per customer version first, so that the many orders of
+    the unknown member reach the join as one row a month.
+    """
+    amounts = ["netamount", "tax", "totalamount"]
+    day = F.to_date(F.col("date_key").cast("string"), "yyyyMMdd")
+    per_version = facts.groupBy(F.trunc(day, "month").alias("month"), "customer_key").agg(
+        F.count(F.lit(1)).alias("order_count"), *[F.sum(c).alias(c) for c in amounts])
+    return (
+        per_version.join(dim.select("customer_key", "country", "card_status"), "customer_key")
+        .groupBy("month", "country", "card_status")
+        .agg(F.sum("order_count").alias("order_count"),
+             *[F.sum(c).cast(AMOUNT_SUM_TYPE).alias(c) for c in amounts])
+    )
+
+
 # Jobs over a folder of input tables.
 
 def _customers(spark, base_dir):
@@ -180,29 +204,36 @@ def fact_order_load_job(spark: SparkSession, base_dir: str, out_dir: str | None
     return spark.read.parquet(path).select(*FACT_COLUMNS)
 
 
+def sales_by_card_status_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Loads the dimension and the facts, then reports from the stored tables."""
+    out = out_dir or shared_dir(spark, "star")
+    facts = fact_order_load_job(spark, base_dir, out)
+    return sales_by_card_status(facts, spark.read.parquet(os.path.join(out, "dim_customer")))
+
+
 # Reference SQL (DuckDB).
 
 _CARD_HISTORY_TEMPLATE = """
 WITH ev AS (
-  SELECT customerid, creditcard, created_at AS ts FROM shop_customers
+  SELECT customerid, creditcard, created_at AS ts, 2 * customerid + 2 AS version_key FROM shop_customers
   UNION ALL
-  SELECT u.customerid, arg_max(u.creditcard, u.update_id), u.updated_at
+  SELECT u.customerid, arg_max(u.creditcard, u.update_id), u.updated_at, 2 * max(u.update_id) + 1
   FROM card_updates u JOIN shop_customers c ON u.customerid = c.customerid
   WHERE u.updated_at > c.created_at GROUP BY u.customerid, u.updated_at),
 o AS (SELECT *, lag(creditcard) OVER (PARTITION BY customerid ORDER BY ts) AS prev,
              row_number() OVER (PARTITION BY customerid ORDER BY ts) AS rn FROM ev),
 k AS (SELECT * FROM o WHERE rn = 1 OR creditcard IS DISTINCT FROM prev)
 SELECT customerid, creditcard, valid AS isvalid, ts AS valid_from,
-       lead(ts) OVER (PARTITION BY customerid ORDER BY ts) AS valid_to
+       lead(ts) OVER (PARTITION BY customerid ORDER BY ts) AS valid_to, version_key
 FROM (SELECT *, {validity} AS valid FROM k)
 """
 
-CUSTOMER_CARD_HISTORY_SQL = _CARD_HISTORY_TEMPLATE.format(validity=CARD_VALIDITY_SQL)
+_CARD_VERSIONS_SQL = _CARD_HISTORY_TEMPLATE.format(validity=CARD_VALIDITY_SQL)
+CUSTOMER_CARD_HISTORY_SQL = f"SELECT * EXCLUDE (version_key) FROM ({_CARD_VERSIONS_SQL})"
 
 DIM_CUSTOMER_LOAD_SQL = f"""
-WITH h AS ({CUSTOMER_CARD_HISTORY_SQL}),
-n AS (SELECT *, row_number() OVER (PARTITION BY customerid ORDER BY valid_from) AS v FROM h)
-SELECT CAST(n.customerid * {VERSION_SLOTS} + n.v AS BIGINT) AS customer_key, '{SOURCE_SYSTEM}' AS source_system,
+WITH n AS ({_CARD_VERSIONS_SQL})
+SELECT n.version_key AS customer_key, '{SOURCE_SYSTEM}' AS source_system,
        n.customerid, coalesce(c.firstname, 'Unknown') AS firstname, coalesce(c.lastname, 'Unknown') AS lastname,
        coalesce(c.country, 'Unknown') AS country,
        CASE WHEN n.isvalid IS NULL THEN 'unknown' WHEN n.isvalid THEN 'valid' ELSE 'invalid' END AS card_status,
@@ -224,3 +255,12 @@ SELECT orderid, CAST(strftime(orderdate, '%Y%m%d') AS INT) AS date_key,
        coalesce(f, TIMESTAMP '{UNKNOWN_START}') AS customer_valid_from, netamount, tax, totalamount
 FROM m
 """
+
+SALES_BY_CARD_STATUS_SQL = f"""
+WITH f AS ({FACT_ORDER_LOAD_SQL}), d AS ({DIM_CUSTOMER_LOAD_SQL})
+SELECT CAST(date_trunc('month', strptime(CAST(f.date_key AS VARCHAR), '%Y%m%d')) AS DATE) AS month,
+       d.country, d.card_status, count(*) AS order_count, CAST(sum(f.netamount) AS DECIMAL(22,2)) AS netamount,
+       CAST(sum(f.tax) AS DECIMAL(22,2)) AS tax, CAST(sum(f.totalamount) AS DECIMAL(22,2)) AS totalamount
+FROM f JOIN d ON f.customer_key = d.customer_key
+GROUP BY ALL
+"""

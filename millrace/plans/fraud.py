@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.cards import card_is_valid
+from millrace.functions.numeric import share_percent
 from millrace.operators.constraints import check_constraints, load_if_valid
 from millrace.session import shared_dir
 from millrace.sources.tables import read_table
@@ -110,6 +111,24 @@ def fraud_loss(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return loss_from_daily(daily_buyer_amounts(orders), buyers)
 
 
+def fraud_loss_by_month(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Net amount lost to invalid cards per month and buyer country, with its share of all net amount there."""
+    buyers = customers.select("customerid", "country", card_is_valid(F.col("creditcard")).alias("isvalid"))
+    lost = F.col("isvalid") == F.lit(False)
+    monthly = (
+        daily_buyer_amounts(orders)
+        .groupBy("customerid", F.trunc("orderdate", "month").cast("date").alias("month"))
+        .agg(F.sum("netamount").alias("amount"))
+        .join(buyers, "customerid")
+        .groupBy("month", "country")
+        .agg(F.sum(F.when(lost, F.col("amount"))).cast(AMOUNT_SUM_TYPE).alias("netamount"),
+             F.sum("amount").cast(AMOUNT_SUM_TYPE).alias("all_netamount"))
+        .where(F.col("netamount").isNotNull())
+    )
+    return monthly.withColumn(
+        "perc_of_netamount", share_percent(F.col("netamount") * 100, F.col("all_netamount") * 100))
+
+
 def order_amount_quantiles_approx(fraud_orders_df: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate net-amount quartiles per buyer country with exact order counts.
 
@@ -163,6 +182,12 @@ def order_amount_quantiles_approx_job(spark: SparkSession, base_dir: str) -> Dat
     return order_amount_quantiles_approx(fraud_orders(_orders(spark, base_dir), _customers(spark, base_dir)))
 
 
+def fraud_loss_by_month_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return fraud_loss_by_month(
+        read_table(spark, base_dir, "shop_orders").select("orderid", "orderdate", "customerid", "netamount"),
+        read_table(spark, base_dir, "shop_customers").select("customerid", "country", "creditcard"))
+
+
 # Reference SQL (DuckDB) stating the results above over the raw tables.
 
 CARD_VALIDITY_SQL = """
@@ -224,3 +249,14 @@ ORDERS_CONSTRAINT_CHECK_SQL = " UNION ALL ".join(
     + ["SELECT 'unique:orderid', count(*), count(*) = 0 FROM "
        "(SELECT orderid FROM shop_orders WHERE orderid IS NOT NULL GROUP BY orderid HAVING count(*) > 1)"]
 )
+
+FRAUD_LOSS_BY_MONTH_SQL = f"""
+WITH fo AS ({FRAUD_ORDERS_SQL}),
+m AS (SELECT CAST(date_trunc('month', orderdate) AS DATE) AS month, country,
+             sum(netamount) FILTER (WHERE NOT isvalid) AS lost, sum(netamount) AS total
+      FROM fo GROUP BY ALL HAVING count(*) FILTER (WHERE NOT isvalid) > 0)
+SELECT month, country, CAST(lost AS DECIMAL(22,2)) AS netamount, CAST(total AS DECIMAL(22,2)) AS all_netamount,
+       CASE WHEN total > 0 THEN CAST((CAST(lost * 100 AS HUGEINT) * 2000 + CAST(total * 100 AS HUGEINT))
+            // (2 * CAST(total * 100 AS HUGEINT)) AS DECIMAL(20,0)) * 0.1 END AS perc_of_netamount
+FROM m
+"""

@@ -175,3 +175,17 @@ def fraud_history_as_of_job(spark: SparkSession, base_dir: str, at: str = "2024-
                             out_dir: str | None = None) -> DataFrame:
     history = fraud_history_job(spark, base_dir, out_dir)
     return as_of(history, at).select(*LOSS_COLUMNS, "valid_from")
+
+
+def stale_losses(history: DataFrame, current: DataFrame) -> DataFrame:
+    """Versions still open although the current fraud loss no longer has their id."""
+    return (
+        history.where(F.col("valid_to").isNull()).join(current.select("id"), "id", "left_anti")
+        .select(*LOSS_COLUMNS, "valid_from")
+    )
+
+
+def stale_losses_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Losses that the history shows as current although corrected cards have removed them."""
+    current = fraud_loss_snapshots(*_inputs(spark, base_dir), FRAUD_HISTORY_RUNS[-1:])
+    return stale_losses(fraud_history_job(spark, base_dir, out_dir), current)

@@ -11,16 +11,17 @@ numbers. ``phone_dataset`` joins both by source row and attaches price bands.
 from __future__ import annotations
 
 import os
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions import text
-from millrace.functions.numeric import nan_as_null
+from millrace.functions.numeric import nan_as_null, nan_to_null
 from millrace.operators import clean, profile, sampling
 from millrace.operators.quantiles import approx_quantiles
 from millrace.session import shared_dir
-from millrace.sources.sinks import materialize, write_csv
+from millrace.sources.sinks import stored, write_csv
 from millrace.sources.tables import PHONE_MEASUREMENTS, read_table
 
 SPEC_RENAMES = {"blue": "bluetooth", "fc": "fc_megapixel", "pc": "pc_megapixel", "m_dep": "m_depth"}
@@ -49,9 +50,9 @@ def phone_specs_clean(specs: DataFrame) -> DataFrame:
     df = clean.drop_duplicates(df, "row_no")
     df = clean.fill_constant(df, "fc_megapixel", 0.0)
     df = clean.fill_backward(df, "ram", "row_no")
-    df = materialize(df)
+    df = stored(df, "phone-specs-filled")
     df = clean.fill_median(df, "mobile_wt")
-    df = materialize(clean.drop_null_rows(df))
+    df = stored(clean.drop_null_rows(df), "phone-specs-complete")
     df = clean.iqr_outlier_filter(df, CLEAN_MEASUREMENTS)
     return df.select(*CLEAN_SPEC_COLUMNS)
 
@@ -139,6 +140,22 @@ def phone_price_bands(specs: DataFrame, bands: DataFrame) -> DataFrame:
         "row_no", "price_range", "min_price", "max_price")
 
 
+def feature_correlations(specs_clean: DataFrame) -> DataFrame:
+    """Pearson correlation of every pair of measurements and the price range, in one pass.
+
+    Cleaned rows have no missing values. NULL where a column has one value
+    only or holds an infinity.
+    """
+    features = sorted([*CLEAN_MEASUREMENTS, "price_range"])
+    pairs = list(combinations(features, 2))
+    found = specs_clean.agg(
+        *[F.stddev_pop(c).alias(c) for c in features], *[F.covar_pop(a, b).alias(f"{a}|{b}") for a, b in pairs])
+    return found.select(F.inline(F.array(*[
+        F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
+                 nan_to_null(F.try_divide(F.col(f"{a}|{b}"), F.col(a) * F.col(b))).alias("correlation"))
+        for a, b in pairs])))
+
+
 # Jobs over a folder of input tables.
 
 def _specs(spark, base_dir):
@@ -159,26 +176,32 @@ def _output(spark: SparkSession, out_dir: str | None, name: str) -> str:
 
 def phone_specs_clean_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cleans the specs, writes them as a headed CSV folder without row_no, returns them."""
-    df = materialize(phone_specs_clean(_specs(spark, base_dir)))
+    df = stored(phone_specs_clean(_specs(spark, base_dir)), "phone-specs-clean")
     write_csv(df, _output(spark, out_dir, "phone_specs_clean"), drop=["row_no"])
     return df
 
 
+def feature_correlations_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feature_correlations(phone_specs_clean(_specs(spark, base_dir)))
+
+
 def phone_catalog_clean_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return phone_catalog_clean(_catalog(spark, base_dir))
 
 
 def phone_dataset_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merges the cleaned tables, writes a headed CSV folder including row_no, returns the rows."""
-    df = materialize(phone_dataset(phone_specs_clean(_specs(spark, base_dir)),
-                                   phone_catalog_clean(_catalog(spark, base_dir)), _bands(spark, base_dir)))
+    df = stored(phone_dataset(phone_specs_clean(_specs(spark, base_dir)),
+                              phone_catalog_clean(_catalog(spark, base_dir)), _bands(spark, base_dir)),
+                "phone-dataset")
     write_csv(df, _output(spark, out_dir, "phone_dataset"))
     return df
 
 
 def phone_dataset_by_id_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    df = materialize(phone_dataset_by_id(phone_specs_clean(_specs(spark, base_dir)),
-                                         phone_catalog_clean(_catalog(spark, base_dir)), _bands(spark, base_dir)))
+    df = stored(phone_dataset_by_id(phone_specs_clean(_specs(spark, base_dir)),
+                                    phone_catalog_clean(_catalog(spark, base_dir)), _bands(spark, base_dir)),
+                "phone-dataset-by-id")
     write_csv(df, _output(spark, out_dir, "phone_dataset_by_id"))
     return df
 

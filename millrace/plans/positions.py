@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.nearest import nearest_place as nearest
+from millrace.operators.numbering import dense_numbers
 from millrace.operators.sampling import latest_row
 from millrace.session import shared_dir
 from millrace.sources.positions import ingest_positions, parse_positions, rejected_payloads, valid_positions
-from millrace.sources.sinks import read_json, write_json, write_table
+from millrace.sources.sinks import read_json, stored, write_json, write_table
 from millrace.sources.tables import read_table, spread_small_input
 
 # Largest distance, in km, at which a place still counts as near.
@@ -65,6 +66,26 @@ def latest_position(positions: DataFrame) -> DataFrame:
         "file_name", "event_ts", "latitude", "longitude")
 
 
+def continent_passes(nearest: DataFrame) -> DataFrame:
+    """Unbroken runs of positions nearest to one continent, in (event_ts, file_name) order.
+
+    Positions far from every place have a NULL continent and form runs of
+    their own. Rows are numbered in order, and a run starts where the row
+    before has another continent; it ends where the next one starts.
+    """
+    rows = stored(dense_numbers(nearest.select("event_ts", "file_name", "continent"), ["event_ts", "file_name"], "n"),
+                  "positions-in-order")
+    before = rows.select((F.col("n") + 1).alias("n"), F.col("continent").alias("left"), F.col("event_ts").alias("left_at"))
+    starts = rows.join(before, "n", "left").where((F.col("n") == 1) | ~F.col("continent").eqNullSafe(F.col("left")))
+    passes = stored(dense_numbers(starts.drop("file_name", "left"), ["n"], "pass_no"), "passes")
+    end = rows.agg(F.max("n").alias("n"), F.max("event_ts").alias("at")).first()
+    following = passes.select((F.col("pass_no") - 1).alias("pass_no"), F.col("n").alias("next_n"), F.col("left_at").alias("ended_at"))
+    return passes.join(following, "pass_no", "left").select(
+        "pass_no", "continent", F.col("event_ts").alias("started_at"),
+        F.coalesce("ended_at", F.lit(end["at"]).cast("timestamp_ntz")).alias("ended_at"),
+        (F.coalesce("next_n", F.lit((end["n"] or 0) + 1)) - F.col("n")).alias("position_count"))
+
+
 # Jobs over a folder of input tables.
 
 def _feed(spark, base_dir):
@@ -97,6 +118,10 @@ def nearest_place_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return nearest_places(valid, _places(spark, base_dir))
 
 
+def continent_passes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return continent_passes(nearest_place_job(spark, base_dir))
+
+
 def position_routing_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes one folder per continent and returns the routed rows read back."""
     path = write_routes(route_positions(nearest_place_job(spark, base_dir)), _out(spark, out_dir, "routes"))

@@ -9,19 +9,17 @@ the ratio rounded half away from zero to 3 decimals and then multiplied by
 from __future__ import annotations
 
 import os
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.numeric import round_ratio_half_away
+from millrace.functions.numeric import round_ratio_half_away, share_percent
 from millrace.operators.history import as_of, run_snapshots
 from millrace.operators.ranking import rank_in_group, top_per_group
 from millrace.session import shared_dir
 from millrace.sources.sinks import publish_view, write_table
 from millrace.sources.tables import read_table
 
-SHARE_TYPE = "decimal(24,3)"
 CITY_CHECKED = ["perc_of_country_pop", "city_rank_in_country"]
 CITY_COLUMNS = ["city_id", "id", "country_name", "city_name", "perc_of_country_pop", "city_rank_in_country"]
 
@@ -39,10 +37,20 @@ def language_speakers(countries: DataFrame, languages: DataFrame) -> DataFrame:
     )
 
 
-def share_percent(part, whole):
-    """round(part / whole, 3) * 100 as decimal(24,3); NULL when ``whole`` is 0."""
-    thousandths = round_ratio_half_away(part, whole, 3)
-    return (thousandths.cast("decimal(24,0)") * F.lit(Decimal("0.1"))).cast(SHARE_TYPE)
+def language_share(countries: DataFrame, languages: DataFrame) -> DataFrame:
+    """People speaking each language on each continent, with their share of the continent's population."""
+    people = countries.groupBy("continent").agg(F.sum("population").alias("people"))
+    # Tenths of a percent of a person, so that sums are exact integers.
+    speakers = (F.col("population") * (F.col("percentage") * 10).cast("long")).alias("speakers")
+    spoken = (
+        languages.join(countries.select(F.col("code").alias("countrycode"), "continent", "population"), "countrycode")
+        .select("continent", "language", speakers)
+        .groupBy("continent", "language").agg(F.sum("speakers").alias("speakers"))
+    )
+    return spoken.join(people, "continent").select(
+        "continent", "language",
+        round_ratio_half_away(F.col("speakers"), F.lit(1000), 0).alias("amount"),
+        share_percent(F.col("speakers"), F.col("people") * 1000).alias("perc_of_continent_pop"))
 
 
 def city_population(cities: DataFrame, countries: DataFrame) -> DataFrame:
@@ -113,6 +121,10 @@ def largest_city_per_country_job(spark: SparkSession, base_dir: str) -> DataFram
     return largest_city_per_country(_city_population(spark, base_dir))
 
 
+def language_share_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return language_share(read_table(spark, base_dir, "world_country"), read_table(spark, base_dir, "world_language"))
+
+
 # Reference SQL (DuckDB).
 
 LANGUAGE_SPEAKERS_SQL = """
@@ -137,3 +149,13 @@ FROM j
 LARGEST_CITY_PER_COUNTRY_SQL = f"""
 SELECT city_id, country_name, city_name FROM ({CITY_POPULATION_SQL}) WHERE city_rank_in_country = 1
 """
+
+LANGUAGE_SHARE_SQL = """
+WITH p AS (SELECT continent, sum(population) AS people FROM world_country GROUP BY continent),
+s AS (SELECT c.continent, l.language, CAST(sum(c.population * l.percentage * 10) AS HUGEINT) AS speakers
+      FROM world_language l JOIN world_country c ON l.countrycode = c.code GROUP BY ALL)
+SELECT s.continent, s.language, CAST((speakers + 500) // 1000 AS BIGINT) AS amount,
+       CASE WHEN people > 0 THEN CAST((2 * speakers + people) // (2 * people) AS DECIMAL(20,0)) * 0.1 END
+         AS perc_of_continent_pop
+FROM s JOIN p ON s.continent = p.continent
+"""

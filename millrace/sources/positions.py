@@ -41,10 +41,17 @@ def _is_object(payload: Column) -> Column:
     return text.startswith("{") & text.endswith("}") & (in_array == 1) & in_object.isNotNull()
 
 
-def _checked(p: Column, is_object: Column) -> Column:
+def _as_written(payload: Column, p: Column, name: str) -> Column:
+    """A coordinate's text. ``from_json`` gives a number such as 0.0001 as 1.0E-4; a variant keeps its digits."""
+    text = p["iss_position"][name]
+    exact = F.try_variant_get(F.try_parse_json(payload), f"$.iss_position.{name}", "string")
+    return F.when(text.contains("E"), F.coalesce(exact, text)).otherwise(text)
+
+
+def _checked(payload: Column, p: Column, is_object: Column) -> Column:
     """Typed position and rejection reason from one parsed payload ``p``."""
-    lat_text = p["iss_position"]["latitude"]
-    lon_text = p["iss_position"]["longitude"]
+    lat_text = _as_written(payload, p, "latitude")
+    lon_text = _as_written(payload, p, "longitude")
     lat = lat_text.cast("double")
     lon = lon_text.cast("double")
     reason = (
@@ -76,7 +83,7 @@ def parse_positions(feed: DataFrame, payload: str = "payload") -> DataFrame:
     """
     is_object = F.coalesce(_is_object(F.col(payload)), F.lit(False))
     parsed = F.transform(F.array(F.from_json(F.col(payload), PAYLOAD_SCHEMA, {"allowSingleQuotes": "false"})),
-                         lambda p: _checked(p, is_object))
+                         lambda p: _checked(F.col(payload), p, is_object))
     return feed.select("*", F.inline(parsed))
 
 

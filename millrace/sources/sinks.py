@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from millrace.session import shared_dir
+
 
 def write_csv(df: DataFrame, path: str, include: list[str] | None = None, drop: list[str] | None = None) -> str:
     """Write a headed CSV folder, replacing an earlier run's output at ``path``."""
@@ -58,16 +60,13 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def materialize(df: DataFrame, durable: bool = False) -> DataFrame:
-    """Keep a result read by several later passes.
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a result that several later steps read to the cluster's shared folder and read it back.
 
-    By default the result is persisted (memory, spilling to disk); a lost
-    executor's blocks are recomputed from the short lineage. With
-    ``durable=True`` it is written as a reliable checkpoint in the session's
-    checkpoint directory (shared storage on a cluster), which cuts the
-    lineage: needed when a recomputation could differ (generated ids) or
-    would repeat a long history of work.
+    Later steps start from files that every executor can reach, so a lost
+    executor cannot change generated ids or repeat a long history of work,
+    and nothing stays cached once a table has been replaced.
     """
-    if durable and df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
+    path = shared_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from millrace.plans.users import TREND_COLUMNS, number_users, trend_rows, trend_runs
-from millrace.sources.sinks import materialize
 from millrace.sources.users import USER_COLUMNS, parse_user_files
 from millrace.streaming.files import landed_files
 
@@ -47,11 +46,17 @@ class UserFeedSink:
         df.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        files = materialize(batch)
+        files = batch.persist()
         accepted, rejected = parse_user_files(files)
-        accepted = materialize(accepted)
-
+        accepted.persist()
+        try:
+            self._append(accepted, rejected, batch_id)
+        finally:
+            accepted.unpersist()
+            files.unpersist()
+
+    def _append(self, accepted: DataFrame, rejected: DataFrame, batch_id: int) -> None:
+        spark = accepted.sparkSession
         earlier_users = _earlier(spark, self.users, batch_id)
         last_id = 0
         if earlier_users is not None:
@@ -67,7 +72,6 @@ class UserFeedSink:
             accepted.groupBy("file_name").agg(F.min("created_at").alias("created_at"))
             .withColumn("run_order", F.row_number().over(Window.orderBy("created_at", "file_name")))
         )
-        runs = materialize(runs)
         batch_users = accepted.join(runs.select("file_name", "run_order"), "file_name")
         earlier_trend = _earlier(spark, self.trend, batch_id)
         first_run, previous_avg = 1, 0
