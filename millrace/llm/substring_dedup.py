@@ -16,7 +16,9 @@ are compared:
 1. Symbols found in one document only settle their blocks: nothing repeats.
 2. Equal blocks repeat as a whole, so all but the first one's windows go.
 3. What is left are first blocks whose symbol also stands in other
-   surroundings. Only their windows are compared one by one.
+   surroundings. A window reaches at least half of its remaining length to one
+   side of the symbol, so it can only repeat where the words on that side do.
+   The windows of blocks that share a side are compared one by one.
 
 Null and short texts have no windows. Documents without an id are kept whole
 and do not affect others; rows that share an id never affect each other.
@@ -80,8 +82,13 @@ def parse(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return names, size, low, high
 
 
-def file_windows(words: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """For the windows at the given starts: the name each is filed under, and which symbol that is (-1: none)."""
+def file_windows(words: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For the windows at the given starts: the name each is filed under, which symbol that is (-1: none), and its sides.
+
+    The sides are two 16-bit hashes: of the symbol's stretch with the words
+    before it, and with the words after it, as far as half of what a window
+    has room for.
+    """
     names, size, low, high = parse(words)
     # The longest symbol comes first: short ones stand in many places that share nothing else.
     order = (U(15) - np.minimum(size, 15).astype(U)) << U(60) | names >> U(4)
@@ -99,8 +106,13 @@ def file_windows(words: np.ndarray, starts: np.ndarray, window: int) -> tuple[np
             a, b = table[:-span], table[span:]
             table = np.where(order[a] <= order[b], a, b)
         span *= 2
-    own = sequence_hashes(words, BASES[1])(starts, starts + window)
-    return np.where(symbol >= 0, names[symbol], own), symbol
+    hashes = sequence_hashes(words, BASES[1])
+    own = hashes(starts, starts + window)
+    low, high = np.clip(low, 0, len(words)), np.clip(high, 0, len(words))
+    reach = np.maximum(window - (high - low) + 1, 0) // 2
+    before, after = hashes(np.maximum(low - reach, 0), high), hashes(low, np.minimum(high + reach, len(words)))
+    sides = (before >> U(48) << U(16) | after >> U(48)).astype(np.uint32).view(np.int32)
+    return np.where(symbol >= 0, names[symbol], own), symbol, np.where(symbol >= 0, sides[symbol], 0)
 
 
 def word_batches(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -145,22 +157,24 @@ def _half(x: np.ndarray) -> np.ndarray:
 
 
 def _blocks(window: int):
-    @F.arrow_udf("array<struct<name:long,body:int,first:int,last:int>>")
+    @F.arrow_udf("array<struct<name:long,body:int,sides:int,first:int,last:int>>")
     def blocks(texts: pa.Array) -> pa.Array:
         out = []
         for words, start, end in word_batches(as_bytes(texts)):
             starts, owner = _ranges(start, np.maximum(end - start - window + 1, 0))
             if not len(starts):
-                out.append(_lists({"name": np.empty(0, np.int64), "body": np.empty(0, np.int32),
-                                   "first": np.empty(0, np.int32), "last": np.empty(0, np.int32)}, owner, len(start)))
+                none = np.empty(0, np.int32)
+                out.append(_lists({"name": np.empty(0, np.int64), "body": none, "sides": none, "first": none, "last": none},
+                                  owner, len(start)))
                 continue
-            names, symbol = file_windows(words, starts, window)
-            opens = np.concatenate([[True], (symbol[1:] != symbol[:-1]) | (symbol[1:] < 0) | (owner[1:] != owner[:-1])])
+            names, symbol, sides = file_windows(words, starts, window)
+            # Without a symbol a window bears its own name; within a long run of one word, neighbours are equal windows.
+            opens = np.concatenate([[True], (symbol[1:] != symbol[:-1]) | (names[1:] != names[:-1]) | (owner[1:] != owner[:-1])])
             head = np.flatnonzero(opens)
             tail = np.concatenate([head[1:], [len(starts)]]) - 1
-            body = sequence_hashes(words, BASES[0])(starts[head], starts[tail] + window)
+            body = sequence_hashes(words, BASES[0])(starts[head], starts[np.where(symbol[head] < 0, head, tail)] + window)
             base = start[owner[head]]
-            out.append(_lists({"name": _signed(names[head]), "body": _half(body),
+            out.append(_lists({"name": _signed(names[head]), "body": _half(body), "sides": sides[head].astype(np.int32),
                                "first": (starts[head] - base).astype(np.int32),
                                "last": (starts[tail] - base).astype(np.int32)}, owner[head], len(start)))
         return pa.concat_arrays(out)
@@ -237,8 +251,11 @@ def repeated_spans(docs: DataFrame, texts: DataFrame, id_col: str, text_col: str
     whole = (shared.where("settled and id > first_id").select("id", "digest", "first", "last")
              .unionByName(varied.where("id > block_id").select("id", "digest", "first", "last")))
 
-    still_open = (varied.where("id = block_id").groupBy("id", "digest")
-                  .agg(F.collect_list(F.struct("first", "last")).alias("spans")))
+    before, after = F.shiftrightunsigned("sides", 16), F.col("sides").bitwiseAND(0xFFFF) + 0x10000
+    sides = varied.where("id = block_id").withColumn("side", F.explode(F.array(before, after)))
+    shared_sides = sides.groupBy("name", "side").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b")
+    still_open = (sides.join(shared_sides, ["name", "side"], "left_semi").groupBy("id", "digest")
+                  .agg(F.collect_set(F.struct("first", "last")).alias("spans")))
     windows = stored(texts.join(still_open, ["id", "digest"])
                      .select("id", "digest", F.inline(_windows(window)("text", "spans"))), "windows")
     earliest = windows.groupBy("name", "body").agg(F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
