@@ -13,7 +13,7 @@ Each window is filed under the longest symbol whose stretch lies inside it, or
 of equally long ones the smallest-named. Neighbouring windows filed under one symbol form a block, and only blocks
 are compared:
 
-1. Symbols found in one document only settle their blocks: nothing repeats.
+1. A symbol found in one place only settles its block: nothing repeats.
 2. Equal blocks repeat as a whole, so all but the first one's windows go.
 3. What is left are first blocks whose symbol also stands in other
    surroundings. A window reaches at least half of its remaining length to one
@@ -242,17 +242,14 @@ def repeated_spans(docs: DataFrame, texts: DataFrame, id_col: str, text_col: str
         F.col(id_col).alias("id"), F.hash(text_col).alias("digest"), F.inline(_blocks(window)(text_col))), "blocks")
     # Most names stand in one place only; a plain count sorts those out before anything larger is shuffled.
     repeated = blocks.groupBy("name").count().where("count > 1").select("name")
-    found = stored(blocks.join(repeated, "name"), "repeated-blocks")
-    symbols = found.groupBy("name").agg(F.min("id").alias("first_id"), (F.min("body") == F.max("body")).alias("settled"))
-    shared = stored(found.join(symbols, "name"), "shared-blocks")
-    varied = shared.where("not settled")
-    firsts = varied.groupBy("name", "body").agg(F.min("id").alias("block_id"))
-    varied = varied.join(firsts, ["name", "body"])
-    whole = (shared.where("settled and id > first_id").select("id", "digest", "first", "last")
-             .unionByName(varied.where("id > block_id").select("id", "digest", "first", "last")))
+    found = stored(blocks.join(repeated, "name", "left_semi"), "repeated-blocks")
+    # The id is part of the key, so that the copies of a block spread over all tasks.
+    firsts = found.groupBy("name", "body").agg(F.min("id").alias("id"))
+    whole = found.join(firsts, ["name", "body", "id"], "left_anti").select("id", "digest", "first", "last")
 
     before, after = F.shiftrightunsigned("sides", 16), F.col("sides").bitwiseAND(0xFFFF) + 0x10000
-    sides = varied.where("id = block_id").withColumn("side", F.explode(F.array(before, after)))
+    sides = (found.join(firsts, ["name", "body", "id"], "left_semi")
+             .withColumn("side", F.explode(F.array(before, after))))
     shared_sides = sides.groupBy("name", "side").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b")
     still_open = (sides.join(shared_sides, ["name", "side"], "left_semi").groupBy("id", "digest")
                   .agg(F.collect_set(F.struct("first", "last")).alias("spans")))
