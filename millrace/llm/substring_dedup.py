@@ -157,24 +157,27 @@ def _half(x: np.ndarray) -> np.ndarray:
 
 
 def _blocks(window: int):
-    @F.arrow_udf("array<struct<name:long,body:int,sides:int,first:int,last:int>>")
+    @F.arrow_udf("array<struct<name:long,body:long,size:int,sides:int,first:int,last:int>>")
     def blocks(texts: pa.Array) -> pa.Array:
         out = []
         for words, start, end in word_batches(as_bytes(texts)):
             starts, owner = _ranges(start, np.maximum(end - start - window + 1, 0))
             if not len(starts):
                 none = np.empty(0, np.int32)
-                out.append(_lists({"name": np.empty(0, np.int64), "body": none, "sides": none, "first": none, "last": none},
-                                  owner, len(start)))
+                out.append(_lists({"name": np.empty(0, np.int64), "body": np.empty(0, np.int64), "size": none, "sides": none,
+                                   "first": none, "last": none}, owner, len(start)))
                 continue
             names, symbol, sides = file_windows(words, starts, window)
             # Without a symbol a window bears its own name; within a long run of one word, neighbours are equal windows.
             opens = np.concatenate([[True], (symbol[1:] != symbol[:-1]) | (names[1:] != names[:-1]) | (owner[1:] != owner[:-1])])
             head = np.flatnonzero(opens)
             tail = np.concatenate([head[1:], [len(starts)]]) - 1
-            body = sequence_hashes(words, BASES[0])(starts[head], starts[np.where(symbol[head] < 0, head, tail)] + window)
+            until = starts[np.where(symbol[head] < 0, head, tail)] + window
+            # Blocks under one symbol agree in their names, so the body alone has to tell all their surroundings apart.
+            body = sequence_hashes(words, BASES[0])(starts[head], until)
             base = start[owner[head]]
-            out.append(_lists({"name": _signed(names[head]), "body": _half(body), "sides": sides[head].astype(np.int32),
+            out.append(_lists({"name": _signed(names[head]), "body": _signed(body),
+                               "size": (until - starts[head]).astype(np.int32), "sides": sides[head].astype(np.int32),
                                "first": (starts[head] - base).astype(np.int32),
                                "last": (starts[tail] - base).astype(np.int32)}, owner[head], len(start)))
         return pa.concat_arrays(out)
@@ -244,11 +247,11 @@ def repeated_spans(docs: DataFrame, texts: DataFrame, id_col: str, text_col: str
     repeated = blocks.groupBy("name").count().where("count > 1").select("name")
     found = stored(blocks.join(repeated, "name", "left_semi"), "repeated-blocks")
     # The id is part of the key, so that the copies of a block spread over all tasks.
-    firsts = found.groupBy("name", "body").agg(F.min("id").alias("id"))
-    whole = found.join(firsts, ["name", "body", "id"], "left_anti").select("id", "digest", "first", "last")
+    firsts = found.groupBy("name", "body", "size").agg(F.min("id").alias("id"))
+    whole = found.join(firsts, ["name", "body", "size", "id"], "left_anti").select("id", "digest", "first", "last")
 
     before, after = F.shiftrightunsigned("sides", 16), F.col("sides").bitwiseAND(0xFFFF) + 0x10000
-    sides = (found.join(firsts, ["name", "body", "id"], "left_semi")
+    sides = (found.join(firsts, ["name", "body", "size", "id"], "left_semi")
              .withColumn("side", F.explode(F.array(before, after))))
     shared_sides = sides.groupBy("name", "side").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b")
     still_open = (sides.join(shared_sides, ["name", "side"], "left_semi").groupBy("id", "digest")

@@ -59,6 +59,21 @@ def test_repeats_with_missing_and_repeated_ids(make_docs):
     assert sorted(((r.doc_id, r.n_removed) for r in rows), key=str) == [(3, 0), (3, 0), (5, 60), (None, 0)]
 
 
+def test_a_phrase_in_similar_surroundings_is_no_repeat(make_docs):
+    # Made-up texts of one window each that differ in the first word, chosen so that half of their hashes' bits agree.
+    rest = [f"w{i}" for i in range(49)]
+    hashes = lambda words: np.array([xxhash.xxh3_64_intdigest(word.encode()) for word in words], np.uint64)
+    words = np.column_stack([hashes(f"v{i}" for i in range(300_000)), np.tile(hashes(rest), (300_000, 1))]).ravel()
+    starts = np.arange(0, len(words), 50)
+    upper = substring_dedup.sequence_hashes(words, substring_dedup.BASES[0])(starts, starts + 50) >> np.uint64(32)
+    order = np.argsort(upper, kind="stable")
+    same = np.flatnonzero(upper[order][1:] == upper[order][:-1])
+    assert len(same)
+    texts = [" ".join([f"v{order[i]}", *rest]) for at in same[:3] for i in (at, at + 1)]
+    rows = substring_dedup.remove_repeats(make_docs(texts)).collect()
+    assert {r.doc_id: r.n_removed for r in rows} == dict.fromkeys(range(len(texts)), 0)
+
+
 def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     parts = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
