@@ -85,7 +85,7 @@ def filter_urls_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def score_documents_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log probability of every document under a model learned from six sevenths of them."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    scores = language_model.score_documents(docs, docs.where(~_in_fold(7)))
+    scores = language_model.score_documents(docs, ~_in_fold(7))
     return scores.select("doc_id", _in_fold(7).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

@@ -1,212 +1,222 @@
 """Scoring documents with a backoff n-gram language model.
 
-Training counts every word of the corpus. N-grams of the most common words
-become the states of an automaton: from each state, arcs lead to the states
-that a further word extends it to, and a failure arc with a weight leads to
-the state of the shorter context. A document is scored in one pass from left
-to right that carries the state and adds up log10 probabilities. Words too
-rare for the automaton fall back to their own count. Those counts are looked
-up with a join, so the vocabulary may grow with the corpus without limit.
+The model holds every word, pair and triple of words of the training texts,
+however rare, so it grows with the corpus and no task could hold it. Texts are
+gathered in blocks. Each block sends the hashes of its distinct n-grams, with
+their training counts, to parts that each own a range of hashes. A part adds
+up the counts of all blocks and answers each block with the sums. With those,
+a block scores its texts on its own. A common n-gram travels once per block,
+so none makes a part large.
 
 Words are split at white space, with ASCII letters in lower case, and each
-text ends with an end token. A null text is just that token. Documents without
-an id are for training. Rows that share an id are scored together, as if
-their texts followed each other, each with its own end.
+text ends with an end token. A null text is just that token. Rows that share
+an id are scored together, as if their texts followed each other, each with
+its own end.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+import zstandard
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from millrace.llm.common import as_bytes, stored
 
 #: The end token; no word is empty.
 END = b""
-#: Words whose counts every task holds, the most common first.
-COMMON_WORDS = 100_000
-#: Of those, the words that n-grams are made of; their numbers take 13 bits each.
-MODEL_WORDS = 8_192
-BITS = 13
 ORDER = 3
-#: The most frequent n-grams that the automaton holds as states or arcs.
-MODEL_NGRAMS = 200_000
-DISCOUNT = 0.5
-#: Distinct words a counting task holds before it passes them on.
-HELD_WORDS = 200_000
-RARE = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))
+#: How many observations the shorter context's probability counts for.
+PRIOR = 5.0
+#: Words of a block, and n-grams that a part owns; both bound a task's memory, not the model.
+BLOCK_WORDS = 1_000_000
+PART_GRAMS = 8_000_000
+
+U = np.uint64
+FACTOR = U(0x9E3779B97F4A7C15)
+#: The lowest bits of an n-gram's hash hold its number of words.
+SIZE_BITS = U(3)
 
 
 def tokens_of(raw: bytes) -> list[bytes]:
     return [*raw.lower().split(), END]
 
 
-def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Columns word, n over all tokens of the documents."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter[bytes] = Counter()
+def pack(numbers: np.ndarray) -> bytes:
+    """The numbers' bytes, first all lowest ones and so on, compressed."""
+    planes = numbers.astype(U).view(np.uint8).reshape(-1, 8).T
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
-        def emit() -> pa.RecordBatch:
-            batch = pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.binary()), pa.array(held.values(), pa.int64())],
-                                               ["word", "n"])
-            held.clear()
-            return batch
 
-        for batch in batches:
-            for raw in as_bytes(batch.column(0)):
-                held.update(tokens_of(raw))
-                if len(held) >= HELD_WORDS:
-                    yield emit()
-        yield emit()
+def unpack(raw: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(raw), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view(U).ravel()
 
-    return docs.select(text_col).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
+def _blocks(kind: pa.DataType):
+    """Gathers rows of id, text, scored, trained in blocks, with words as numbers into the block's word hashes."""
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def fresh() -> tuple:
+            number: defaultdict[bytes, int] = defaultdict()
+            number.default_factory = number.__len__
+            return number, [], [], 0
 
-def ngram_counts(docs: DataFrame, words: list[bytes], text_col: str = "text") -> DataFrame:
-    """Columns size, gram, n: n-grams of two words up to ORDER whose words are all in the list.
-
-    ``gram`` packs the words' numbers, the last word in the lowest bits.
-    """
-    number = {word: i for i, word in enumerate(words)}
+        def block() -> pa.RecordBatch:
+            ids, sizes, scored, trained = zip(*texts)
+            words = np.fromiter(map(xxhash.xxh3_64_intdigest, number), U, len(number))
+            columns = [pa.array([ids], pa.list_(kind)), pa.array([sizes], pa.list_(pa.int32())),
+                       pa.array([scored], pa.list_(pa.bool_())), pa.array([trained], pa.list_(pa.bool_())),
+                       pa.array([size]), pa.array([words.tobytes()]), pa.array([pack(np.concatenate(codes))])]
+            return pa.RecordBatch.from_arrays(columns, ["ids", "sizes", "scored", "trained", "size", "words", "codes"])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, texts, codes, size = fresh()
         for batch in batches:
-            ids, size = [], 0
-            texts = as_bytes(batch.column(0))
-            for at, raw in enumerate(texts, 1):
-                ids += [-1, *(number.get(word, -1) for word in tokens_of(raw))]
-                if len(ids) >= 1_000_000 or at == len(texts):
-                    codes, ids = np.array(ids, np.int64), []
-                    for size in range(2, ORDER + 1):
-                        parts = [codes[i:len(codes) - size + 1 + i] for i in range(size)]
-                        known = reduce(np.logical_and, (part >= 0 for part in parts))
-                        grams = reduce(lambda a, b: a << BITS | b, (part[known] for part in parts))
-                        grams, times = np.unique(grams, return_counts=True)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.full(len(grams), size, np.int32)), pa.array(grams), pa.array(times)],
-                            ["size", "gram", "n"])
-
-    return (docs.select(text_col).mapInArrow(count, "size int, gram long, n long")
-            .groupBy("size", "gram").agg(F.sum("n").alias("n")))
-
-
-class BackoffAutomaton:
-    """States are contexts; arcs carry log10 probabilities, failure arcs log10 backoff weights."""
-
-    def __init__(self, words: list[bytes], counts: list[int], total: int, distinct: int,
-                 grams: dict[tuple[int, ...], int]):
-        self.number = {word: i for i, word in enumerate(words)}
-        denominator = total + distinct + 1
-        seen = {(): total} | {(i,): n for i, n in enumerate(counts)} | grams
-        chance = {(i,): (n + 1) / denominator for i, n in enumerate(counts)}
-        mass: dict[tuple[int, ...], list[float]] = {}
-        for gram in sorted(grams, key=len):
-            if gram[:-1] not in seen or gram[1:] not in chance:
-                continue
-            chance[gram] = (grams[gram] - DISCOUNT) / seen[gram[:-1]]
-            used = mass.setdefault(gram[:-1], [0.0, 0.0])
-            used[0] += chance[gram]
-            used[1] += chance[gram[1:]]
-        states = {(): 0} | {context: i for i, context in enumerate(mass, 1)}
-        shorter = lambda gram: next(states[gram[i:]] for i in range(len(gram) + 1) if gram[i:] in states)
-        self.fail = [(0, 0.0)] * len(states)
-        self.arcs: list[dict[int, tuple[int, float]]] = [{} for _ in states]
-        for context, (own, lower) in mass.items():
-            self.fail[states[context]] = (shorter(context[1:]), math.log10(max(1 - own, 1e-9) / max(1 - lower, 1e-9)))
-        for gram, p in chance.items():
-            self.arcs[states[gram[:-1]]][gram[-1]] = (shorter(gram[-ORDER + 1:]), math.log10(p))
-
-    def score(self, words: list[bytes]) -> float:
-        """Log10 probability of the words, without the unigram terms of words that the automaton does not know."""
-        number, fail, arcs = self.number.get, self.fail, self.arcs
-        state, total = 0, 0.0
-        for word in map(number, words):
-            arc = arcs[state].get(word)
-            while arc is None and state:
-                state, weight = fail[state]
-                total += weight
-                arc = arcs[state].get(word)
-            if arc is not None:
-                state, p = arc
-                total += p
-        return total
-
-
-def most_frequent(counts: DataFrame, limit: int) -> list:
-    """The rows with the highest ``n``, as many as fit into ``limit`` without dividing rows of about equal ``n``.
-
-    A histogram of ``n`` gives the lowest count that fits, so no more than
-    ``limit`` rows leave the executors.
+            marks = (batch.column(i).to_pylist() for i in (0, 2, 3))
+            for raw, key, scored, trained in zip(as_bytes(batch.column(1)), *marks):
+                words = tokens_of(raw)
+                codes.append(np.fromiter(map(number.__getitem__, words), np.int32, len(words)))
+                texts.append((key, len(words), scored, trained))
+                size += len(words)
+                if size >= BLOCK_WORDS:
+                    yield block()
+                    number, texts, codes, size = fresh()
+        if texts:
+            yield block()
+
+    return gather
+
+
+def gram_hashes(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For 1 to ORDER words, the hash of the n-gram that ends at each word; 0 where the text has fewer words so far."""
+    place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    out = np.zeros((ORDER, len(words)), U)
+    longer = np.zeros(len(words), U)
+    for n in range(ORDER):
+        x = np.concatenate([np.zeros(1, U), longer[:-1]]) * FACTOR + words
+        x = (x ^ (x >> U(30))) * U(0xBF58476D1CE4E5B9)
+        x = (x ^ (x >> U(27))) * U(0x94D049BB133111EB)
+        longer = x ^ (x >> U(31))
+        out[n] = np.where(place >= n, longer & ~SIZE_BITS | U(n + 1), U(0))
+    return out
+
+
+def _hashes_of(words: bytes, codes: bytes, sizes: np.ndarray) -> np.ndarray:
+    return gram_hashes(np.frombuffer(words, U)[unpack(codes).astype(np.int64)], sizes)
+
+
+def _questions(part_bits: int):
+    """From blocks to rows of part, block, the part's n-grams in the block and how often its training texts hold them."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        limits = np.arange(1, 1 << part_bits, dtype=U) << U(64 - part_bits) if part_bits else np.empty(0, U)
+        for batch in batches:
+            for row in batch.to_pylist():
+                sizes = np.array(row["sizes"])
+                hashes = _hashes_of(row["words"], row["codes"], sizes)
+                grams = np.unique(hashes)
+                known, n = np.unique(hashes[:, np.repeat(np.array(row["trained"]), sizes)], return_counts=True)
+                times = np.zeros(len(grams), U)
+                times[np.searchsorted(grams, known)] = n
+                cuts = np.searchsorted(grams, limits)
+                steps = [pack(np.diff(part, prepend=U(0))) for part in np.split(grams, cuts)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(len(steps), dtype=np.int32)), pa.array(np.full(len(steps), row["block"])),
+                     pa.array(steps, pa.binary()), pa.array(map(pack, np.split(times, cuts)), pa.binary())],
+                    ["part", "block", "grams", "times"])
+
+    return ask
+
+
+def _answers(table: pa.Table) -> pa.Table:
+    """The training counts of a part's n-grams for each block, and a row without a block that counts the part's words."""
+    steps = [unpack(raw) for raw in table["grams"].to_pylist()]
+    grams, at = np.unique(np.concatenate([np.cumsum(part, dtype=U) for part in steps]), return_inverse=True)
+    times = np.concatenate([unpack(raw) for raw in table["times"].to_pylist()])
+    counts = np.bincount(at, times, len(grams)).astype(np.int64)
+    words = counts[(grams & SIZE_BITS) == 1]
+    answers = map(pack, np.split(counts[at], np.cumsum([len(part) for part in steps])[:-1]))
+    part = table["part"][0].as_py()
+    return pa.table({"part": pa.array([part] * (len(steps) + 1), pa.int32()),
+                     "block": pa.array([*table["block"].to_pylist(), None], pa.int64()),
+                     "counts": pa.array([*answers, None], pa.binary()),
+                     "tokens": pa.array([0] * len(steps) + [int(words.sum())], pa.int64()),
+                     "distinct": pa.array([0] * len(steps) + [int((words > 0).sum())], pa.int64())})
+
+
+def chances(counts: np.ndarray, contexts: np.ndarray, denominator: int) -> np.ndarray:
+    """Probabilities of words from the counts of the n-grams that end in them, by length, and of those without the last word.
+
+    An n-gram never seen leaves the shorter context's probability times a
+    weight, the smaller the better the context is known.
     """
-    level = F.floor(F.log2("n") * 64)
-    at, room = None, limit
-    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
-        room -= row["count"]
-        if room < 0:
-            break
-        at = row["level"]
-    return counts.where(level >= at).collect() if at is not None else []
-
-
-def train(counts: DataFrame, docs: DataFrame, total: int, distinct: int, text_col: str = "text"):
-    """The automaton and the common words with their counts, both of bounded size."""
-    common = sorted(most_frequent(counts, COMMON_WORDS), key=lambda row: (-row["n"], row["word"]))
-    table = {bytes(row["word"]): row["n"] for row in common}
-    words = list(table)[:MODEL_WORDS]
-    repeated = stored(ngram_counts(docs, words, text_col).where("n > 1"), "ngram-counts")
-    unpack = lambda size, gram: tuple(gram >> BITS * i & (1 << BITS) - 1 for i in reversed(range(size)))
-    grams = {unpack(row["size"], row["gram"]): row["n"] for row in most_frequent(repeated, MODEL_NGRAMS)}
-    return BackoffAutomaton(words, [table[word] for word in words], total, distinct, grams), table
-
-
-def score_documents(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    p = (counts[0] + 1) / denominator
+    for n, seen in zip(counts[1:], contexts[1:]):
+        p = (n + PRIOR * p) / (seen + PRIOR)
+    return p
+
+
+def _scores(kind: pa.DataType, denominator: int):
+    def score(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        columns: list[list] = [[], [], [], [], []]
+        for row in blocks.to_pylist():
+            sizes = np.array(row["sizes"])
+            hashes = _hashes_of(row["words"], row["codes"], sizes)
+            known = np.concatenate([unpack(raw) for raw in answers.sort_by("part")["counts"].to_pylist()])
+            counts = known[np.unique(hashes, return_inverse=True)[1].reshape(hashes.shape)].astype(np.int64)
+            counts[hashes == 0] = 0
+            # A text's first words have no context of that length.
+            contexts = np.zeros_like(counts)
+            contexts[1:, 1:] = np.where(hashes[1:, 1:] != 0, counts[:-1, :-1], 0)
+            start, scored = np.cumsum(sizes) - sizes, np.array(row["scored"])
+            sums = (sizes, np.add.reduceat((counts[0] > 0).astype(np.int64), start),
+                    np.add.reduceat(np.log10((counts[0] + 1) / denominator), start),
+                    np.add.reduceat(np.log10(chances(counts, contexts, denominator)), start))
+            columns[0] += [key for key, wanted in zip(row["ids"], scored) if wanted]
+            for column, values in zip(columns[1:], sums):
+                column += values[scored].tolist()
+        kinds = [kind, pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+        return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], ["id", "n_tokens", "n_known", "base_score", "score"])
+
+    return score
+
+
+def score_documents(docs: DataFrame, training: DataFrame | Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per id: n_tokens, n_known, train_tokens, base_score and score.
 
-    ``base_score`` sums log10((c + 1) / (N + V + 1)) over the tokens, with c a
-    token's training count, N all training tokens and V the distinct ones.
-    ``score`` is the backoff model's log10 probability.
+    ``training`` is a table of texts, or a condition that picks them from
+    ``docs``, which saves reading them twice. ``base_score`` sums
+    log10((c + 1) / (N + V + 1)) over the tokens, with c a token's training
+    count, N all training tokens and V the distinct ones. ``score`` is the
+    backoff model's log10 probability.
     """
-    spark = docs.sparkSession
-    counts = stored(word_counts(training, text_col), "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    automaton, table = train(counts, training, total, distinct, text_col)
-    model = spark.sparkContext.broadcast((automaton, table))
-    denominator = total + distinct + 1
-
-    def summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton, table = model.value
-        base = {word: math.log10((n + 1) / denominator) for word, n in table.items()}
-        for batch in batches:
-            rows = []
-            for raw in as_bytes(batch.column(1)):
-                words = tokens_of(raw)
-                rare = Counter(word for word in words if word not in table)
-                known = [base[word] for word in words if word in table]
-                beyond = sum(base[word] for word in words if word in table and word not in automaton.number)
-                rows.append((len(words), len(known), math.fsum(known), automaton.score(words) + beyond,
-                             [{"word": word, "times": n} for word, n in rare.items()]))
-            columns = list(zip(*rows)) or [()] * 5
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), RARE]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, t) for c, t in zip(columns, kinds))],
-                                             ["id", "n_tokens", "n_known", "base_score", "score", "rare"])
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    parts = stored(docs.select(F.col(id_col).alias("id"), text_col).mapInArrow(
-        summary, f"id {kind}, n_tokens long, n_known long, base_score double, score double, "
-                 "rare array<struct<word:binary,times:long>>"), "document-scores")
-    rare = parts.select("id", F.inline("rare")).join(counts, "word", "left").select(
-        "id", F.lit(0).cast("long").alias("n_tokens"), F.when(F.col("n") > 0, F.col("times")).otherwise(0).alias("n_known"),
-        (F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(denominator)))).alias("base_score"))
-    return (parts.drop("rare").unionByName(rare.withColumn("score", F.col("base_score")))
-            .groupBy("id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
+    def texts(table: DataFrame, scored: bool, trained: Column) -> DataFrame:
+        key = F.col(id_col) if scored else F.lit(None).cast(docs.schema[id_col].dataType)
+        return table.select(key.alias("id"), F.col(text_col).alias("text"), F.lit(scored).alias("scored"),
+                            F.coalesce(trained, F.lit(False)).alias("trained"))
+
+    if isinstance(training, Column):
+        rows = texts(docs, True, training)
+    else:
+        rows = texts(docs, True, F.lit(False)).unionByName(texts(training, False, F.lit(True)))
+    name = docs.schema[id_col].dataType.simpleString()
+    kind = to_arrow_type(docs.schema[id_col].dataType)
+    blocks = stored(rows.mapInArrow(_blocks(kind), f"ids array<{name}>, sizes array<int>, scored array<boolean>, "
+                                    "trained array<boolean>, size long, words binary, codes binary")
+                    .withColumn("block", F.monotonically_increasing_id()), "text-blocks")
+    size = blocks.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    part_bits = (ORDER * size // PART_GRAMS).bit_length()
+    answers = stored(blocks.mapInArrow(_questions(part_bits), "part int, block long, grams binary, times binary")
+                     .groupBy("part").applyInArrow(_answers, "part int, block long, counts binary, tokens long, distinct long"),
+                     "ngram-counts")
+    total, distinct = answers.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "distinct"))).first()
+    scores = (blocks.groupBy("block").cogroup(answers.where("block is not null").select("part", "block", "counts").groupBy("block"))
+              .applyInArrow(_scores(kind, total + distinct + 1),
+                            f"id {name}, n_tokens long, n_known long, base_score double, score double"))
+    return (scores.groupBy("id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
             .select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
                     "base_score", "score"))
-

@@ -151,13 +151,24 @@ def test_language_is_found_on_held_out_texts(spark, make_docs):
     assert make_docs(["a"]).select(language_id.detect_language(F.col("text"), nothing).alias("r")).first().r.lang == "und"
 
 
-def test_scores_equal_plain_counts(make_docs, odd_texts, monkeypatch):
-    monkeypatch.setattr(language_model, "COMMON_WORDS", 6)
-    monkeypatch.setattr(language_model, "MODEL_WORDS", 4)
-    rows = language_model.score_documents(make_docs(odd_texts), make_docs(odd_texts).where("doc_id % 3 != 2")).collect()
+@pytest.mark.parametrize("condition", [False, True])
+def test_scores_equal_plain_counts(make_docs, odd_texts, monkeypatch, condition):
+    monkeypatch.setattr(language_model, "BLOCK_WORDS", 500)
+    monkeypatch.setattr(language_model, "PART_GRAMS", 3000)
+    docs, trained = make_docs(odd_texts), F.col("doc_id") % 3 != 2
+    rows = language_model.score_documents(docs, trained if condition else make_docs(odd_texts).where(trained)).collect()
     tokens = {i: (text or "").encode().lower().split() + [b""] for i, text in enumerate(odd_texts)}
     count = Counter(word for i, words in tokens.items() if i % 3 != 2 for word in words)
     total, size = sum(count.values()), len(count)
+    grams = Counter(tuple(words[at:at + n]) for i, words in tokens.items() if i % 3 != 2
+                    for n in (1, 2, 3) for at in range(len(words) - n + 1))
+
+    def chance(gram):
+        if len(gram) == 1:
+            return (grams[gram] + 1) / (total + size + 1)
+        prior = language_model.PRIOR
+        return (grams[gram] + prior * chance(gram[1:])) / (grams[gram[:-1]] + prior)
+
     assert len(rows) == len(odd_texts)
     for row in rows:
         words = tokens[row.doc_id]
@@ -165,18 +176,32 @@ def test_scores_equal_plain_counts(make_docs, odd_texts, monkeypatch):
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(words), sum(word in count for word in words), total)
         assert row.base_score == pytest.approx(base, rel=1e-9)
         assert row.score < 0
+        score = sum(math.log10(chance(tuple(words[max(0, at - 2):at + 1]))) for at in range(len(words)))
+        assert row.score == pytest.approx(score, rel=1e-9)
+
+
+def test_sequences_of_rare_words_are_known(make_docs):
+    rng = random.Random(5)
+    common = [f"c{i}" for i in range(9000)] * 4
+    rng.shuffle(common)
+    rare = [f"r{i}" for i in range(30)]
+    training = make_docs([" ".join(common), " ".join(rare), " ".join(rare)])
+    texts = [" ".join(rare), " ".join(reversed(rare))]
+    score = {r.doc_id: r.score for r in language_model.score_documents(make_docs(texts), training).collect()}
+    assert score[0] > score[1] + 20
 
 
-def test_automaton_probabilities_sum_to_one():
+def test_probabilities_sum_to_one():
     rng = random.Random(2)
-    words = [b"", b"a", b"b", b"c"]
     text = rng.choices(range(4), k=4000)
-    counts = Counter(text)
-    grams = Counter(zip(text, text[1:])) + Counter(zip(text, text[1:], text[2:]))
-    model = language_model.BackoffAutomaton(words, [counts[i] for i in range(4)], 4000, 4, dict(grams.most_common(60)))
-    for context in ([], [b"a"], [b"a", b"b"], [b"c", b"c"]):
-        total = sum(10 ** (model.score([*context, word]) - model.score(context)) for word in words)
-        assert total == pytest.approx(1, abs=0.01)
+    # The text is a ring, so that each of its n-grams has a next word.
+    ring = text + text[:2]
+    grams = Counter(tuple(ring[at:at + n]) for n in (1, 2, 3) for at in range(4000))
+    for context in ((), (1,), (1, 2), (3, 3)):
+        ends = [[(*context[len(context) - n:], word) for word in range(4)] for n in range(len(context) + 1)]
+        counts = np.array([[grams[gram] for gram in row] for row in ends])
+        contexts = np.array([[grams[gram[:-1]] for gram in row] for row in ends])
+        assert language_model.chances(counts, contexts, 4005).sum() == pytest.approx(1, abs=0.01)
 
 
 def test_model_prefers_held_out_text_to_shuffled_words(make_docs):
