@@ -6,7 +6,7 @@ return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm import decontamination, packing, quality_rules, secret_scan, simhash
@@ -34,16 +34,21 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir:
     return _only(docs, simhash.near_duplicates(docs).where("doc_id <=> component_id"))
 
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents of which benchmark passages make up a twentieth or more."""
+def _with_text(docs: DataFrame, text: Column) -> DataFrame:
+    """The documents with a new text and its length."""
+    return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def remove_benchmark(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Drop documents of which benchmark passages make up a twentieth or more, and cut the passages from the others."""
     found = decontamination.match_benchmark(docs, read_table(spark, base_dir, "benchmark"), result="found")
-    return found.where(~decontamination.is_contaminated(F.col("found"))).select(docs.columns)
+    kept = found.where(~decontamination.is_contaminated(F.col("found")))
+    return _with_text(kept, decontamination.without_matches(F.col("text"), F.col("found"))).select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Replace secrets within texts; all documents stay."""
-    clean = docs.withColumn("text", secret_scan.redacted(F.col("text")))
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    return _with_text(docs, secret_scan.redacted(F.col("text"))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -54,7 +59,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 STAGES = [
     ("quality rules", keep_good_quality),
     ("near duplicates", keep_one_of_near_duplicates),
-    ("benchmark decontamination", drop_contaminated),
+    ("benchmark decontamination", remove_benchmark),
     ("secret scan", redact_secrets),
     ("packing", pack_sequences),
 ]

@@ -12,14 +12,16 @@ the id ''. Rows are judged one by one, so repeated documents do no harm.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from millrace.llm.common import as_bytes, stored
+from millrace.llm.common import as_bytes, as_text, stored
 
 #: Letters in lower case, digits and all bytes of non-ASCII characters make words; the rest separates them.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
@@ -182,6 +184,27 @@ def hit_words(match: Column) -> Column:
     return F.aggregate(match["spans"], F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
 
 
+def cut(raw: bytes, spans: Iterable[tuple[int, int]]) -> bytes:
+    """The text without the given word spans; what separates them from their neighbours stays."""
+    places = [word.span() for word in re.finditer(rb"[^ ]+", raw.translate(WORD_BYTES))]
+    kept, at = [], 0
+    for start, end in spans:
+        kept.append(raw[at:places[start][0]])
+        at = places[end - 1][1]
+    return b"".join([*kept, raw[at:]])
+
+
+@F.arrow_udf(StringType())
+def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    return pa.array([as_text(cut(raw, [(s["start"], s["end"]) for s in found])) if found else None
+                     for raw, found in zip(as_bytes(texts), spans.to_pylist())], pa.string())
+
+
+def without_matches(text: Column, match: Column) -> Column:
+    """The text without its matched spans; one without matches stays as it is."""
+    return F.when(F.size(match["spans"]) > 0, _cut_texts(text, match["spans"])).otherwise(text)
+
+
 def is_contaminated(match: Column, share: int = 20) -> Column:
     """Whether at least one word in ``share`` is matched."""
     hits = hit_words(match)

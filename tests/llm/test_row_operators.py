@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from millrace.llm import decontamination, packing, quality_rules, secret_scan, token_counts
 
 
@@ -149,6 +150,15 @@ def test_contamination_starts_at_a_twentieth(spark, make_docs):
     assert dict(map(tuple, got)) == {0: True, 1: True, 2: False, 3: False}
 
 
+def test_passages_are_cut_from_documents_that_stay(spark, make_docs, scratch):
+    passage, other = " ".join(f"p{i}" for i in range(13)), " ".join(f"é{i}," for i in range(300))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    texts = [f"{other} ({passage.upper()}!) {other} {passage}", passage, other, None]
+    rows = corpus_pipeline.remove_benchmark(spark, make_docs(texts), scratch).collect()
+    clean = f"{other} (!) {other} "
+    assert {r.doc_id: (r.text, r.n_chars) for r in rows} == {0: (clean, len(clean)), 2: (other, len(other)), 3: (None, None)}
+
+
 def plain_quality(text):
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
