@@ -15,23 +15,28 @@ from millrace.llm.jobs import PACKING_TOKENIZER
 from millrace.sources.tables import read_table
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is listed, one without an id included."""
-    wanted = ids.select(F.col("doc_id").alias("wanted")).distinct()
-    return docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["wanted"]), "left_semi")
+def _with_row_numbers(docs: DataFrame) -> DataFrame:
+    """The documents with a number of their own in ``row``, stored so that it stays the same; ids may be missing or shared."""
+    return stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+
+
+def _only(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents whose row is listed, without its number."""
+    return docs.join(rows.select("row"), "row", "left_semi").drop("row")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that break a quality rule."""
-    return _only(docs, quality_rules.judge_quality(docs).where("kept"))
+    docs = _with_row_numbers(docs)
+    return _only(docs, quality_rules.judge_quality(docs, id_col="row").where("kept"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Of documents with nearly equal fingerprints, keep the one with the smallest id.
-
-    Rows that share an id count as one document and stay together.
-    """
-    return _only(docs, simhash.near_duplicates(docs).where("doc_id <=> component_id"))
+    """Of documents with nearly equal fingerprints, keep one with the smallest id, or any if none has an id."""
+    docs = _with_row_numbers(docs)
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    found = simhash.near_duplicates(docs.select(place.alias("place"), "text"), id_col="place")
+    return _only(docs, found.where("place = component_id").select("place.row"))
 
 
 def _with_text(docs: DataFrame, text: Column) -> DataFrame:

@@ -159,6 +159,20 @@ def test_passages_are_cut_from_documents_that_stay(spark, make_docs, scratch):
     assert {r.doc_id: (r.text, r.n_chars) for r in rows} == {0: (clean, len(clean)), 2: (other, len(other)), 3: (None, None)}
 
 
+def test_documents_are_kept_row_by_row(spark, make_docs, scratch):
+    # Made-up documents with missing and shared ids.
+    words = random.Random(6).sample([f"w{i}" for i in range(900)], 200)
+    good, other = " ".join(words[:100]), " ".join(words[100:])
+    docs = make_docs([good, "short", good, "brief", other, other]).withColumn(
+        "doc_id", F.when(F.col("doc_id") < 2, None).when(F.col("doc_id") < 4, 7))
+    kept = corpus_pipeline.keep_good_quality(spark, docs, scratch)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [(None, good), (7, good), (None, other), (None, other)], key=str)
+    single = corpus_pipeline.keep_one_of_near_duplicates(spark, docs.union(docs), scratch).where("length(text) > 5").collect()
+    assert sorted(((r.doc_id, r.text) for r in single), key=str) == sorted([(7, good), (None, other)], key=str)
+
+
 def plain_quality(text):
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
