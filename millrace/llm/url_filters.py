@@ -44,6 +44,25 @@ def plain_url(url: Column) -> Column:
                     F.regexp_replace(query, r"[?&]+$", ""))
 
 
+def without_dots(path: Column) -> Column:
+    """The path with its ``.`` and ``..`` steps carried out."""
+    take = lambda done, step: (F.when(step == ".", done).when(step != "..", F.concat(done, F.array(step)))
+                               .otherwise(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))))
+    return F.array_join(F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), take), "/")
+
+
+def full_url(to: Column, url: Column) -> Column:
+    """The address that a link on the page ``url`` leads to; null if it leads to no other page."""
+    scheme = F.regexp_extract(url, r"(?s)^(.*?:)//", 1)
+    own, path = url_path(url), F.regexp_extract(to, r"(?s)^([^?#]*)", 1)
+    place = (F.when(to.startswith("/"), path).when(path == "", own)
+             .otherwise(F.concat(F.when(own == "", "/").otherwise(F.regexp_replace(own, "[^/]*$", "")), path)))
+    return (F.when((to == "") | to.startswith("#"), None).when(to.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), to)
+            .when(to.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), None).when(to.startswith("//"), F.concat(scheme, to))
+            .otherwise(F.concat(scheme, F.lit("//"), url_host(url), without_dots(place),
+                                F.regexp_extract(to, r"(?s)^[^?#]*(.*)$", 1))))
+
+
 def rule_matches(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """The deciding rule of each distinct (host, path) that a rule fits: columns host, path, rule, verdict.
 
@@ -65,12 +84,11 @@ def rule_matches(pages: DataFrame, rules: DataFrame) -> DataFrame:
 def alias_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Links (a, b) between plain addresses: from a page to its canonical address and to its redirect target."""
     url = F.col(url_col)
-    origin = F.concat(F.regexp_extract(url, r"(?s)^(.*?://)", 1), url_host(url))
     links = pages.where(url.contains("://")).select(
-        plain_url(url).alias("a"), origin.alias("origin"),
+        plain_url(url).alias("a"), url.alias("url"),
         F.explode(F.array(F.regexp_extract(html_col, CANONICAL_LINK, 1), F.regexp_extract(html_col, REFRESH, 1))).alias("to"))
-    full = F.when(F.col("to").startswith("/"), F.concat("origin", "to")).otherwise(F.col("to"))
-    return links.withColumn("to", full).where(F.col("to").contains("://")).select("a", plain_url(F.col("to")).alias("b"))
+    found = links.where("to != ''").withColumn("to", full_url(F.col("to"), F.col("url")))
+    return found.where("to is not null").select("a", plain_url(F.col("to")).alias("b"))
 
 
 def filter_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col: str = "url",

@@ -245,6 +245,18 @@ def test_url_rules_and_aliases(spark):
         9: ("x.com", "/de/1", "com/de/", "block"), 10: ("x.org", "", None, "allow"), 11: ("free.net", "/x", None, "allow")}
 
 
+def test_links_are_resolved_against_their_page(spark):
+    # Made-up addresses and pages.
+    rules = spark.createDataFrame([("spam.net", "/", "block"), ("a.com", "/x/b.html", "block"), ("b.com", "/y/", "block"),
+                                   ("c.com", "/c", "block")], "host string, path string, verdict string")
+    links = [("https://shop.net/a", "//spam.net/b"), ("http://a.com/x/a.html", "b.html?u=http://free.net/"),
+             ("http://b.com/x/z/a", "../../y/./b"), ("http://c.com", "c"), ("http://d.com/a", "mailto:spam.net"),
+             ("http://e.com/a", "#top"), ("http://f.com/a", "http://spam.net/f")]
+    pages = [(i, url, f'<link rel="canonical" href="{to}">') for i, (url, to) in enumerate(links)]
+    rows = url_filters.filter_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()
+    assert {r.page_id for r in rows if r.verdict == "block"} == {0, 1, 2, 3, 6}
+
+
 def test_empty_corpora(make_docs):
     none = make_docs(["x"]).where("doc_id < 0")
     assert substring_dedup.remove_repeats(none).count() == 0
