@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import (decontamination, language_id, language_model, packing, quality_rules, secret_scan, simhash,
-                          substring_dedup, token_counts, url_filters)
+from millrace.llm import (decontamination, embedding_links, filter_audit, language_id, language_model, packing, quality_rules,
+                          secret_scan, simhash, substring_dedup, token_counts, url_filters)
 from millrace.sources.tables import read_table
 
 PACKING_TOKENIZER = "byte_bpe_50k"
@@ -92,3 +92,22 @@ def score_documents_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint of every document and the smallest id among its near-duplicates."""
     return simhash.near_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def audit_filters_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five document filters remove in each of their 120 orders, per language.
+
+    A: few words, B: few distinct words, C: many capitals, D: symbols, E: same
+    text as an earlier document. Rows of ``labels`` that share an id count as one.
+    """
+    docs = read_table(spark, base_dir, "documents")
+    faults = filter_audit.repeats(docs.select("doc_id", "text", F.col("lang").alias("part"), filter_audit.text_faults(F.col("text")).alias("faults")))
+    labels = read_table(spark, base_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    mask = F.col("faults") + F.when(F.col("repeats"), 16).otherwise(0)
+    return filter_audit.audit_filters(faults.join(labels, "doc_id", "left").withColumn("mask", mask), "ABCDE")
+
+
+def link_embeddings_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of near-duplicates of every embedding and the smallest id of its group."""
+    return embedding_links.link_embeddings(read_table(spark, base_dir, "embeddings"))
