@@ -19,6 +19,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """The name, with as many underscores as it takes to differ from all columns."""
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name
+
+
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text; a null text counts as empty."""
     kind = pa.large_binary() if pa.types.is_large_string(texts.type) else pa.binary()

@@ -19,7 +19,6 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from millrace.llm.common import as_bytes, as_text, stored
 
@@ -29,10 +28,10 @@ WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <=
 #: Words in one automaton, some 60 MB in each Python worker. Larger benchmarks take several passes.
 AUTOMATON_WORDS = 100_000
 
-RESULT = "struct<n_words:long,spans:array<struct<start:long,end:long>>,items:array<string>>"
+RESULT = "struct<n_words:long,spans:array<struct<start:long,end:long>>,items:array<string>,rest:string>"
 RESULT_ARROW = pa.struct([("n_words", pa.int64()),
                           ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-                          ("items", pa.list_(pa.string()))])
+                          ("items", pa.list_(pa.string())), ("rest", pa.string())])
 
 
 def words_of(raw: bytes) -> list[bytes]:
@@ -132,8 +131,19 @@ def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _matcher(automaton: PassageAutomaton):
-    @F.arrow_udf(RESULT)
+def cut(raw: bytes, spans: Iterable[tuple[int, int]]) -> bytes:
+    """The text without the given word spans; what separates them from their neighbours stays."""
+    places = [word.span() for word in re.finditer(rb"[^ ]+", raw.translate(WORD_BYTES))]
+    kept, at = [], 0
+    for start, end in spans:
+        kept.append(raw[at:places[start][0]])
+        at = places[end - 1][1]
+    return b"".join([*kept, raw[at:]])
+
+
+def _matcher(automaton: PassageAutomaton, rest: bool):
+    """Spark may run a function again for every filter and column that uses its result; this one runs once."""
+
     def match(texts: pa.Array, earlier: pa.Array) -> pa.Array:
         out = []
         for raw, known in zip(as_bytes(texts), earlier.to_pylist()):
@@ -143,11 +153,12 @@ def _matcher(automaton: PassageAutomaton):
             for start, end, holders in automaton.matches(words):
                 spans.append((start, end))
                 items.update(holders)
-            out.append({"n_words": len(words), "spans": [{"start": s, "end": e} for s, e in merged(spans)],
-                        "items": sorted(items)})
+            spans = merged(spans)
+            out.append({"n_words": len(words), "spans": [{"start": s, "end": e} for s, e in spans], "items": sorted(items),
+                        "rest": as_text(cut(raw, spans)) if rest and spans else None})
         return pa.array(out, RESULT_ARROW)
 
-    return match
+    return F.arrow_udf(match, RESULT).asNondeterministic()
 
 
 def _parts(items: Iterator) -> Iterator[list[tuple[str, list[bytes]]]]:
@@ -163,19 +174,20 @@ def _parts(items: Iterator) -> Iterator[list[tuple[str, list[bytes]]]]:
 
 
 def match_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
-                    item_text_col: str = "text", window: int = 13, result: str = "benchmark_match") -> DataFrame:
+                    item_text_col: str = "text", window: int = 13, result: str = "benchmark_match", rest: bool = False) -> DataFrame:
     """Adds a column with each document's word count, matched word spans and matched items.
 
     A window is ``window`` consecutive words of an item; an item with fewer
     words is one window. An existing column of the result's name is replaced.
-    A benchmark over AUTOMATON_WORDS words is matched part by part.
+    A benchmark over AUTOMATON_WORDS words is matched part by part. With
+    ``rest``, texts with matches come without them in the result's field rest.
     """
     items = benchmark.select(F.col(item_col).cast("string"), F.col(item_text_col)).toLocalIterator()
     matched, first = docs.withColumn(result, F.lit(None).cast(RESULT)), True
     for part in _parts(items):
         if not first:
             matched = stored(matched, "benchmark-part")
-        matched, first = matched.withColumn(result, _matcher(PassageAutomaton(part, window))(text_col, result)), False
+        matched, first = matched.withColumn(result, _matcher(PassageAutomaton(part, window), rest)(text_col, result)), False
     return matched
 
 
@@ -184,25 +196,9 @@ def hit_words(match: Column) -> Column:
     return F.aggregate(match["spans"], F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
 
 
-def cut(raw: bytes, spans: Iterable[tuple[int, int]]) -> bytes:
-    """The text without the given word spans; what separates them from their neighbours stays."""
-    places = [word.span() for word in re.finditer(rb"[^ ]+", raw.translate(WORD_BYTES))]
-    kept, at = [], 0
-    for start, end in spans:
-        kept.append(raw[at:places[start][0]])
-        at = places[end - 1][1]
-    return b"".join([*kept, raw[at:]])
-
-
-@F.arrow_udf(StringType())
-def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    return pa.array([as_text(cut(raw, [(s["start"], s["end"]) for s in found])) if found else None
-                     for raw, found in zip(as_bytes(texts), spans.to_pylist())], pa.string())
-
-
 def without_matches(text: Column, match: Column) -> Column:
-    """The text without its matched spans; one without matches stays as it is."""
-    return F.when(F.size(match["spans"]) > 0, _cut_texts(text, match["spans"])).otherwise(text)
+    """The text without its matched spans; one without matches stays as it is. Needs matches found with ``rest``."""
+    return F.coalesce(match["rest"], text)
 
 
 def is_contaminated(match: Column, share: int = 20) -> Column:
