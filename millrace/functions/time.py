@@ -20,11 +20,6 @@ def completed_years(birth: Column, as_of: Column) -> Column:
     return (F.year(as_of) - F.year(birth) - F.when(before_birthday, 1).otherwise(0)).cast("int")
 
 
-def epoch_seconds_to_timestamp(seconds: Column) -> Column:
-    """Seconds since 1970-01-01 00:00:00 UTC as a timestamp without zone."""
-    return F.timestamp_seconds(seconds).cast("timestamp_ntz")
-
-
 def ts_literal(text: str) -> Column:
     """A timestamp-without-zone literal from 'YYYY-MM-DD HH:MM:SS'."""
     return F.lit(text).cast("timestamp_ntz")

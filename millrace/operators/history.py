@@ -170,19 +170,12 @@ def scd2_backfill(snapshots: DataFrame, run_col: str, at_col: str, key: str,
     return history, skipped
 
 
-def history_after_run(history: DataFrame, at: str) -> DataFrame:
-    """The state a history had right after the run at ``at``: later versions removed, later closings reopened."""
-    t = F.lit(at).cast("timestamp_ntz")
-    return history.where(F.col("valid_from") <= t).withColumn(
-        "valid_to", F.when(F.col("valid_to") <= t, F.col("valid_to")))
-
-
 def run_states(history: DataFrame, runs: list[str]) -> DataFrame:
     """Every run's history state in one table, tagged with ``run``.
 
     A version opened at run j belongs to the states of runs j, j+1, ...;
     in the state of run k its ``valid_to`` is kept only if it had been
-    closed by then. Equal to ``history_after_run`` for each run, in one job.
+    closed by then.
     """
     instants = F.array(*[F.lit(t).cast("timestamp_ntz") for t in runs])
     first = F.size(F.filter(instants, lambda t: t < F.col("valid_from"))).cast("int")

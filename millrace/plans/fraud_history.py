@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from millrace.functions.cards import card_is_valid
 from millrace.functions.time import ts_literal
 from millrace.operators.history import as_of, run_snapshots, run_states, scd2_backfill
+from millrace.operators.history_store import complete_runs, run_changes, run_next, start_history
 from millrace.plans.fraud import AMOUNT_SUM_TYPE, loss_id
 from millrace.session import shared_dir
 from millrace.sources.tables import read_table
@@ -189,3 +190,30 @@ def stale_losses_job(spark: SparkSession, base_dir: str, out_dir: str | None = N
     """Losses that the history shows as current although corrected cards have removed them."""
     current = fraud_loss_snapshots(*_inputs(spark, base_dir), FRAUD_HISTORY_RUNS[-1:])
     return stale_losses(fraud_history_job(spark, base_dir, out_dir), current)
+
+
+def start_stored_history(spark: SparkSession, base_dir: str, before: str, history_dir: str) -> None:
+    """Build the history of all monthly runs before the instant ``before`` in one pass, and store it to go on from."""
+    runs = [at for at in FRAUD_HISTORY_RUNS if at < before]
+    snapshots = fraud_loss_snapshots(*_inputs(spark, base_dir), runs).select("run", "run_at", *LOSS_COLUMNS)
+    start_history(*scd2_backfill(snapshots, "run", "run_at", "id", ["netamount"]), history_dir, runs[-1])
+
+
+def run_month(spark: SparkSession, base_dir: str, run_at: str, history_dir: str) -> DataFrame:
+    """Continue the stored history by the run at ``run_at``; returns the losses that this run added or restated.
+
+    A run that was completed before changes nothing and returns the same rows.
+    """
+    source = fraud_loss_snapshots(*_inputs(spark, base_dir), [run_at]).select(*LOSS_COLUMNS)
+    run_next(spark, history_dir, source, run_at, "id", ["netamount"])
+    return run_changes(spark, history_dir, run_at, "id", "netamount").select(
+        "id", "orderdate", "country", "change", "previous_netamount", "netamount")
+
+
+def fraud_history_next_run_job(spark: SparkSession, base_dir: str, run_at: str = "2024-04-01 00:00:00",
+                               history_dir: str | None = None) -> DataFrame:
+    """One monthly run on top of the history in ``history_dir``, which is built from the runs before if there is none."""
+    path = history_dir or shared_dir(spark, "fraud_history")
+    if not complete_runs(spark, path):
+        start_stored_history(spark, base_dir, run_at, path)
+    return run_month(spark, base_dir, run_at, path)
