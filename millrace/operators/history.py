@@ -13,17 +13,12 @@ the source with the open versions on chosen columns, NULL-safely:
 * a key occurring more than once in a run's source is skipped in that run
   and reported.
 
-Parquet has no ``MERGE``, and a folder cannot be overwritten while it is
-read, so ``run_snapshots`` writes each run's history to a fresh versioned
-folder and reads it back; the latest complete folder is the history.
+``history_store`` keeps such a history on storage from run to run.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 HISTORY_COLUMNS = ["scd_id", "updated_at", "valid_from", "valid_to"]
@@ -111,30 +106,6 @@ def as_of(history: DataFrame, at: str) -> DataFrame:
     return history.where((F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (t < F.col("valid_to"))))
 
 
-def run_snapshots(spark: SparkSession, runs: Iterable[tuple[str, DataFrame]], key: str, check: list[str],
-                  out_dir: str, close_missing: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Apply snapshot runs in order, writing the history after each run.
-
-    Run k's history goes to ``out_dir/history/v=<k>``; the keys skipped in
-    each run are appended to ``out_dir/skipped``. Returns the final history
-    and the skipped keys.
-    """
-    history = None
-    skipped_path = os.path.join(out_dir, "skipped")
-    wrote_skipped = False
-    for k, (run_at, source) in enumerate(runs):
-        history, skipped = scd2_apply(history, source, run_at, key, check, close_missing)
-        path = os.path.join(out_dir, "history", f"v={k:05d}")
-        history.write.mode("overwrite").parquet(path)
-        skipped.write.mode("append").parquet(skipped_path)
-        wrote_skipped = True
-        history = spark.read.parquet(path)
-    if history is None:
-        raise ValueError("no snapshot runs")
-    skipped_all = spark.read.parquet(skipped_path) if wrote_skipped else None
-    return history, skipped_all
-
-
 def scd2_backfill(snapshots: DataFrame, run_col: str, at_col: str, key: str,
                   check: list[str]) -> tuple[DataFrame, DataFrame]:
     """The history after a whole series of snapshot runs, computed in one pass.

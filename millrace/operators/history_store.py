@@ -70,11 +70,20 @@ def run_next(spark: SparkSession, path: str, source: DataFrame, run_at: str, key
     if last and run_at < last:
         raise ValueError(f"the history already holds the run at {last}")
     open_now = _read(spark, path, [runs[last]], "open") if last else None
-    history, skipped = scd2_apply(open_now, source, run_at, key, check, close_missing)
-    _store_run(history, skipped, path, run_at)
+    source = source.persist()
+    _store_run(*scd2_apply(open_now, source, run_at, key, check, close_missing), path, run_at)
+    source.unpersist()
     return True
 
 
+def run_snapshots(spark: SparkSession, runs: Iterable[tuple[str, DataFrame]], key: str, check: list[str], path: str,
+                  close_missing: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Apply snapshot runs (instant, source) in order; returns the whole history and the skipped keys."""
+    for run_at, source in runs:
+        run_next(spark, path, source, run_at, key, check, close_missing)
+    return read_history(spark, path), read_skipped(spark, path)
+
+
 def read_history(spark: SparkSession, path: str, run_at: str | None = None) -> DataFrame:
     """The whole history as it was after the run at ``run_at``, by default the last one."""
     runs = complete_runs(spark, path)

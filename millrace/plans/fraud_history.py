@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from millrace.functions.cards import card_is_valid
 from millrace.functions.time import ts_literal
-from millrace.operators.history import as_of, run_snapshots, run_states, scd2_backfill
-from millrace.operators.history_store import complete_runs, run_changes, run_next, start_history
+from millrace.operators.history import as_of, run_states, scd2_backfill
+from millrace.operators.history_store import complete_runs, run_changes, run_next, run_snapshots, start_history
 from millrace.plans.fraud import AMOUNT_SUM_TYPE, loss_id
 from millrace.session import shared_dir
 from millrace.sources.tables import read_table

@@ -16,8 +16,9 @@ from millrace.operators.nearest import nearest_place as nearest
 from millrace.operators.numbering import dense_numbers
 from millrace.operators.sampling import latest_row
 from millrace.session import shared_dir
+from millrace.sources.csv_files import read_csv_positional
 from millrace.sources.positions import ingest_positions, parse_positions, rejected_payloads, valid_positions
-from millrace.sources.sinks import read_json, stored, write_json, write_table
+from millrace.sources.sinks import append_table, read_json, stored, write_json, write_table
 from millrace.sources.tables import read_table, spread_small_input
 
 # Largest distance, in km, at which a place still counts as near.
@@ -34,7 +35,7 @@ MESSAGE_PREFIX = "ISS is closest to "
 def nearest_places(positions: DataFrame, places: DataFrame, max_inline: int | None = None) -> DataFrame:
     """Each position with the nearest place's code, name and continent, and the distance in km."""
     kwargs = {} if max_inline is None else {"max_inline": max_inline}
-    out = nearest(positions.select("file_name", "event_ts", "latitude", "longitude"), places, "file_name",
+    out = nearest(positions.select("file_name", "event_ts", "latitude", "longitude"), places,
                   max_km=MAX_DISTANCE_KM, **kwargs)
     return out.select("file_name", "event_ts", "latitude", "longitude",
                       F.col("_key").alias("place_country"), F.col("_name").alias("place_name"),
@@ -56,6 +57,24 @@ def write_routes(routes: DataFrame, path: str) -> str:
     return path
 
 
+def append_positions(spark: SparkSession, files: str, places: DataFrame, table: str) -> DataFrame:
+    """Load headerless position files, find each position's nearest country and append the rows to the location table.
+
+    A line holds epoch seconds, latitude and longitude, separated by a comma
+    and a space. The table has no key: a file that is loaded again appends its
+    rows again. Distance and coordinates are rounded once the place is found.
+    """
+    lines = read_csv_positional(spark, files, "epoch long, latitude double, longitude double", header=False, sep=", ")
+    found = nearest(lines, places, max_km=MAX_DISTANCE_KM)
+    return append_table(found.select(
+        F.col("_name").alias("country"), F.col("_group").alias("continent"),
+        F.round("distance_km", 1).cast("decimal(6,1)").alias("distance"),
+        F.round("latitude", 6).cast("decimal(9,6)").alias("iss_latitude"),
+        F.round("longitude", 6).cast("decimal(9,6)").alias("iss_longitude"),
+        F.timestamp_seconds("epoch").cast("timestamp_ntz").alias("event_ts"),
+        F.current_timestamp().cast("timestamp_ntz").alias("processed_at")), table)
+
+
 def distinct_continents(places: DataFrame) -> DataFrame:
     return places.select("continent").distinct()
 

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.numeric import round_ratio_half_away, share_percent
-from millrace.operators.history import as_of, run_snapshots
+from millrace.operators.history import as_of
+from millrace.operators.history_store import run_snapshots
 from millrace.operators.ranking import rank_in_group, top_per_group
 from millrace.session import shared_dir
 from millrace.sources.sinks import publish_view, write_table

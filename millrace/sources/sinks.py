@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.session import shared_dir
+from millrace.sources.tables import existing_table
 
 
 def write_csv(df: DataFrame, path: str, include: list[str] | None = None, drop: list[str] | None = None) -> str:
@@ -45,13 +47,22 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return path
 
 
-def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Append rows to a Parquet table folder, creating it when absent."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+def append_table(df: DataFrame, path: str) -> DataFrame:
+    """Append a batch to the Parquet table at ``path`` and return the whole table.
+
+    The first batch creates the table with its own columns and types. Later
+    batches are matched by name and cast to the table's types; a value that
+    doesn't fit and a missing or unknown column are errors, so nothing is
+    written then. Files that are already there stay as they are.
+    """
+    spark = df.sparkSession
+    table = existing_table(spark, path)
+    if table is not None:
+        if set(df.columns) != set(table.columns):
+            raise ValueError(f"the batch has the columns {df.columns}, the table {table.columns}")
+        df = df.select(*(F.col(field.name).cast(field.dataType) for field in table.schema))
+    df.write.mode("append").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

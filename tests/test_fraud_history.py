@@ -5,6 +5,7 @@ import duckdb
 
 from millrace.plans import fraud, fraud_history
 from millrace.operators.history import as_of
+from millrace.operators.history_store import read_history
 
 
 def _brute_force_sources(base_dir, runs):
@@ -68,7 +69,7 @@ def test_one_pass_equals_run_by_run(spark, sf001, scratch):
     states = spark.read.parquet(scratch + "/a/history/after_run")
     for k in (0, 9, 26):
         mine = states.where(f"run = {k}").drop("run")
-        theirs = spark.read.parquet(scratch + f"/b/history/history/v={k:05d}")
+        theirs = read_history(spark, scratch + "/b/history", runs[k])
         assert mine.exceptAll(theirs).count() == 0 and theirs.exceptAll(mine).count() == 0
 
 

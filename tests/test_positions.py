@@ -1,10 +1,13 @@
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.operators.nearest import nearest_place
 from millrace.plans import positions as pos
 from millrace.sources.positions import ingest_positions
+from millrace.sources.sinks import append_table
 from tests.conftest import data_root
 from tests.oracle import assert_matches_sql
 
@@ -69,13 +72,13 @@ def test_nearest_distance_tie_and_cap(spark):
         assert rows["q"].place_country is None and rows["q"].distance_km is None
 
 
-def test_chunked_matches_inline(spark, sf001):
+def test_cells_match_inline_for_countries(spark, sf001):
     valid, _ = ingest_positions(pos._feed(spark, sf001))
     places = pos._places(spark, sf001)
     inline = sorted(tuple(r) for r in pos.nearest_places(valid, places).collect())
-    chunked = sorted(tuple(r) for r in pos.nearest_places(valid, places, max_inline=7).collect())
-    assert [r[:-1] for r in inline] == [r[:-1] for r in chunked]
-    for a, b in zip(inline, chunked):
+    cells = sorted(tuple(r) for r in pos.nearest_places(valid, places, max_inline=7).collect())
+    assert [r[:-1] for r in inline] == [r[:-1] for r in cells]
+    for a, b in zip(inline, cells):
         assert (a[-1] is None and b[-1] is None) or abs(a[-1] - b[-1]) < 1e-6
 
 
@@ -85,3 +88,50 @@ def test_routes_folders(spark, sf001, scratch):
     for cont in [r.continent for r in routes.select("continent").distinct().collect()]:
         part = spark.read.parquet(os.path.join(path, f"continent={cont}"))
         assert part.count() == routes.where(F.col("continent") == cont).count()
+
+
+def test_cells_equal_the_full_comparison(spark):
+    rng = np.random.default_rng(5)
+    lat, lon = np.degrees(np.arcsin(rng.uniform(-1, 1, 900))), rng.uniform(-180, 180, 900)
+    # A dense town, places at the poles and on both sides of 180 degrees, and repeated spots.
+    lat = np.concatenate([lat, 48 + rng.normal(0, 0.01, 900), [90, -90, 0, 89.9, 0, 0]])
+    lon = np.concatenate([lon, 11 + rng.normal(0, 0.01, 900), [0, 77, 180, 10, 179.99, -179.99]])
+    places = _places(spark, [(f"{(i * 7919) % len(lat):05d}", float(a), float(b), f"N{i}", "X") for i, (a, b) in enumerate(zip(lat, lon))])
+    spots = [(90.0, 5.0), (-90.0, -5.0), (0.0, 180.0), (0.0, -180.0), (0.0, 179.994), (48.0, 11.0), (-48.0, -169.0), (None, 1.0)]
+    spots += [(float(a), float(b)) for a, b in zip(np.degrees(np.arcsin(rng.uniform(-1, 1, 300))), rng.uniform(-180, 180, 300))]
+    points = spark.createDataFrame([(f"p{i}", None, a, b) for i, (a, b) in enumerate(spots + spots[:9])],
+                                   "file_name string, event_ts timestamp_ntz, latitude double, longitude double")
+    for max_km in (9999.0, 150.0):
+        full, cells = ({r.file_name: r for r in nearest_place(points, places, max_km=max_km, max_inline=limit).collect()}
+                       for limit in (10_000, 100))
+        assert full.keys() == cells.keys()
+        for name, row in full.items():
+            assert cells[name]._key == row._key
+            assert row._key is None or cells[name].distance_km == pytest.approx(row.distance_km, abs=1e-6)
+
+
+def test_batches_are_appended_in_the_types_of_the_table(spark, scratch):
+    places = _places(spark, [("AA", 10.0, 20.0, "Here", "X"), ("BB", 0.0, -1.0, "There", "Y")])
+    table, first, second = (os.path.join(scratch, name) for name in ("table", "first", "second"))
+    spark.createDataFrame([("1717200000, 10.00000049, 20.0000005",), ("1717200001, 1.0E-7, -1.05",)], "value string").write.text(first)
+    spark.createDataFrame([("1717200002, 0.0, 179.0",), ("1717200002, 0.0, 179.0",)], "value string").write.text(second)
+    rows = pos.append_positions(spark, first, places, table).orderBy("event_ts").collect()
+    assert [tuple(map(str, r))[:6] for r in rows] == [
+        ("Here", "X", "0.0", "10.000000", "20.000001", "2024-06-01 00:00:00"),
+        ("There", "Y", "5.6", "0.000000", "-1.050000", "2024-06-01 00:00:01")]
+    before = {name: os.stat(os.path.join(table, name)).st_mtime_ns for name in os.listdir(table) if name.startswith("part")}
+    rows = pos.append_positions(spark, second, places, table)
+    assert rows.where("country IS NULL AND distance IS NULL AND iss_longitude = 179").count() == 2
+    assert rows.count() == 4 and rows.where("processed_at IS NULL").count() == 0
+    assert before.items() <= {name: os.stat(os.path.join(table, name)).st_mtime_ns for name in os.listdir(table)}.items()
+
+
+def test_append_casts_by_name_or_fails(spark, scratch):
+    path = os.path.join(scratch, "table")
+    append_table(spark.createDataFrame([(1, "x")], "a int, b string"), path)
+    assert append_table(spark.createDataFrame([(7, 2)], "b long, a long"), path).where("a = 2 AND b = '7'").count() == 1
+    with pytest.raises(ValueError):
+        append_table(spark.createDataFrame([(7,)], "b long"), path)
+    with pytest.raises(Exception, match="CAST_OVERFLOW"):
+        append_table(spark.createDataFrame([("y", 1 << 40)], "b string, a long"), path)
+    assert spark.read.parquet(path).count() == 2

@@ -68,3 +68,21 @@ def test_history_skips_repeated_keys(spark):
                              t2, "id", ["v"], close_missing=True)
     assert sorted(r.id for r in skipped.collect()) == ["A", "B"]
     assert [(r.id, r.v, r.valid_to) for r in h2.collect()] == [("A", 1, None)]
+
+
+def test_city_history_by_value(spark, scratch):
+    countries = spark.createDataFrame([("XX", "Land", 1000)], "code string, name string, population long")
+    cities = lambda *rows: spark.createDataFrame([(i, f"C{i}", "XX", n) for i, n in rows],
+                                                 "id long, name string, countrycode string, population long")
+    t1, t2, t3 = "2024-01-01 00:00:00", "2024-02-01 00:00:00", "2024-03-01 00:00:00"
+    runs = [(t1, cities((1, 500), (2, 300)), countries), (t2, cities((1, 500), (2, 300), (3, 400)), countries),
+            (t3, cities((1, 500), (3, 200)), countries)]
+    soft, hard = (world.city_history(spark, runs, f"{scratch}/{close}", close)[0] for close in (False, True))
+    rows = lambda df: sorted((int(r.city_name[1:]), str(r.perc_of_country_pop), r.city_rank_in_country, str(r.valid_from), str(r.valid_to))
+                             for r in df.collect())
+    first = [(1, "50.000", 1, t1, "None"), (2, "30.000", 2, t1, t2)]
+    last = [(3, "20.000", 2, t3, "None"), (3, "40.000", 2, t2, t3)]
+    assert rows(soft) == [*first, (2, "30.000", 3, t2, "None"), *last]
+    assert rows(hard) == [*first, (2, "30.000", 3, t2, t3), *last]
+    at = world.city_history_as_of(soft, "2024-02-15 00:00:00").collect()
+    assert sorted((int(r.city_name[1:]), r.city_rank_in_country) for r in at) == [(1, 1), (2, 3), (3, 2)]
