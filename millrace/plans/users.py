@@ -11,9 +11,9 @@ the runs of one batch of files it is computed as
 
     sum of ages at t = n * year(t) - sum of birth years - #{births later in the year than t}
 
-over all earlier users (a histogram of birth minute-of-year plus exact
-comparison inside the same minute), plus the exact ages of the batch's own
-users, joined to the runs of the same batch only.
+over all earlier users (counts per birth minute of the year, kept from batch to
+batch, plus exact comparison inside the same minute), plus the exact ages of the
+batch's own users, joined to the runs of the same batch only.
 """
 
 from __future__ import annotations
@@ -68,14 +68,34 @@ def _minute_of_year(ts):
     return (day * 1440 + F.hour(ts) * 60 + F.minute(ts)).cast("int")
 
 
-def trend_runs(spark: SparkSession, earlier: DataFrame | None, batch_users: DataFrame,
+def birth_times(users: DataFrame) -> DataFrame:
+    """Each user's birth as minute of the year, exact place in the year, and year, ordered by minute.
+
+    Stored in this order, the births of one minute can be read without the others.
+    """
+    born = F.col("dob_date")
+    return users.select(_minute_of_year(born).alias("minute"), F.date_format(born, _YEAR_POSITION).alias("place"),
+                        F.year(born).alias("year")).sort("minute")
+
+
+def add_births(counts: DataFrame | None, births: DataFrame) -> DataFrame:
+    """Users and sum of birth years per minute of the year, with more births added. At most ``MINUTES_OF_YEAR`` rows."""
+    more = births.groupBy("minute").agg(F.count(F.lit(1)).alias("users"), F.sum(F.col("year").cast("long")).alias("years"))
+    if counts is None:
+        return more
+    return counts.select(more.columns).unionByName(more).groupBy("minute").agg(
+        F.sum("users").alias("users"), F.sum("years").alias("years"))
+
+
+def trend_runs(spark: SparkSession, counts: DataFrame | None, births: DataFrame | None, batch_users: DataFrame,
                runs: DataFrame) -> DataFrame:
     """Sum of ages and user count at each run of a batch.
 
-    ``earlier``: users of earlier batches (dob_date). ``batch_users``: this
-    batch's users with ``run_order`` of their file. ``runs``: one row per
-    run with ``run_order`` and ``created_at``. Returns runs plus ``_sum``
-    and ``_cnt``.
+    ``counts`` and ``births`` hold the users of earlier batches, as
+    ``add_births`` and ``birth_times`` give them; of the births only those in
+    the minutes of the runs are read. ``batch_users``: this batch's users with
+    ``run_order`` of their file. ``runs``: one row per run with ``run_order``
+    and ``created_at``. Returns runs plus ``_sum`` and ``_cnt``.
     """
     t = F.col("created_at")
     q = runs.select("run_order", "created_at", F.year(t).alias("_ty"), _minute_of_year(t).alias("_tbin"),
@@ -91,27 +111,25 @@ def trend_runs(spark: SparkSession, earlier: DataFrame | None, batch_users: Data
              F.count(F.lit(1)).alias("_n_own"))
     )
     out = q.join(own, "run_order", "left")
-    if earlier is None:
+    if counts is None:
         return out.select(
             "run_order", "created_at",
             F.coalesce(F.col("_s_own"), F.lit(0)).alias("_sum"), F.coalesce(F.col("_n_own"), F.lit(0)).alias("_cnt"))
 
-    prev = earlier.select(F.year("dob_date").alias("_y"), _minute_of_year(F.col("dob_date")).alias("_bin"),
-                          F.date_format("dob_date", _YEAR_POSITION).alias("_pos"))
-    totals = prev.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("_y").cast("long")).alias("y")).first()
-    n_prev, y_prev = int(totals["n"]), int(totals["y"] or 0)
-    hist = prev.groupBy("_bin").agg(F.count(F.lit(1)).alias("_h"))
-    cells = spark.range(MINUTES_OF_YEAR).select(F.col("id").cast("int").alias("_bin"))
-    later = Window.orderBy(F.col("_bin").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    above = cells.join(hist, "_bin", "left").select(
-        "_bin", F.coalesce(F.sum("_h").over(later), F.lit(0)).alias("_above"))
+    totals = counts.agg(F.sum("users").alias("n"), F.sum("years").alias("y")).first()
+    n_prev, y_prev = int(totals["n"] or 0), int(totals["y"] or 0)
+    cells = spark.range(MINUTES_OF_YEAR).select(F.col("id").cast("int").alias("minute"))
+    later = Window.orderBy(F.col("minute").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    above = cells.join(counts, "minute", "left").select(
+        "minute", F.coalesce(F.sum("users").over(later), F.lit(0)).alias("_above"))
+    minutes = [row[0] for row in q.select("_tbin").distinct().collect()]
     same_minute = (
-        q.join(prev, q["_tbin"] == prev["_bin"], "inner")
-        .where(F.col("_pos") > F.col("_tpos"))
+        q.join(births.where(F.col("minute").isin(minutes)), F.col("_tbin") == F.col("minute"), "inner")
+        .where(F.col("place") > F.col("_tpos"))
         .groupBy("run_order").agg(F.count(F.lit(1)).alias("_same"))
     )
     return (
-        out.join(above, out["_tbin"] == above["_bin"], "left")
+        out.join(above, out["_tbin"] == above["minute"], "left")
         .join(same_minute, "run_order", "left")
         .select(
             "run_order", "created_at",

@@ -10,30 +10,24 @@ Exactly once: the file source's checkpoint fixes which files each batch id
 holds, and every output of batch k is written to its own ``batch=k``
 folder with overwrite, reading earlier state only from batches below k. A
 replayed batch therefore rewrites the same rows instead of adding them.
+
+A batch reads the state that the one before it left, not the users of all
+earlier batches; of their births, only those in the minutes of the year in
+which its own files landed.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from millrace.plans.users import TREND_COLUMNS, number_users, trend_rows, trend_runs
+from millrace.plans.users import TREND_COLUMNS, add_births, birth_times, number_users, trend_rows, trend_runs
 from millrace.sources.users import USER_COLUMNS, parse_user_files
 from millrace.streaming.files import landed_files
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    df = df.where(F.col("batch") < batch_id)
-    return df
-
-
 class UserFeedSink:
     """``foreachBatch`` handler writing the user table, the quarantine and the trend log."""
 
@@ -41,6 +35,10 @@ class UserFeedSink:
         self.users = os.path.join(out_dir, "users")
         self.quarantine = os.path.join(out_dir, "quarantine")
         self.trend = os.path.join(out_dir, "age_trend")
+        #: State that the next batch goes on from: counts per birth minute, exact births, and the last id, run and average.
+        self.birth_counts = os.path.join(out_dir, "state", "birth_counts")
+        self.births = os.path.join(out_dir, "state", "births")
+        self.progress = os.path.join(out_dir, "state", "progress")
 
     def _write(self, df: DataFrame, path: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
@@ -57,14 +55,17 @@ class UserFeedSink:
 
     def _append(self, accepted: DataFrame, rejected: DataFrame, batch_id: int) -> None:
         spark = accepted.sparkSession
-        earlier_users = _earlier(spark, self.users, batch_id)
-        last_id = 0
-        if earlier_users is not None:
-            last_id = earlier_users.agg(F.max("id")).first()[0] or 0
-        numbered = number_users(accepted, last_id + 1).select("id", *USER_COLUMNS)
-        missing = numbered.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in numbered.columns]).first()
-        if any(missing[c] for c in numbered.columns):
-            raise ValueError(f"user rows with NULLs refused: {missing.asDict()}")
+        counts = births = None
+        last = Row(last_id=0, run_no=0, average=0)
+        if batch_id:
+            counts, progress = (spark.read.parquet(os.path.join(path, f"batch={batch_id - 1}"))
+                                for path in (self.birth_counts, self.progress))
+            births = spark.read.parquet(self.births).where(F.col("batch") < batch_id)
+            last = progress.first()
+        numbered = number_users(accepted, last["last_id"] + 1).select("id", *USER_COLUMNS)
+        checks = numbered.agg(F.max("id").alias("last_id"), *[F.count_if(F.col(c).isNull()).alias(c) for c in USER_COLUMNS]).first()
+        if any(checks[c] for c in USER_COLUMNS):
+            raise ValueError(f"user rows with NULLs refused: {checks.asDict()}")
         self._write(numbered, self.users, batch_id)
         self._write(rejected, self.quarantine, batch_id)
 
@@ -73,17 +74,18 @@ class UserFeedSink:
             .withColumn("run_order", F.row_number().over(Window.orderBy("created_at", "file_name")))
         )
         batch_users = accepted.join(runs.select("file_name", "run_order"), "file_name")
-        earlier_trend = _earlier(spark, self.trend, batch_id)
-        first_run, previous_avg = 1, 0
-        if earlier_trend is not None:
-            last = earlier_trend.orderBy(F.col("run_no").desc()).select("run_no", "current_avg_age").first()
-            if last is not None:
-                first_run, previous_avg = last["run_no"] + 1, last["current_avg_age"]
-        sums = trend_runs(spark, earlier_users.select("dob_date") if earlier_users is not None else None,
-                          batch_users, runs)
-        rows = trend_rows(sums.join(runs.select("run_order", "file_name"), "run_order"), first_run, previous_avg)
+        sums = trend_runs(spark, counts, births, batch_users, runs)
+        rows = trend_rows(sums.join(runs.select("run_order", "file_name"), "run_order"), last["run_no"] + 1, last["average"])
         self._write(rows.select(*TREND_COLUMNS), self.trend, batch_id)
 
+        own = birth_times(accepted)
+        self._write(own, self.births, batch_id)
+        self._write(add_births(counts, own).coalesce(1), self.birth_counts, batch_id)
+        trend = spark.read.parquet(os.path.join(self.trend, f"batch={batch_id}"))
+        newest = trend.orderBy(F.col("run_no").desc()).select("run_no", "current_avg_age").first() or (last["run_no"], last["average"])
+        self._write(spark.createDataFrame([(checks["last_id"] or last["last_id"], *newest)], "last_id long, run_no long, average int"),
+                    self.progress, batch_id)
+
 
 def run_user_feed(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                   pattern: str = "*", max_files: int = 1000, available_now: bool = True,

@@ -1,6 +1,7 @@
 import csv
 import datetime as dt
 import os
+import random
 import re
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -75,3 +76,17 @@ def test_line_rules(spark):
     assert got == [(2, "Sean", "O'Neil"), (3, "Ann", "Smith, Jr."), (4, 'Quoted "Q"', "Doe")]
     assert sorted(r.line_no for r in rejected.collect()) == [5, 6, 7, 8]
     assert accepted.where(F.col("file_name") == "h.csv").count() == 0
+
+
+def test_ages_from_stored_births_equal_exact_ages(spark):
+    # Births and landing times made up for the test, many within one minute of the year.
+    rng = random.Random(1)
+    moment = lambda year: dt.datetime(year, 2, 28, 23, 59) + dt.timedelta(seconds=rng.choice([0, 1, 59, 60, 61, 5_000_000]), microseconds=rng.randrange(3))
+    born = [moment(rng.randint(1950, 2004)) for _ in range(400)]
+    runs = [(i + 1, moment(2024)) for i in range(12)]
+    people = lambda part: spark.createDataFrame([(b, 1) for b in part], "dob_date timestamp_ntz, run_order int")
+    first, second = users.birth_times(people(born[:150])), users.birth_times(people(born[150:300]))
+    counts = users.add_births(users.add_births(None, first), second)
+    got = users.trend_runs(spark, counts, first.union(second), people(born[300:]),
+                           spark.createDataFrame(runs, "run_order int, created_at timestamp_ntz")).collect()
+    assert {r.run_order: (r._sum, r._cnt) for r in got} == {i: (sum(_age(b, at) for b in born), 400) for i, at in runs}
