@@ -27,16 +27,16 @@ def drop_duplicates(df: DataFrame, order: str = "row_no") -> DataFrame:
     """Keep, of every set of rows equal in all columns but ``order``, the one with the smallest ``order``.
 
     NULL equals NULL and NaN counts as NULL. The kept row's values are
-    returned unchanged. One grouped aggregate with partial aggregation on
-    every executor, so a set of copies holding a large share of the table
-    is combined before the shuffle.
+    returned unchanged. The smallest ``order`` of each set is found with
+    partial aggregation on every executor, so a set of copies holding a large
+    share of the table is combined before the shuffle; ``order`` is unique, so
+    the join that fetches the rows is evenly spread.
     """
-    first = F.min(F.struct(*[F.col(c) for c in [order] + [c for c in df.columns if c != order]]))
-    return (
-        df.groupBy(*_compared(df, order))
-        .agg(first.alias("_first"))
-        .select(*[F.col(f"_first.{c}").alias(c) for c in df.columns])
-    )
+    return df.join(_first_rows(df, order), order, "left_semi")
+
+
+def _first_rows(df: DataFrame, order: str) -> DataFrame:
+    return df.groupBy(*_compared(df, order)).agg(F.min(order).alias(order)).select(order)
 
 
 def flag_duplicates(df: DataFrame, order: str = "row_no") -> DataFrame:
@@ -46,11 +46,7 @@ def flag_duplicates(df: DataFrame, order: str = "row_no") -> DataFrame:
     a join on the unique ``order`` column, which is evenly spread whatever
     the size of a set of copies.
     """
-    firsts = (
-        df.groupBy(*_compared(df, order))
-        .agg(F.min(order).alias(order))
-        .select(order, F.lit(True).alias("_first"))
-    )
+    firsts = _first_rows(df, order).withColumn("_first", F.lit(True))
     return (
         df.select(order)
         .join(firsts, order, "left")

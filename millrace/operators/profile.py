@@ -58,19 +58,20 @@ def profile_null_counts(df: DataFrame) -> DataFrame:
 def count_unique(df: DataFrame) -> DataFrame:
     """Per column: distinct present values, plus one when any value is missing.
 
-    NULL and NaN together count as a single missing value; doubles compare by value.
+    NULL and NaN together count as a single missing value; doubles compare by
+    value. Every row gives one (column, value) pair per column, and each task
+    keeps only its distinct ones. Values are compared as text that is exact for
+    every type.
     """
     floats = float_columns(df.schema)
-    aggs = []
-    for i, c in enumerate(df.columns):
-        v = nan_to_null(F.col(c)) if c in floats else F.col(c)
-        aggs += [F.count_distinct(v).alias(f"_d{i}"), F.max(v.isNull().cast("int")).alias(f"_m{i}")]
-    wide = df.agg(*aggs)
-    return _per_column(wide, [
-        (c, [("column_name", F.lit(c)),
-             ("n_unique", (F.col(f"_d{i}") + F.coalesce(F.col(f"_m{i}"), F.lit(0))).cast("long"))])
-        for i, c in enumerate(df.columns)
-    ])
+    # Adding zero turns minus zero into zero.
+    value = lambda c: nan_to_null(F.col(c) + F.lit(0.0)) if c in floats else F.col(c)
+    pairs = df.select(F.posexplode(F.array(*(value(c).cast("string") for c in df.columns))).alias("column", "value")).distinct()
+    counts = pairs.groupBy("column").agg(F.count(F.lit(1)).alias("n_unique"))
+    names = F.array(*map(F.lit, df.columns))
+    empty = df.sparkSession.range(len(df.columns)).select(F.col("id").cast("int").alias("column"))
+    return empty.join(counts, "column", "left").select(
+        F.get(names, F.col("column")).alias("column_name"), F.coalesce("n_unique", F.lit(0)).cast("long").alias("n_unique"))
 
 
 DESCRIBE_SCHEMA = StructType([

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.cards import card_is_valid, card_status
+from millrace.operators.asof import with_latest_version
 from millrace.plans.fraud import AMOUNT_SUM_TYPE, CARD_VALIDITY_SQL
 from millrace.functions.time import ts_literal
 from millrace.session import shared_dir
@@ -129,25 +130,26 @@ def load_dim_customer(spark: SparkSession, customers: DataFrame, card_updates: D
 
 
 def fact_orders(orders: DataFrame, dim: DataFrame) -> DataFrame:
-    """One fact per distinct order, keyed to the dimension version valid on the order date."""
+    """One fact per distinct order, keyed to the dimension version valid on the order date.
+
+    The version is looked up once for each day on which a customer ordered.
+    Orders without a customer skip the lookup, so they don't meet in one task.
+    """
     distinct = orders.groupBy("orderid").agg(
         *[F.any_value(c).alias(c) for c in ("orderdate", "customerid", "netamount", "tax", "totalamount")])
-    versions = dim.where(F.col("customer_key") != UNKNOWN_KEY).select(
-        F.col("customerid").alias("_cid"), F.col("customer_key").alias("_key"),
-        F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"))
-    day_start = F.col("orderdate").cast("timestamp_ntz")
-    matched = distinct.join(
-        versions,
-        (F.col("customerid") == F.col("_cid")) & (F.col("_from") <= day_start) & (day_start < F.col("_to")),
-        "left",
-    )
-    found = F.col("_key").isNotNull()
+    days = orders.where("customerid IS NOT NULL").select("customerid", "orderdate").distinct()
+    versions = dim.where(F.col("customer_key") != UNKNOWN_KEY).select("customer_key", "customerid", "valid_from", "valid_to")
+    valid = with_latest_version(days, versions, "customerid", "orderdate", "valid_from").where(
+        F.col("orderdate").cast("timestamp_ntz") < F.col("version.valid_to"))
+    known = distinct.where("customerid IS NOT NULL").join(valid, ["customerid", "orderdate"], "left")
+    matched = known.unionByName(distinct.where("customerid IS NULL"), allowMissingColumns=True)
+    found = F.col("version").isNotNull()
     return matched.select(
         "orderid",
         (F.year("orderdate") * 10000 + F.month("orderdate") * 100 + F.dayofmonth("orderdate")).cast("int").alias("date_key"),
-        F.when(found, F.col("_key")).otherwise(F.lit(UNKNOWN_KEY)).cast("long").alias("customer_key"),
+        F.when(found, F.col("version.customer_key")).otherwise(F.lit(UNKNOWN_KEY)).cast("long").alias("customer_key"),
         F.when(found, F.col("customerid")).otherwise(F.lit(UNKNOWN_CUSTOMER)).cast("long").alias("customerid"),
-        F.when(found, F.col("_from")).otherwise(ts_literal(UNKNOWN_START)).alias("customer_valid_from"),
+        F.when(found, F.col("version.valid_from")).otherwise(ts_literal(UNKNOWN_START)).alias("customer_valid_from"),
         "netamount", "tax", "totalamount",
     )
 
