@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from millrace.functions import text
 from millrace.functions.numeric import nan_as_null, nan_to_null
 from millrace.operators import clean, profile, sampling
+from millrace.operators.joins import join_suffixed
 from millrace.operators.quantiles import approx_quantiles
 from millrace.session import shared_dir
 from millrace.sources.sinks import stored, write_csv
@@ -113,13 +114,10 @@ def phone_dataset(specs_clean: DataFrame, catalog_clean: DataFrame, bands: DataF
 
     A phone with k weight variants gives k rows.
     """
-    cat = _catalog_side(catalog_clean)
     band = bands.select(F.col("range_id").alias("price_range"), "min_price", "max_price")
-    return (
-        specs_clean.join(cat, "row_no", "inner")
-        .join(band, "price_range", "inner")
-        .select(*CLEAN_SPEC_COLUMNS, *[c for c in cat.columns if c != "row_no"], "min_price", "max_price")
-    )
+    both = join_suffixed(specs_clean, catalog_clean, "row_no", "inner", "_catalog").withColumnRenamed("id_catalog", "catalog_id")
+    return both.join(band, "price_range", "inner").select(
+        *CLEAN_SPEC_COLUMNS, *[c for c in _catalog_side(catalog_clean).columns if c != "row_no"], "min_price", "max_price")
 
 
 def phone_dataset_by_id(specs_clean: DataFrame, catalog_clean: DataFrame, bands: DataFrame) -> DataFrame:

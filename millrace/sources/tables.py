@@ -45,12 +45,6 @@ def existing_table(spark: SparkSession, path: str, schema: StructType | str | No
         raise
 
 
-def declare_views(spark: SparkSession, base_dir: str, names: list[str]) -> None:
-    """Register each table as a temporary view of the same name, for SQL users."""
-    for name in names:
-        read_table(spark, base_dir, name).createOrReplaceTempView(name)
-
-
 def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a table read into fewer partitions than cores before CPU-heavy per-row work.
 
