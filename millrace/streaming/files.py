@@ -29,10 +29,19 @@ def utc_wall_clock(ts_col):
     return F.timestamp_add("MICROSECOND", F.unix_micros(ts_col), F.lit(EPOCH).cast("timestamp_ntz"))
 
 
-def landed_files(spark: SparkSession, root: str, pattern: str = "*", max_files: int = 1000) -> DataFrame:
-    """Stream of landed files under ``root`` matching ``pattern``: file_name, landed_at, content."""
+def landed_files(spark: SparkSession, root: str, pattern: str = "*", max_files: int = 1000,
+                 archive_dir: str | None = None) -> DataFrame:
+    """Stream of landed files under ``root`` matching ``pattern``: file_name, landed_at, content.
+
+    With ``archive_dir``, a folder outside ``root``, Spark moves files there
+    once their batch is complete and the next one is planned; otherwise they
+    stay where they landed. Either way no file is read twice.
+    """
+    reader = spark.readStream.format("text")
+    if archive_dir:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     raw = (
-        spark.readStream.format("text")
+        reader
         .option("wholetext", True)
         .option("maxFilesPerTrigger", max_files)
         .option("maxFileAge", NEVER_EXPIRES)

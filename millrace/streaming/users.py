@@ -29,12 +29,13 @@ from millrace.streaming.files import landed_files
 
 
 class UserFeedSink:
-    """``foreachBatch`` handler writing the user table, the quarantine and the trend log."""
+    """``foreachBatch`` handler writing the user table, the quarantine, the trend log and the log of loaded files."""
 
     def __init__(self, out_dir: str):
         self.users = os.path.join(out_dir, "users")
         self.quarantine = os.path.join(out_dir, "quarantine")
         self.trend = os.path.join(out_dir, "age_trend")
+        self.load_log = os.path.join(out_dir, "load_log")
         #: State that the next batch goes on from: counts per birth minute, exact births, and the last id, run and average.
         self.birth_counts = os.path.join(out_dir, "state", "birth_counts")
         self.births = os.path.join(out_dir, "state", "births")
@@ -49,6 +50,8 @@ class UserFeedSink:
         accepted.persist()
         try:
             self._append(accepted, rejected, batch_id)
+            self._write(load_log(files, *(accepted.sparkSession.read.parquet(os.path.join(path, f"batch={batch_id}"))
+                                          for path in (self.users, self.quarantine))), self.load_log, batch_id)
         finally:
             accepted.unpersist()
             files.unpersist()
@@ -87,13 +90,23 @@ class UserFeedSink:
                     self.progress, batch_id)
 
 
+def load_log(files: DataFrame, users: DataFrame, rejected: DataFrame) -> DataFrame:
+    """One row per landed file: accepted users and their first and last id, and rejected lines. Files without either count, too."""
+    accepted = users.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("accepted_count"), F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    refused = rejected.groupBy("file_name").agg(F.count(F.lit(1)).alias("rejected_count"))
+    zero = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    return files.select("file_name", "landed_at").join(accepted, "file_name", "left").join(refused, "file_name", "left").select(
+        "file_name", "landed_at", zero("accepted_count"), zero("rejected_count"), "first_id", "last_id")
+
+
 def run_user_feed(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                   pattern: str = "*", max_files: int = 1000, available_now: bool = True,
-                  processing_time: str = "1 minute"):
-    """Start (and, with ``available_now``, finish) the user feed stream."""
+                  processing_time: str = "1 minute", archive_dir: str | None = None):
+    """Start (and, with ``available_now``, finish) the user feed stream. ``archive_dir`` takes the loaded files."""
     sink = UserFeedSink(out_dir)
     writer = (
-        landed_files(spark, landing_dir, pattern, max_files)
+        landed_files(spark, landing_dir, pattern, max_files, archive_dir)
         .writeStream.foreachBatch(sink)
         .option("checkpointLocation", checkpoint_dir)
     )
