@@ -72,8 +72,9 @@ def detect_language_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones."""
     docs = read_table(spark, base_dir, "documents")
     model = language_id.language_model(language_id.ngram_counts(docs.where(~_in_fold(4))))
-    found = docs.select("doc_id", _in_fold(4).alias("held_out"), language_id.detect_language(F.col("text"), model).alias("found"))
-    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+    found = docs.select("doc_id", _in_fold(4).alias("held_out"), language_id.detect_languages(F.col("text"), model).alias("found"))
+    main = language_id.main_language(F.col("found"))
+    return found.select("doc_id", "held_out", main["lang"].alias("lang_pred"), main["score"].alias("score"))
 
 
 def filter_urls_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,14 +6,14 @@ each language that makes its n-grams most likely. Languages are added to a
 document's set only while the gain in likelihood outweighs a penalty, so a
 few borrowed words do not make a document bilingual.
 
-The prediction is the language with the largest share, and the score is that
-share. Null texts and texts without a letter are ``und`` with score 0. Without
-any labelled document every text is ``und``. Rows are judged one by one.
+The result is the whole set with its shares. The main language is the one with
+the largest share, and its score is that share. Null texts and texts without a
+letter have no language: their main one is ``und`` with score 0. Without any
+labelled document that holds for every text. Rows are judged one by one.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +25,6 @@ from millrace.llm.common import as_bytes, as_text
 
 NGRAM = 3
 BUCKETS = 1 << 15
-LETTER = re.compile(r"[^\W\d_]")
 ROUNDS = 25
 #: What one more language must gain, in units of the logarithm of the n-gram count. N-grams overlap, so it exceeds the usual half.
 PENALTY = 2.0 * NGRAM
@@ -95,8 +94,8 @@ def fit_mixture(likelihood: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray,
     return shares, float(counts @ np.log(shares @ likelihood))
 
 
-def choose_languages(likelihood: np.ndarray, counts: np.ndarray) -> tuple[int, float]:
-    """The main language and its share under the best language set."""
+def choose_languages(likelihood: np.ndarray, counts: np.ndarray) -> list[tuple[int, float]]:
+    """The best language set with shares, largest first."""
     full, _ = fit_mixture(likelihood, counts)
     order, penalty = np.argsort(-full, kind="stable"), PENALTY * np.log(counts.sum() + 1)
     best = (order[:1], np.ones(1), fit_mixture(likelihood[order[:1]], counts)[1])
@@ -105,25 +104,29 @@ def choose_languages(likelihood: np.ndarray, counts: np.ndarray) -> tuple[int, f
         if fit - best[2] <= penalty:
             break
         best = (order[:size], shares, fit)
-    main = int(best[1].argmax())
-    return int(best[0][main]), float(min(best[1][main], 1.0))
+    return [(int(best[0][i]), float(min(best[1][i], 1.0))) for i in np.argsort(-best[1], kind="stable")]
 
 
-def detect_language(text: Column, model: tuple[list[str], np.ndarray]) -> Column:
-    """Each text's language and score."""
+def detect_languages(text: Column, model: tuple[list[str], np.ndarray]) -> Column:
+    """Each text's languages as an array of (lang, share), largest share first; empty without a letter."""
     langs, table = model
 
-    @F.arrow_udf("struct<lang:string,score:double>")
+    @F.arrow_udf("array<struct<lang:string,share:double>>")
     def detect(texts: pa.Array) -> pa.Array:
         out = []
         for raw in as_bytes(texts):
-            if not langs or not LETTER.search(as_text(raw)):
-                out.append({"lang": "und", "score": 0.0})
+            if not langs or not any(map(str.isalpha, as_text(raw))):
+                out.append([])
                 continue
             buckets = np.bincount(ngrams(raw), minlength=BUCKETS)
             used = np.flatnonzero(buckets)
-            lang, score = choose_languages(table[:, used], buckets[used])
-            out.append({"lang": langs[lang], "score": score})
-        return pa.array(out, pa.struct([("lang", pa.string()), ("score", pa.float64())]))
+            out.append([{"lang": langs[i], "share": share} for i, share in choose_languages(table[:, used], buckets[used])])
+        return pa.array(out, pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())])))
 
     return detect(text)
+
+
+def main_language(languages: Column) -> Column:
+    """The language with the largest share, as a struct of lang and score."""
+    return F.struct(F.coalesce(F.get(languages, F.lit(0))["lang"], F.lit("und")).alias("lang"),
+                    F.coalesce(F.get(languages, F.lit(0))["share"], F.lit(0.0)).alias("score"))

@@ -143,12 +143,12 @@ def test_language_is_found_on_held_out_texts(spark, make_docs):
     langs = [rng.choice(list(words)) for _ in range(120)]
     model = language_id.language_model(language_id.ngram_counts(make_docs([draw(x, 60) for x in langs], langs=langs)))
     tests = [draw("de", 40), draw("fr", 5), draw("en", 300) + draw("de", 100), None, "", "12 :)", "é"]
-    rows = make_docs(tests).select("doc_id", language_id.detect_language(F.col("text"), model).alias("r")).collect()
+    rows = make_docs(tests).select("doc_id", language_id.main_language(language_id.detect_languages(F.col("text"), model)).alias("r")).collect()
     got = {row.doc_id: row.r for row in rows}
     assert [got[i].lang for i in range(6)] == ["de", "fr", "en", "und", "und", "und"]
     assert got[0].score == 1 and 0.6 < got[2].score < 0.9 and got[3].score == 0 and got[6].lang in words
     nothing = language_id.language_model(language_id.ngram_counts(make_docs(["a"], langs=[None])))
-    assert make_docs(["a"]).select(language_id.detect_language(F.col("text"), nothing).alias("r")).first().r.lang == "und"
+    assert make_docs(["a"]).select(language_id.main_language(language_id.detect_languages(F.col("text"), nothing)).alias("r")).first().r.lang == "und"
 
 
 @pytest.mark.parametrize("condition", [False, True])
