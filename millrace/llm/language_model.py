@@ -4,9 +4,13 @@ The model holds every word, pair and triple of words of the training texts,
 however rare, so it grows with the corpus and no task could hold it. Texts are
 gathered in blocks. Each block sends the hashes of its distinct n-grams, with
 their training counts, to parts that each own a range of hashes. A part adds
-up the counts of all blocks and answers each block with the sums. With those,
-a block scores its texts on its own. A common n-gram travels once per block,
-so none makes a part large.
+up the counts of all blocks and answers each block with the sums. A common
+n-gram travels once per block, so none makes a part large.
+
+With the sums, a block builds the part of the backoff automaton that its texts
+can reach. States are n-grams of the training texts. An arc reads a word and
+adds its log probability; where a state has no arc for the word, a failure arc
+leads to the state without its oldest word. Each text is walked once.
 
 Words are split at white space, with ASCII letters in lower case, and each
 text ends with an end token. A null text is just that token. Rows that share
@@ -40,8 +44,9 @@ PART_GRAMS = 8_000_000
 
 U = np.uint64
 FACTOR = U(0x9E3779B97F4A7C15)
-#: The lowest bits of an n-gram's hash hold its number of words.
-SIZE_BITS = U(3)
+#: An n-gram's hash holds its number of words in these bits. The lowest bit is free to mark training texts.
+SIZE_BITS = U(6)
+TRAINED = U(1)
 
 
 def tokens_of(raw: bytes) -> list[bytes]:
@@ -102,7 +107,7 @@ def gram_hashes(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         x = (x ^ (x >> U(30))) * U(0xBF58476D1CE4E5B9)
         x = (x ^ (x >> U(27))) * U(0x94D049BB133111EB)
         longer = x ^ (x >> U(31))
-        out[n] = np.where(place >= n, longer & ~SIZE_BITS | U(n + 1), U(0))
+        out[n] = np.where(place >= n, longer & ~(SIZE_BITS | TRAINED) | U(2 * (n + 1)), U(0))
     return out
 
 
@@ -118,10 +123,10 @@ def _questions(part_bits: int):
             for row in batch.to_pylist():
                 sizes = np.array(row["sizes"])
                 hashes = _hashes_of(row["words"], row["codes"], sizes)
-                grams = np.unique(hashes)
-                known, n = np.unique(hashes[:, np.repeat(np.array(row["trained"]), sizes)], return_counts=True)
-                times = np.zeros(len(grams), U)
-                times[np.searchsorted(grams, known)] = n
+                hashes |= np.repeat(np.array(row["trained"], U) * TRAINED, sizes)
+                marked = np.sort(hashes, axis=None)
+                first = np.flatnonzero(np.diff(marked & ~TRAINED, prepend=~U(0)))
+                grams, times = marked[first] & ~TRAINED, np.add.reduceat(marked & TRAINED, first)
                 cuts = np.searchsorted(grams, limits)
                 steps = [pack(np.diff(part, prepend=U(0))) for part in np.split(grams, cuts)]
                 yield pa.RecordBatch.from_arrays(
@@ -138,7 +143,7 @@ def _answers(table: pa.Table) -> pa.Table:
     grams, at = np.unique(np.concatenate([np.cumsum(part, dtype=U) for part in steps]), return_inverse=True)
     times = np.concatenate([unpack(raw) for raw in table["times"].to_pylist()])
     counts = np.bincount(at, times, len(grams)).astype(np.int64)
-    words = counts[(grams & SIZE_BITS) == 1]
+    words = counts[(grams & SIZE_BITS) == 2]
     answers = map(pack, np.split(counts[at], np.cumsum([len(part) for part in steps])[:-1]))
     part = table["part"][0].as_py()
     return pa.table({"part": pa.array([part] * (len(steps) + 1), pa.int32()),
@@ -148,16 +153,51 @@ def _answers(table: pa.Table) -> pa.Table:
                      "distinct": pa.array([0] * len(steps) + [int((words > 0).sum())], pa.int64())})
 
 
-def chances(counts: np.ndarray, contexts: np.ndarray, denominator: int) -> np.ndarray:
-    """Probabilities of words from the counts of the n-grams that end in them, by length, and of those without the last word.
+class Automaton:
+    """The states and arcs of the backoff model that some texts can reach.
 
-    An n-gram never seen leaves the shorter context's probability times a
-    weight, the smaller the better the context is known.
+    ``grams`` are the texts' distinct n-grams, the first standing for none:
+    the root. ``counts`` tells how often the training texts hold each, and
+    ``arcs[n, i]`` which of them ends at word i with n words before it. An
+    n-gram is an arc from its words but the last and, if short enough, a state.
     """
-    p = (counts[0] + 1) / denominator
-    for n, seen in zip(counts[1:], contexts[1:]):
-        p = (n + PRIOR * p) / (seen + PRIOR)
-    return p
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, arcs: np.ndarray, denominator: int):
+        shorter, source = np.zeros((2, len(grams)), np.int64)
+        for n in range(1, ORDER):
+            shorter[arcs[n]] = arcs[n - 1]
+            source[arcs[n, 1:]] = arcs[n - 1, :-1]
+        shorter[0] = source[0] = 0
+        chance = (counts + 1) / denominator
+        size = (grams & SIZE_BITS) >> U(1)
+        for n in range(2, ORDER + 1):
+            own = np.flatnonzero(size == n)
+            chance[own] = (counts[own] + PRIOR * chance[shorter[own]]) / (counts[source[own]] + PRIOR)
+        # The root has an arc for every word, known or not.
+        self.exists = memoryview((counts > 0) | (size == 1))
+        self.weight = memoryview(np.log10(chance))
+        self.failure = memoryview(np.log10(PRIOR / (counts + PRIOR)))
+        self.shorter = memoryview(shorter)
+
+    def walk(self, arcs: np.ndarray) -> float:
+        """A text's log10 probability, given its columns of the arcs."""
+        exists, weight, failure, shorter = self.exists, self.weight, self.failure, self.shorter
+        state = size = 0
+        total = 0.0
+        for options in zip(*map(memoryview, arcs)):
+            arc = options[size]
+            while not exists[arc]:
+                total += failure[state]
+                state = shorter[state]
+                size -= 1
+                arc = options[size]
+            total += weight[arc]
+            if size < ORDER - 1:
+                state = arc
+                size += 1
+            else:
+                state = shorter[arc]
+        return total
 
 
 def _scores(kind: pa.DataType, denominator: int):
@@ -166,19 +206,19 @@ def _scores(kind: pa.DataType, denominator: int):
         for row in blocks.to_pylist():
             sizes = np.array(row["sizes"])
             hashes = _hashes_of(row["words"], row["codes"], sizes)
-            known = np.concatenate([unpack(raw) for raw in answers.sort_by("part")["counts"].to_pylist()])
-            counts = known[np.unique(hashes, return_inverse=True)[1].reshape(hashes.shape)].astype(np.int64)
-            counts[hashes == 0] = 0
-            # A text's first words have no context of that length.
-            contexts = np.zeros_like(counts)
-            contexts[1:, 1:] = np.where(hashes[1:, 1:] != 0, counts[:-1, :-1], 0)
+            counts = np.concatenate([unpack(raw) for raw in answers.sort_by("part")["counts"].to_pylist()]).astype(np.int64)
+            counts[0] = 0
+            grams, arcs = np.unique(hashes, return_inverse=True)
+            arcs = arcs.reshape(hashes.shape)
+            model = Automaton(grams, counts, arcs, denominator)
             start, scored = np.cumsum(sizes) - sizes, np.array(row["scored"])
-            sums = (sizes, np.add.reduceat((counts[0] > 0).astype(np.int64), start),
-                    np.add.reduceat(np.log10((counts[0] + 1) / denominator), start),
-                    np.add.reduceat(np.log10(chances(counts, contexts, denominator)), start))
+            words = counts[arcs[0]]
+            sums = (sizes, np.add.reduceat((words > 0).astype(np.int64), start),
+                    np.add.reduceat(np.log10((words + 1) / denominator), start))
             columns[0] += [key for key, wanted in zip(row["ids"], scored) if wanted]
             for column, values in zip(columns[1:], sums):
                 column += values[scored].tolist()
+            columns[4] += [model.walk(arcs[:, at:at + n]) for at, n in zip(start[scored], sizes[scored])]
         kinds = [kind, pa.int64(), pa.int64(), pa.float64(), pa.float64()]
         return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], ["id", "n_tokens", "n_known", "base_score", "score"])
 

@@ -196,12 +196,17 @@ def test_probabilities_sum_to_one():
     text = rng.choices(range(4), k=4000)
     # The text is a ring, so that each of its n-grams has a next word.
     ring = text + text[:2]
-    grams = Counter(tuple(ring[at:at + n]) for n in (1, 2, 3) for at in range(4000))
+    hashes = language_model.gram_hashes(np.array(ring, np.uint64), np.array([len(ring)]))
+    seen = Counter(gram for n in range(3) for gram in hashes[n, n:n + 4000].tolist())
     for context in ((), (1,), (1, 2), (3, 3)):
-        ends = [[(*context[len(context) - n:], word) for word in range(4)] for n in range(len(context) + 1)]
-        counts = np.array([[grams[gram] for gram in row] for row in ends])
-        contexts = np.array([[grams[gram[:-1]] for gram in row] for row in ends])
-        assert language_model.chances(counts, contexts, 4005).sum() == pytest.approx(1, abs=0.01)
+        texts = np.array([(*context, word) for word in range(4)], np.uint64)
+        size = len(context) + 1
+        grams, arcs = np.unique(language_model.gram_hashes(texts.ravel(), np.full(4, size)), return_inverse=True)
+        arcs = arcs.reshape(3, -1)
+        model = language_model.Automaton(grams, np.array([seen[gram] for gram in grams.tolist()]), arcs, 4005)
+        chances = [10 ** (model.walk(arcs[:, at:at + size]) - model.walk(arcs[:, at:at + size - 1]))
+                   for at in range(0, 4 * size, size)]
+        assert sum(chances) == pytest.approx(1, abs=0.01)
 
 
 def test_model_prefers_held_out_text_to_shuffled_words(make_docs):
