@@ -39,8 +39,8 @@ ORDER = 3
 #: How many observations the shorter context's probability counts for.
 PRIOR = 5.0
 #: Words of a block, and n-grams that a part owns; both bound a task's memory, not the model.
-BLOCK_WORDS = 1_000_000
-PART_GRAMS = 8_000_000
+BLOCK_WORDS = 1_500_000
+PART_GRAMS = 6_000_000
 
 U = np.uint64
 FACTOR = U(0x9E3779B97F4A7C15)
