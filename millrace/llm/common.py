@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
 from millrace.session import shared_dir
@@ -34,3 +36,14 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
 
 def as_text(raw: bytes) -> str:
     return raw.decode("utf-8", "replace")
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """The numbers' bytes, first all lowest ones and so on, compressed."""
+    planes = numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def unpack(raw: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(raw), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view(np.uint64).ravel()

@@ -62,9 +62,7 @@ def judge_quality_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def count_tokens_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Size of every document in bytes and tokens, and whether it exceeds the token limit."""
-    docs = read_table(spark, base_dir, "documents")
-    counted = docs.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
-                          token_counts.token_count(F.col("text"), COUNTING_TOKENIZER).alias("n_tokens"))
+    counted = token_counts.count_tokens(read_table(spark, base_dir, "documents"), COUNTING_TOKENIZER)
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 

@@ -26,12 +26,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from millrace.llm.common import as_bytes, stored
+from millrace.llm.common import as_bytes, pack, stored, unpack
 
 #: The end token; no word is empty.
 END = b""
@@ -53,17 +52,6 @@ def tokens_of(raw: bytes) -> list[bytes]:
     return [*raw.lower().split(), END]
 
 
-def pack(numbers: np.ndarray) -> bytes:
-    """The numbers' bytes, first all lowest ones and so on, compressed."""
-    planes = numbers.astype(U).view(np.uint8).reshape(-1, 8).T
-    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
-
-
-def unpack(raw: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(raw), np.uint8)
-    return np.ascontiguousarray(planes.reshape(8, -1).T).view(U).ravel()
-
-
 def _blocks(kind: pa.DataType):
     """Gathers rows of id, text, scored, trained in blocks, with words as numbers into the block's word hashes."""
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

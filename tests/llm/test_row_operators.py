@@ -55,15 +55,29 @@ def test_checksums_tell_tokens_from_lookalikes(make_docs):
     assert not by_id[1].s and by_id[1].r == bad and by_id[2].r is None
 
 
-def test_token_counts_equal_the_library(make_docs, odd_texts):
+def test_token_counts_equal_the_library(make_docs, odd_texts, monkeypatch):
     import sentencepiece
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(token_counts, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(token_counts, "PART_UNITS", 500)
 
     rng = random.Random(5)
     parts = [*"ab 09.'", "  ", "\n", "\t", "é", "▁", "　", "\x00", "\x85", "<s>", "<unk>", " the", " ", "😀"]
     texts = odd_texts + ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(500)]
     model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    got = make_docs(texts).select("doc_id", token_counts.token_count(F.col("text"), "piece_bpe_32k.model").alias("n")).collect()
-    assert {row.doc_id: row.n for row in got} == {i: len(model.encode(text or "")) for i, text in enumerate(texts)}
+    got = token_counts.count_tokens(make_docs(texts), "piece_bpe_32k.model").collect()
+    assert sorted(map(tuple, got)) == [(i, len((text or "").encode()), len(model.encode(text or ""))) for i, text in enumerate(texts)]
+    words = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    got = token_counts.count_tokens(make_docs(odd_texts), "byte_bpe_50k.json").collect()
+    assert {row.doc_id: row.n_tokens for row in got} == {
+        i: len(words.encode(text or "", add_special_tokens=False).ids) for i, text in enumerate(odd_texts)}
+
+
+def test_token_counts_of_shared_ids_and_of_no_documents(make_docs):
+    got = token_counts.count_tokens(make_docs(["a b", "a b", None], ids=[7, 7, None]), "piece_bpe_32k.model")
+    assert sorted((row.doc_id or 0, row.n_bytes, row.n_tokens) for row in got.collect()) == [(0, 0, 0), (7, 3, 2), (7, 3, 2)]
+    assert token_counts.count_tokens(make_docs(["a"]).where("false"), "piece_bpe_32k.model").count() == 0
 
 
 def test_packing_places_every_id_once(make_docs, odd_texts):
