@@ -112,9 +112,14 @@ def _questions(part_bits: int):
                 sizes = np.array(row["sizes"])
                 hashes = _hashes_of(row["words"], row["codes"], sizes)
                 hashes |= np.repeat(np.array(row["trained"], U) * TRAINED, sizes)
-                marked = np.sort(hashes, axis=None)
-                first = np.flatnonzero(np.diff(marked & ~TRAINED, prepend=~U(0)))
-                grams, times = marked[first] & ~TRAINED, np.add.reduceat(marked & TRAINED, first)
+                # Sorted and unmarked in place, as this array is the largest of the task.
+                marked = hashes.ravel()
+                marked.sort()
+                trained = (marked & TRAINED).astype(np.uint8)
+                marked &= ~TRAINED
+                first = np.flatnonzero(np.concatenate([[True], marked[1:] != marked[:-1]]))
+                grams, times = marked[first], np.add.reduceat(trained, first, dtype=U)
+                del hashes, marked, trained, first
                 cuts = np.searchsorted(grams, limits)
                 steps = [pack(np.diff(part, prepend=U(0))) for part in np.split(grams, cuts)]
                 yield pa.RecordBatch.from_arrays(
