@@ -167,3 +167,18 @@ def nearest_place(points: DataFrame, places: DataFrame, lat: str = "latitude",
     return scored.select(
         *points.columns, F.col("_best.key").alias("_key"), F.col("_best.name").alias("_name"),
         F.col("_best.group").alias("_group"), F.col("_best.d").alias("distance_km"))
+
+
+def nearest_row(points: DataFrame, rows: DataFrame, order: list[str], lat: str = "latitude", lon: str = "longitude") -> DataFrame:
+    """``points`` plus ``nearest``, the closest of many rows that have a latitude and a longitude, and ``distance_km``.
+
+    Of equally close rows, the first in ``order`` counts. Points stay without
+    a row if there is none.
+    """
+    placed = rows.where("latitude IS NOT NULL AND longitude IS NOT NULL")
+    shaped = placed.select("latitude", "longitude", F.struct(*order).alias("key"), F.lit("").alias("name"), F.struct("*").alias("group"))
+    if placed.isEmpty():
+        kind = placed.select(F.struct("*").alias("row")).schema["row"].dataType
+        return points.select("*", F.lit(None).cast(kind).alias("nearest"), F.lit(None).cast("double").alias("distance_km"))
+    found = _nearest_by_cells(points, shaped, lat, lon, math.inf)
+    return found.select(*points.columns, F.col("_best.group").alias("nearest"), F.col("_best.d").alias("distance_km"))

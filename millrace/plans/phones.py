@@ -11,9 +11,10 @@ numbers. ``phone_dataset`` joins both by source row and attaches price bands.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions import text
@@ -45,15 +46,19 @@ MIN_WEIGHT_TEXT = 10
 MIN_RESOLUTION_TEXT = 20
 
 
-def phone_specs_clean(specs: DataFrame) -> DataFrame:
-    """The cleaned specification rows, all columns, in the documented order of steps."""
+def _filled_specs(specs: DataFrame) -> DataFrame:
+    """Distinct specification rows under their new names, with the gaps filled that can be."""
     df = nan_as_null(specs).withColumnsRenamed(SPEC_RENAMES)
     df = clean.drop_duplicates(df, "row_no")
     df = clean.fill_constant(df, "fc_megapixel", 0.0)
     df = clean.fill_backward(df, "ram", "row_no")
     df = stored(df, "phone-specs-filled")
-    df = clean.fill_median(df, "mobile_wt")
-    df = stored(clean.drop_null_rows(df), "phone-specs-complete")
+    return clean.fill_median(df, "mobile_wt")
+
+
+def phone_specs_clean(specs: DataFrame) -> DataFrame:
+    """The cleaned specification rows, all columns, in the documented order of steps."""
+    df = stored(clean.drop_null_rows(_filled_specs(specs)), "phone-specs-complete")
     df = clean.iqr_outlier_filter(df, CLEAN_MEASUREMENTS)
     return df.select(*CLEAN_SPEC_COLUMNS)
 
@@ -131,6 +136,33 @@ def phone_dataset_by_id(specs_clean: DataFrame, catalog_clean: DataFrame, bands:
     )
 
 
+def phone_dataset_dropouts(specs: DataFrame, catalog: DataFrame, bands: DataFrame) -> DataFrame:
+    """Phones that ``phone_dataset`` lacks, with the first step that dropped each and the columns at fault.
+
+    Columns are named for missing values and outliers; the list is empty for
+    the other reasons. Every specification row is either here or in the dataset.
+    """
+    def named(fault: Callable[[str], Column], columns: list[str]) -> Column:
+        return F.array_compact(F.array(*(F.when(fault(c), c) for c in sorted(columns))))
+
+    filled = stored(_filled_specs(specs), "phone-specs-filled")
+    fences = profile.iqr_fences(clean.drop_null_rows(filled), CLEAN_MEASUREMENTS)
+    judged = filled.select(
+        "row_no", "price_range", named(lambda c: F.col(c).isNull(), CLEAN_SPEC_COLUMNS).alias("missing"),
+        named(lambda c: clean.outside_fences([c], fences), CLEAN_MEASUREMENTS).alias("outside"))
+    in_catalog = phone_catalog_clean(catalog).select("row_no", F.lit(True).alias("in_catalog")).distinct()
+    in_bands = bands.select(F.col("range_id").alias("price_range"), F.lit(True).alias("in_bands")).distinct()
+    reason = (F.when(F.col("missing").isNull(), "duplicate").when(F.size("missing") > 0, "missing value")
+              .when(F.size("outside") > 0, "outlier").when(F.col("in_catalog").isNull(), "catalog")
+              .when(F.col("in_bands").isNull(), "price band"))
+    at_fault = (F.when(F.col("reason") == "missing value", F.col("missing")).when(F.col("reason") == "outlier", F.col("outside"))
+                .otherwise(F.array().cast("array<string>")))
+    return (specs.select("row_no").join(judged, "row_no", "left").join(in_catalog, "row_no", "left")
+            .join(in_bands, "price_range", "left").withColumn("reason", reason).where("reason IS NOT NULL")
+            .join(catalog.select("row_no", "brand", "phone"), "row_no", "left")
+            .select("row_no", "brand", "phone", "reason", at_fault.alias("columns_at_fault")))
+
+
 def phone_price_bands(specs: DataFrame, bands: DataFrame) -> DataFrame:
     """Each phone's price band limits by band id (an equality lookup)."""
     band = bands.select(F.col("range_id").alias("price_range"), "min_price", "max_price")
@@ -204,6 +236,10 @@ def phone_dataset_by_id_job(spark: SparkSession, base_dir: str, out_dir: str | N
     return df
 
 
+def phone_dataset_dropouts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return phone_dataset_dropouts(_specs(spark, base_dir), _catalog(spark, base_dir), _bands(spark, base_dir))
+
+
 def phone_price_bands_job(spark, base_dir):
     return phone_price_bands(_specs(spark, base_dir), _bands(spark, base_dir))
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.nearest import nearest_place as nearest
+from millrace.operators.nearest import nearest_row
 from millrace.operators.numbering import dense_numbers
 from millrace.operators.sampling import latest_row
 from millrace.session import shared_dir
@@ -105,6 +106,14 @@ def continent_passes(nearest: DataFrame) -> DataFrame:
         (F.coalesce("next_n", F.lit((end["n"] or 0) + 1)) - F.col("n")).alias("position_count"))
 
 
+def closest_approaches(positions: DataFrame, places: DataFrame) -> DataFrame:
+    """For every place, the position that came closest to it, however far; the earliest of equally close ones."""
+    kept = ["file_name", "event_ts", "latitude", "longitude"]
+    found = nearest_row(places.select("country", "name", "continent", "latitude", "longitude"), positions.select(*kept),
+                        ["event_ts", "file_name"])
+    return found.select("country", "name", "continent", *(F.col("nearest")[c].alias(c) for c in kept), "distance_km")
+
+
 # Jobs over a folder of input tables.
 
 def _feed(spark, base_dir):
@@ -137,6 +146,11 @@ def nearest_place_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return nearest_places(valid, _places(spark, base_dir))
 
 
+def closest_approaches_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    valid, _ = ingest_positions(_feed(spark, base_dir))
+    return closest_approaches(valid, _places(spark, base_dir))
+
+
 def continent_passes_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return continent_passes(nearest_place_job(spark, base_dir))
 
@@ -219,3 +233,11 @@ ORDER BY event_ts DESC, landed_at DESC, file_name DESC LIMIT 1
 DISTINCT_CONTINENTS_SQL = "SELECT DISTINCT continent FROM geo_places"
 
 JSON_ROUNDTRIP_SQL = NEAREST_PLACE_SQL
+
+CLOSEST_APPROACHES_SQL = f"""
+WITH v AS ({_VALID_POSITIONS_SQL}),
+d AS (SELECT g.country, v.file_name, v.event_ts, v.latitude, v.longitude, {_DISTANCE.format(a=_A)} AS distance_km
+      FROM v, geo_places g),
+b AS (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY country ORDER BY distance_km, event_ts, file_name) = 1)
+SELECT g.country, g.name, g.continent, b.* EXCLUDE (country) FROM geo_places g LEFT JOIN b ON g.country = b.country
+"""
