@@ -1,12 +1,14 @@
 """Rejecting documents whose make-up differs from their language's.
 
 Two histograms describe a document: its characters by class, and its words by
-a list of common words. Both are compared with the average document of the
-same language by Jensen-Shannon distance. Repetition and length have plain
-limits of their own. Everything is built from DataFrame functions.
-
-A reference needs enough words to be meaningful; languages with fewer, and
-documents without a language, are compared with the average of all documents.
+the most common words of its language, which are counted over all documents.
+Both are compared with the average document of the same language by
+Jensen-Shannon distance. Repetition and length have plain limits of their own.
+Everything is built from DataFrame functions.
+
+A reference needs enough words to be meaningful. For languages with fewer, and
+for documents without a language, characters are compared with the average of
+all documents, and words are not compared.
 Null texts have no words and fail the length limit. Rows are judged one by
 one, so repeated rows get equal verdicts.
 """
@@ -21,9 +23,10 @@ from pyspark.sql import functions as F
 
 from millrace.llm.common import stored
 
-#: Frequent function words of English, German, French and Spanish.
-COMMON_WORDS = ["the", "of", "and", "to", "in", "is", "that", "for", "der", "die", "und", "den", "das", "ist", "mit",
-                "la", "de", "le", "les", "des", "et", "en", "un", "que", "el", "los", "las", "se", "del", "por"]
+#: How many of a language's most common words the word histogram tells apart.
+COMMON_WORDS = 30
+#: The word lists of up to this many languages, a few megabytes, are sent to every task.
+MAX_BROADCAST_LANGUAGES = 10_000
 
 REPEAT_WINDOW = 3
 #: Up to this many repeated windows of a document are looked up one by one.
@@ -32,7 +35,7 @@ FEW_REPEATS = 32
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MAX_CLASS_DISTANCE = 0.3
-MAX_WORD_DISTANCE = 0.2
+MAX_WORD_DISTANCE = 0.29
 #: Below this many words the common-word histogram says too little.
 MIN_WORDS_FOR_HISTOGRAM = 120
 MIN_REFERENCE_WORDS = 10_000
@@ -83,8 +86,21 @@ def repeated_words(hashes: Column, repeats: Column, window: int = REPEAT_WINDOW)
             .otherwise(bound(placed, lambda s: bound(neighbours(s), covered))))
 
 
+def common_words(docs: DataFrame) -> DataFrame:
+    """One row per language: the words that stand in most of its documents, given columns lang and text.
+
+    Documents below the length limit don't count, and each other one counts a
+    word once, so that a long or repetitive text has no more say than others.
+    """
+    words = docs.where("lang <> ''").select("lang", words_of(F.col("text")).alias("words")).where(F.size("words") >= MIN_WORDS)
+    held = words.select("lang", F.explode(F.array_distinct("words")).alias("word")).groupBy("lang", "word").count()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    return (held.withColumn("place", place).where(F.col("place") <= COMMON_WORDS)
+            .groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("common_words")))
+
+
 def document_counts(docs: DataFrame, text_col: str) -> DataFrame:
-    """Replaces the text with the counts that the rules use.
+    """Replaces the text with the counts that the rules use; ``common_words`` holds the words to count one by one.
 
     The steps are separate, so that each array is worked out once per document.
     """
@@ -92,7 +108,7 @@ def document_counts(docs: DataFrame, text_col: str) -> DataFrame:
     split = docs.withColumn(text_col, F.coalesce(text, F.lit(""))).withColumn("words", words_of(text))
     hashed = split.withColumn("hashes", window_hashes(F.col("words"))).withColumn("sorted", F.sort_array("hashes"))
     repeats = F.filter("sorted", lambda x, i: F.coalesce(x == F.get("sorted", i - 1), F.lit(False)))
-    common = F.filter("words", lambda word: word.isin(COMMON_WORDS))
+    common = F.filter("words", lambda word: F.array_contains("common_words", word))
     ready = hashed.withColumns({"repeats": F.array_distinct(repeats), "common": common})
     counted = ready.withColumns({
         "n_words": F.size("words").cast("long"), "n_chars": F.length(text), "n_bytes": F.octet_length(text),
@@ -100,8 +116,8 @@ def document_counts(docs: DataFrame, text_col: str) -> DataFrame:
         "n_marks": count("""[0-9.,;:!?'"()-]"""), "n_dup_lines": repeated_lines(text).cast("long"),
         "n_repeat_words": repeated_words(F.col("hashes"), F.col("repeats")).cast("long"),
         "common": F.concat(F.array(F.size("words") - F.size("common")), F.transform(
-            F.array(*map(F.lit, COMMON_WORDS)), lambda word: F.size(F.filter("common", lambda own: own == word))))})
-    return counted.drop(text_col, "words", "hashes", "sorted", "repeats")
+            "common_words", lambda word: F.size(F.filter("common", lambda own: own == word))))})
+    return counted.drop(text_col, "words", "hashes", "sorted", "repeats", "common_words")
 
 
 def shares(counts: Column) -> Column:
@@ -130,31 +146,39 @@ def language_references(documents: DataFrame) -> DataFrame:
     """One row per language: the typical histograms of its documents within the plain limits.
 
     Character classes take the median, which a minority of junk does not move;
-    common words are too rare for that and take the mean.
+    common words are too rare for that and take the mean. Languages without
+    enough words get the classes of all documents and no words.
     """
-    sizes = {"classes": 5, "words": len(COMMON_WORDS) + 1}
+    sizes = {"classes": 5, "words": COMMON_WORDS + 1}
     cells = [(kind, i) for kind, size in sizes.items() for i in range(size)]
     typical = {"classes": lambda share: F.percentile_approx(share, 0.5, 1000), "words": F.avg}
     sums = documents.where(~F.col("base_failed")).groupBy("lang").agg(
-        F.sum("n_words").alias("n_words"), *(typical[kind](F.col(kind)[i]).alias(f"{kind}{i}") for kind, i in cells))
+        F.sum("n_words").alias("n_words"), *(typical[kind](F.get(kind, F.lit(i))).alias(f"{kind}{i}") for kind, i in cells))
     everything = Window.partitionBy(F.lit(0))  # one row per language
     own = F.coalesce(F.col("n_words") >= MIN_REFERENCE_WORDS, F.lit(False)) & (F.col("lang") != "")
     pooled = lambda cell: F.sum(F.col(cell) * F.col("n_words")).over(everything)
-    pick = lambda cell: F.coalesce(F.when(own, F.col(cell)).otherwise(pooled(cell)), F.lit(0.0))
-    return sums.select("lang", *(shares(F.array(*(pick(f"{kind}{i}") for i in range(size)))).alias(f"{kind}_reference")
-                                 for kind, size in sizes.items()))
+    typical_classes = F.array(*(F.coalesce(F.when(own, F.col(f"classes{i}")).otherwise(pooled(f"classes{i}")), F.lit(0.0))
+                                for i in range(sizes["classes"])))
+    # A language with fewer common words than others has a shorter histogram.
+    typical_words = F.array_compact(F.array(*(F.col(f"words{i}") for i in range(sizes["words"]))))
+    return sums.select("lang", shares(typical_classes).alias("classes_reference"),
+                       F.when(own, shares(typical_words)).alias("words_reference"))
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """One row per document: id, the counts, base_failed, both distances and kept."""
     found = docs.select(F.col(id_col).alias("id"), F.coalesce(lang_col, F.lit("")).alias("lang"),
                         F.col(text_col).alias("text"))
+    lists = stored(common_words(found), "common-words")
+    few = lists.count() <= MAX_BROADCAST_LANGUAGES
+    found = found.join(F.broadcast(lists) if few else lists, "lang", "left").withColumn(
+        "common_words", F.coalesce("common_words", F.array().cast("array<string>")))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     found = _histograms(stored(document_counts(found, "text"), "document-counts")).withColumn("base_failed", failed)
     judged = found.join(language_references(found), "lang", "left").withColumns({
         "class_distance": divergence(F.col("classes"), F.col("classes_reference")),
-        "word_distance": F.when(F.col("n_words") >= MIN_WORDS_FOR_HISTOGRAM,
-                                F.coalesce(divergence(F.col("words"), F.col("words_reference")), F.lit(1.0)))})
+        "word_distance": F.when((F.col("n_words") >= MIN_WORDS_FOR_HISTOGRAM) & F.col("words_reference").isNotNull(),
+                                divergence(F.col("words"), F.col("words_reference")))})
     near = (F.coalesce(F.col("class_distance") <= MAX_CLASS_DISTANCE, F.lit(True))
             & F.coalesce(F.col("word_distance") <= MAX_WORD_DISTANCE, F.lit(True)))
     return judged.select(F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
