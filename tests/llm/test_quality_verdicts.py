@@ -1,10 +1,8 @@
 import math
 import random
 import re
-from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from millrace.llm import quality_rules as rules
 
@@ -27,29 +25,26 @@ def plain_classes(text):
 def plain_verdicts(docs, failed):
     """Both distances per document, given (text, language) pairs and which of them fail the plain limits."""
     words, classes = [text.split() for text, _ in docs], [plain_classes(text) for text, _ in docs]
-    lists, typical_classes, typical_words, sizes = {}, {}, {}, {}
-    histogram = lambda i, common: plain_shares([len(words[i]) - sum(w in common for w in words[i]), *(words[i].count(w) for w in common)])
+    common = rules.COMMON_WORDS
+    histograms = [plain_shares([sum(w not in common for w in own), *map(own.count, common)]) for own in words]
+    typical, sizes = {}, {}
     for lang in {lang or "" for _, lang in docs}:
-        own = [i for i, (_, other) in enumerate(docs) if (other or "") == lang]
-        held = Counter(w for i in own if len(words[i]) >= rules.MIN_WORDS for w in set(words[i]))
-        lists[lang] = sorted(sorted(held, key=lambda w: (-held[w], w))[:rules.COMMON_WORDS])
-        good = [i for i in own if not failed[i]]
+        good = [i for i, (_, other) in enumerate(docs) if (other or "") == lang and not failed[i]]
         sizes[lang] = sum(len(words[i]) for i in good)
-        typical_classes[lang] = [sorted(column)[math.ceil(len(good) / 2) - 1] for column in zip(*(classes[i] for i in good))]
-        typical_words[lang] = [sum(column) / len(good) for column in zip(*(histogram(i, lists[lang]) for i in good))]
-    pooled = [sum(typical_classes[lang][k] * sizes[lang] for lang in sizes) for k in range(5)]
+        typical[lang] = ([sorted(column)[math.ceil(len(good) / 2) - 1] for column in zip(*(classes[i] for i in good))],
+                         [sum(column) / len(good) for column in zip(*(histograms[i] for i in good))])
+    pooled = [[sum(x * sizes[lang] for x, lang in zip(column, typical)) for column in zip(*(own[kind] for own in typical.values()))]
+              for kind in (0, 1)]
     for i, (_, lang) in enumerate(docs):
-        lang = lang or ""
-        large = lang and sizes[lang] >= rules.MIN_REFERENCE_WORDS
-        by_class = plain_distance(classes[i], plain_shares(typical_classes[lang] if large else pooled))
-        compared = large and len(words[i]) >= rules.MIN_WORDS_FOR_HISTOGRAM
-        yield by_class, plain_distance(histogram(i, lists[lang]), plain_shares(typical_words[lang])) if compared else None
+        by_class, by_word = typical[lang] if lang and sizes[lang] >= rules.MIN_REFERENCE_WORDS else pooled
+        yield (plain_distance(classes[i], plain_shares(by_class)),
+               plain_distance(histograms[i], plain_shares(by_word)) if len(words[i]) >= rules.MIN_WORDS_FOR_HISTOGRAM else None)
 
 
 def test_verdicts_equal_a_plain_version(make_docs):
     rng = random.Random(4)
-    vocabulary = {lang: [a + b for a in consonants for b in ("a", "en", "o.", "ü", "is")]
-                  for lang, consonants in (("aa", "bcdfghjklm"), ("bb", "npqrstvwxz"))}
+    vocabulary = {lang: rules.COMMON_WORDS[part] + [a + b for a in consonants for b in ("a", "en", "o.", "ü", "is")]
+                  for lang, part, consonants in (("aa", slice(0, 8), "bcdfghjklm"), ("bb", slice(8, 15), "npqrstvwxz"))}
 
     def text(lang, junk=0.0):
         words = vocabulary[lang]
@@ -68,12 +63,3 @@ def test_verdicts_equal_a_plain_version(make_docs):
     kept = [row.kept for row in rows if not row.base_failed and row.n_words >= rules.MIN_WORDS_FOR_HISTOGRAM]
     assert any(kept) and not all(kept)
     assert not any(row.kept for row in rows[91:] if row.n_words >= rules.MIN_WORDS_FOR_HISTOGRAM)
-
-
-def test_common_words_count_documents_not_occurrences(spark):
-    filler = " ".join(f"w{i}" for i in range(60))
-    docs = spark.createDataFrame([("x", filler), ("x", filler + " rare" * 500), ("x", "short"), (None, filler), ("y", None)],
-                                 "lang string, text string")
-    found = rules.common_words(docs).collect()
-    assert [(r.lang, r.common_words) for r in found] == [("x", sorted(sorted(f"w{i}" for i in range(60))[:rules.COMMON_WORDS]))]
-    assert rules.common_words(docs.where(F.lit(False))).count() == 0
