@@ -11,9 +11,10 @@ the runs of one batch of files it is computed as
 
     sum of ages at t = n * year(t) - sum of birth years - #{births later in the year than t}
 
-over all earlier users (counts per birth minute of the year, kept from batch to
-batch, plus exact comparison inside the same minute), plus the exact ages of the
-batch's own users, joined to the runs of the same batch only.
+over all users up to the run. Births of earlier batches are counted per minute of
+the year, kept from batch to batch, and compared exactly inside the run's minute.
+Births of the batch's own users are compared inside blocks of runs (see
+``later_births``), so no run is paired with each of its users.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from millrace.sources.users import parse_user_files
 AS_OF_DEFAULT = "2025-01-01 00:00:00"
 # Minutes in a leap year: the birth-position histogram has one cell per minute of year.
 MINUTES_OF_YEAR = 366 * 24 * 60
+# Parts of a block of runs; a power of two.
+BLOCK = 8
 _YEAR_POSITION = "MMdd HH:mm:ss.SSSSSS"
 INCREASING = "increasing"
 DECREASING = "decreasing"
@@ -87,6 +90,39 @@ def add_births(counts: DataFrame | None, births: DataFrame) -> DataFrame:
         F.sum("users").alias("users"), F.sum("years").alias("years"))
 
 
+def _blocks(df: DataFrame, order, levels: int) -> DataFrame:
+    """Each row once per level, with its block there and its digit: which of the block's ``BLOCK`` parts it is in."""
+    bits = BLOCK.bit_length() - 1
+    level = F.col("level")
+    return df.withColumn("_at", order).withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels - 1)))).select(
+        "*", F.call_function("shiftright", "_at", (level + 1) * bits).cast("int").alias("block"),
+        F.call_function("shiftright", "_at", level * bits).bitwiseAND(F.lit(BLOCK - 1)).cast("int").alias("digit"))
+
+
+def later_births(births: DataFrame, runs: DataFrame) -> DataFrame:
+    """For each run, the births later in the year than it, in the parts of its blocks that come before its own.
+
+    The users of all runs below some number fill whole parts of one block per
+    level, as the numbers below 345 are those below 300, from 300 to below 340,
+    and from 340 to below 345. So each user and each run stand in one block per
+    level, and one pass over a block, latest place first, counts for all its runs.
+    """
+    columns = ["level", "block", "digit", "place", "run_order"]
+    both = births.withColumn("run_order", F.lit(None).cast("int")).select(columns).unionByName(
+        runs.where(F.col("digit") > 0).select(columns))
+    # At the same place the run comes first: a birthday at that very moment has been reached.
+    later = Window.partitionBy("level", "block").orderBy(F.col("place").desc(), F.col("run_order").asc_nulls_last()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    born = F.col("run_order").isNull()
+    counts = [F.count_if(born & (F.col("digit") < part)).over(later) for part in range(1, BLOCK)]
+    return (
+        both.select("run_order", "digit", *[c.alias(f"_{part}") for part, c in enumerate(counts, 1)])
+        .where(F.col("run_order").isNotNull())
+        .groupBy("run_order")
+        .agg(F.sum(F.element_at(F.array(*[f"_{part}" for part in range(1, BLOCK)]), F.col("digit"))).alias("_later"))
+    )
+
+
 def trend_runs(spark: SparkSession, counts: DataFrame | None, births: DataFrame | None, batch_users: DataFrame,
                runs: DataFrame) -> DataFrame:
     """Sum of ages and user count at each run of a batch.
@@ -101,42 +137,46 @@ def trend_runs(spark: SparkSession, counts: DataFrame | None, births: DataFrame
     q = runs.select("run_order", "created_at", F.year(t).alias("_ty"), _minute_of_year(t).alias("_tbin"),
                     F.date_format(t, _YEAR_POSITION).alias("_tpos"))
 
-    # This batch's own users: exact ages, pairing a run only with the users of runs up to it
-    # (at most files per batch x users per batch pairs).
-    mine = batch_users.select(F.col("run_order").alias("_uo"), "dob_date")
-    own = (
-        q.join(mine, F.col("_uo") <= F.col("run_order"), "inner")
-        .groupBy("run_order")
-        .agg(F.sum(completed_years(F.col("dob_date"), F.col("created_at")).cast("long")).alias("_s_own"),
-             F.count(F.lit(1)).alias("_n_own"))
-    )
-    out = q.join(own, "run_order", "left")
-    if counts is None:
-        return out.select(
-            "run_order", "created_at",
-            F.coalesce(F.col("_s_own"), F.lit(0)).alias("_sum"), F.coalesce(F.col("_n_own"), F.lit(0)).alias("_cnt"))
-
-    totals = counts.agg(F.sum("users").alias("n"), F.sum("years").alias("y")).first()
-    n_prev, y_prev = int(totals["n"] or 0), int(totals["y"] or 0)
-    cells = spark.range(MINUTES_OF_YEAR).select(F.col("id").cast("int").alias("minute"))
-    later = Window.orderBy(F.col("minute").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    above = cells.join(counts, "minute", "left").select(
-        "minute", F.coalesce(F.sum("users").over(later), F.lit(0)).alias("_above"))
-    minutes = [row[0] for row in q.select("_tbin").distinct().collect()]
-    same_minute = (
-        q.join(births.where(F.col("minute").isin(minutes)), F.col("_tbin") == F.col("minute"), "inner")
-        .where(F.col("place") > F.col("_tpos"))
-        .groupBy("run_order").agg(F.count(F.lit(1)).alias("_same"))
-    )
+    last, low, high = q.agg(F.max("run_order"), F.min("_tbin"), F.max("_tbin")).first()
+    if last is None:
+        return q.select("run_order", "created_at", F.lit(0).alias("_sum"), F.lit(0).alias("_cnt"))
+
+    levels = max(1, -(-(last + 1).bit_length() // (BLOCK.bit_length() - 1)))
+    mine = batch_users.select(F.col("run_order").alias("_uo"), F.year("dob_date").cast("long").alias("year"),
+                              F.date_format("dob_date", _YEAR_POSITION).alias("place"))
+    people = _blocks(mine, F.col("_uo"), levels)
+    asking = _blocks(q.withColumn("place", F.col("_tpos")), F.col("run_order") + 1, levels)
+    so_far = Window.orderBy("run_order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    own = mine.groupBy("_uo").agg(F.count(F.lit(1)).alias("_n"), F.sum("year").alias("_y"))
+    out = q.join(own, F.col("_uo") == F.col("run_order"), "left").select(
+        *q.columns, F.coalesce(F.sum("_n").over(so_far), F.lit(0)).alias("_n_own"),
+        F.coalesce(F.sum("_y").over(so_far), F.lit(0)).alias("_y_own"))
+    columns = ["level", "block", "digit", "place"]
+    people, asking = people.select(columns), asking.select("run_order", *columns)
+    n_prev = y_prev = 0
+    above = spark.createDataFrame([], "minute int, _above long")
+    if counts is not None:
+        totals = counts.agg(F.sum("users").alias("n"), F.sum("years").alias("y")).first()
+        n_prev, y_prev = int(totals["n"] or 0), int(totals["y"] or 0)
+        cells = spark.range(MINUTES_OF_YEAR).select(F.col("id").cast("int").alias("minute"))
+        later = Window.orderBy(F.col("minute").desc()).rowsBetween(Window.unboundedPreceding, -1)
+        above = cells.join(counts, "minute", "left").select(
+            "minute", F.coalesce(F.sum("users").over(later), F.lit(0)).alias("_above"))
+        # Earlier users born in a run's minute: a block of its own for each minute.
+        minutes = q.select(F.col("_tbin").alias("minute")).distinct()
+        same_minute = births.where(F.col("minute").between(low, high)).join(minutes, "minute", "left_semi")
+        block = lambda minute, digit: (F.lit(-1).alias("level"), F.col(minute).alias("block"), F.lit(digit).alias("digit"))
+        people = people.unionByName(same_minute.select(*block("minute", 0), "place"))
+        asking = asking.unionByName(q.select("run_order", *block("_tbin", 1), F.col("_tpos").alias("place")))
+    n = F.lit(n_prev) + F.col("_n_own")
     return (
         out.join(above, out["_tbin"] == above["minute"], "left")
-        .join(same_minute, "run_order", "left")
+        .join(later_births(people, asking), "run_order", "left")
         .select(
             "run_order", "created_at",
-            (F.lit(n_prev) * F.col("_ty") - F.lit(y_prev)
-             - F.coalesce(F.col("_above"), F.lit(0)) - F.coalesce(F.col("_same"), F.lit(0))
-             + F.coalesce(F.col("_s_own"), F.lit(0))).alias("_sum"),
-            (F.lit(n_prev) + F.coalesce(F.col("_n_own"), F.lit(0))).alias("_cnt"),
+            (n * F.col("_ty") - F.lit(y_prev) - F.col("_y_own")
+             - F.coalesce(F.col("_above"), F.lit(0)) - F.coalesce(F.col("_later"), F.lit(0))).alias("_sum"),
+            n.alias("_cnt"),
         )
     )
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from millrace.plans.positions import nearest_places
 from millrace.sources.positions import parse_positions, rejected_payloads, valid_positions
-from millrace.streaming.files import landed_files, utc_wall_clock
+from millrace.streaming.files import bundled_files, landed_files, utc_wall_clock
 
 LOCATION_COLUMNS = ["file_name", "country", "continent", "distance", "iss_latitude", "iss_longitude",
                     "event_ts", "processed_at"]
@@ -48,19 +48,26 @@ class PositionSink:
         self.quarantine = os.path.join(out_dir, "quarantine")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_positions(batch.withColumnRenamed("content", "payload"))
-        rows = location_rows(nearest_places(valid_positions(parsed), self.places))
-        rows.write.mode("overwrite").parquet(os.path.join(self.locations, f"batch={batch_id}"))
-        rejected_payloads(parsed).write.mode("overwrite").parquet(os.path.join(self.quarantine, f"batch={batch_id}"))
+        parsed = parse_positions(batch.withColumnRenamed("content", "payload")).drop("payload").persist()
+        try:
+            rows = location_rows(nearest_places(valid_positions(parsed), self.places))
+            rows.write.mode("overwrite").parquet(os.path.join(self.locations, f"batch={batch_id}"))
+            rejected_payloads(parsed).write.mode("overwrite").parquet(os.path.join(self.quarantine, f"batch={batch_id}"))
+        finally:
+            parsed.unpersist()
 
 
 def run_position_tracking(spark: SparkSession, landing_dir: str, places: DataFrame, out_dir: str,
                           checkpoint_dir: str, pattern: str = "*", max_files: int = 10000,
-                          available_now: bool = True, processing_time: str = "1 minute"):
-    """Start (and, with ``available_now``, finish) the position tracking stream."""
+                          available_now: bool = True, processing_time: str = "1 minute", bundled: bool = False):
+    """Start (and, with ``available_now``, finish) the position tracking stream.
+
+    With ``bundled``, ``pattern`` and ``max_files`` mean bundles of landed files.
+    """
     sink = PositionSink(places, out_dir)
+    source = bundled_files if bundled else landed_files
     writer = (
-        landed_files(spark, landing_dir, pattern, max_files)
+        source(spark, landing_dir, pattern, max_files)
         .writeStream.foreachBatch(sink)
         .option("checkpointLocation", checkpoint_dir)
     )

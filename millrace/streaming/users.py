@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from millrace.plans.users import TREND_COLUMNS, add_births, birth_times, number_users, trend_rows, trend_runs
 from millrace.sources.users import USER_COLUMNS, parse_user_files
-from millrace.streaming.files import landed_files
+from millrace.streaming.files import bundled_files, landed_files
 
 
 class UserFeedSink:
@@ -102,11 +102,15 @@ def load_log(files: DataFrame, users: DataFrame, rejected: DataFrame) -> DataFra
 
 def run_user_feed(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                   pattern: str = "*", max_files: int = 1000, available_now: bool = True,
-                  processing_time: str = "1 minute", archive_dir: str | None = None):
-    """Start (and, with ``available_now``, finish) the user feed stream. ``archive_dir`` takes the loaded files."""
+                  processing_time: str = "1 minute", archive_dir: str | None = None, bundled: bool = False):
+    """Start (and, with ``available_now``, finish) the user feed stream. ``archive_dir`` takes the loaded files.
+
+    With ``bundled``, ``pattern`` and ``max_files`` mean bundles of landed files.
+    """
     sink = UserFeedSink(out_dir)
+    source = bundled_files if bundled else landed_files
     writer = (
-        landed_files(spark, landing_dir, pattern, max_files, archive_dir)
+        source(spark, landing_dir, pattern, max_files, archive_dir)
         .writeStream.foreachBatch(sink)
         .option("checkpointLocation", checkpoint_dir)
     )
