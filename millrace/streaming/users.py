@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.plans.users import TREND_COLUMNS, add_births, birth_times, number_users, trend_rows, trend_runs
-from millrace.sources.users import USER_COLUMNS, parse_user_files
+from millrace.sources.users import USER_COLUMNS, accepted_users, parse_lines, rejected_lines, split_lines
 from millrace.streaming.files import bundled_files, landed_files
 
 
@@ -44,16 +44,19 @@ class UserFeedSink:
     def _write(self, df: DataFrame, path: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
 
+    def _written(self, spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+        return spark.read.parquet(os.path.join(path, f"batch={batch_id}"))
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         files = batch.persist()
-        accepted, rejected = parse_user_files(files)
-        accepted.persist()
+        # Accepted and rejected lines come from the same parsed rows, so no line is parsed twice.
+        parsed = parse_lines(split_lines(files)).persist()
         try:
-            self._append(accepted, rejected, batch_id)
-            self._write(load_log(files, *(accepted.sparkSession.read.parquet(os.path.join(path, f"batch={batch_id}"))
-                                          for path in (self.users, self.quarantine))), self.load_log, batch_id)
+            self._append(accepted_users(parsed), rejected_lines(parsed), batch_id)
+            self._write(load_log(files, *(self._written(batch.sparkSession, path, batch_id) for path in (self.users, self.quarantine))),
+                        self.load_log, batch_id)
         finally:
-            accepted.unpersist()
+            parsed.unpersist()
             files.unpersist()
 
     def _append(self, accepted: DataFrame, rejected: DataFrame, batch_id: int) -> None:
@@ -61,33 +64,33 @@ class UserFeedSink:
         counts = births = None
         last = Row(last_id=0, run_no=0, average=0)
         if batch_id:
-            counts, progress = (spark.read.parquet(os.path.join(path, f"batch={batch_id - 1}"))
-                                for path in (self.birth_counts, self.progress))
+            counts, progress = (self._written(spark, path, batch_id - 1) for path in (self.birth_counts, self.progress))
             births = spark.read.parquet(self.births).where(F.col("batch") < batch_id)
             last = progress.first()
-        numbered = number_users(accepted, last["last_id"] + 1).select("id", *USER_COLUMNS)
-        checks = numbered.agg(F.max("id").alias("last_id"), *[F.count_if(F.col(c).isNull()).alias(c) for c in USER_COLUMNS]).first()
+        checks = accepted.agg(F.count(F.lit(1)).alias("users"), *[F.count_if(F.col(c).isNull()).alias(c) for c in USER_COLUMNS]).first()
         if any(checks[c] for c in USER_COLUMNS):
             raise ValueError(f"user rows with NULLs refused: {checks.asDict()}")
-        self._write(numbered, self.users, batch_id)
+        self._write(number_users(accepted, last["last_id"] + 1).select("id", *USER_COLUMNS), self.users, batch_id)
         self._write(rejected, self.quarantine, batch_id)
 
+        users = self._written(spark, self.users, batch_id)
         runs = (
-            accepted.groupBy("file_name").agg(F.min("created_at").alias("created_at"))
+            users.groupBy("file_name").agg(F.min("created_at").alias("created_at"))
             .withColumn("run_order", F.row_number().over(Window.orderBy("created_at", "file_name")))
-        )
-        batch_users = accepted.join(runs.select("file_name", "run_order"), "file_name")
-        sums = trend_runs(spark, counts, births, batch_users, runs)
-        rows = trend_rows(sums.join(runs.select("run_order", "file_name"), "run_order"), last["run_no"] + 1, last["average"])
-        self._write(rows.select(*TREND_COLUMNS), self.trend, batch_id)
-
-        own = birth_times(accepted)
-        self._write(own, self.births, batch_id)
-        self._write(add_births(counts, own).coalesce(1), self.birth_counts, batch_id)
-        trend = spark.read.parquet(os.path.join(self.trend, f"batch={batch_id}"))
-        newest = trend.orderBy(F.col("run_no").desc()).select("run_no", "current_avg_age").first() or (last["run_no"], last["average"])
-        self._write(spark.createDataFrame([(checks["last_id"] or last["last_id"], *newest)], "last_id long, run_no long, average int"),
-                    self.progress, batch_id)
+        ).persist()
+        try:
+            batch_users = users.join(runs.select("file_name", "run_order"), "file_name")
+            sums = trend_runs(spark, counts, births, batch_users, runs)
+            rows = trend_rows(sums.join(runs.select("run_order", "file_name"), "run_order"), last["run_no"] + 1, last["average"])
+            self._write(rows.select(*TREND_COLUMNS), self.trend, batch_id)
+        finally:
+            runs.unpersist()
+
+        self._write(birth_times(users), self.births, batch_id)
+        self._write(add_births(counts, self._written(spark, self.births, batch_id)).coalesce(1), self.birth_counts, batch_id)
+        newest = self._written(spark, self.trend, batch_id).orderBy(F.col("run_no").desc()).select("run_no", "current_avg_age").first()
+        self._write(spark.createDataFrame([(last["last_id"] + checks["users"], *(newest or (last["run_no"], last["average"])))],
+                                          "last_id long, run_no long, average int"), self.progress, batch_id)
 
 
 def load_log(files: DataFrame, users: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -9,7 +9,9 @@ import duckdb
 from pyspark.sql import functions as F
 
 from millrace.plans import users
-from millrace.sources.users import parse_user_files
+from millrace.sources import users as sources
+from millrace.sources.users import parse_user_files, split_lines
+from millrace.streaming import users as streaming
 from tests.conftest import data_root
 
 UTC = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z$")
@@ -90,3 +92,23 @@ def test_ages_from_stored_births_equal_exact_ages(spark):
     got = users.trend_runs(spark, counts, first.union(second), people(born[300:]),
                            spark.createDataFrame(runs, "run_order int, created_at timestamp_ntz")).collect()
     assert {r.run_order: (r._sum, r._cnt) for r in got} == {i: (sum(_age(b, at) for b in born), 400) for i, at in runs}
+
+
+def test_each_line_of_a_batch_is_parsed_once(spark, scratch, monkeypatch):
+    # Made-up users; the second line of each file has too few fields.
+    line = "male,Mr,Ann,Example,1980-05-01T00:00:00.000Z,44,XX"
+    rows = [(f"f{i}", dt.datetime(2024, 1, 1, 0, i), f"header\n{line}\nmale,Mr\n{line}") for i in range(4)]
+    files = spark.createDataFrame(rows, "file_name string, landed_at timestamp_ntz, content string")
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(text):
+        seen.add(1)
+        return text
+
+    monkeypatch.setattr(sources, "split_lines", lambda files: split_lines(files).withColumn("line", F.udf(count)("line")))
+    monkeypatch.setattr(streaming, "split_lines", sources.split_lines, raising=False)
+    streaming.UserFeedSink(scratch)(files, 0)
+    assert seen.value == 12
+    assert spark.read.parquet(f"{scratch}/users").count() == 8
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == 4
+    assert [r.current_avg_age for r in spark.read.parquet(f"{scratch}/age_trend").collect()] == [43] * 4
