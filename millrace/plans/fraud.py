@@ -7,8 +7,8 @@ validity, ``fraud_loss`` sums the loss per order date and buyer country, and
 
 Scale notes. Orders repeat (exact copies share an ``orderid``) and one buyer
 can place a large share of all orders. ``fraud_loss`` therefore removes
-copies with a partial aggregate on ``orderid`` and pre-aggregates per
-(buyer, date) before joining buyers, so the join sees at most one row per
+copies per ``orderid``, in parts whose number grows with the table, and
+pre-aggregates per (buyer, date) before joining buyers, so the join sees at most one row per
 buyer and day and a hot buyer never lands whole on one task. The buyer join
 is planned by AQE, which broadcasts the buyer side only when its measured
 size is under the broadcast threshold and otherwise sort-merges, splitting
@@ -30,12 +30,21 @@ from millrace.sources.tables import read_table
 
 # Net amounts keep the exact decimal type of a sum of decimal(12,2) values.
 AMOUNT_SUM_TYPE = "decimal(22,2)"
+# Parts that the orders of one input split are dealt into.
+PARTS_PER_SPLIT = 4
+
+
+def order_parts(orders: DataFrame) -> int:
+    """Parts to deal orders into: they grow in number with the table, so that no task holds more of a larger one."""
+    return max(orders.sparkSession.sparkContext.defaultParallelism, PARTS_PER_SPLIT * orders.rdd.getNumPartitions())
 
 
 def distinct_orders(orders: DataFrame) -> DataFrame:
     """One row per ``orderid``; copies of an order are identical, so any copy will do."""
     return (
-        orders.groupBy("orderid")
+        orders.select("orderid", "orderdate", "customerid", "netamount")
+        .repartition(order_parts(orders), "orderid")
+        .groupBy("orderid")
         .agg(
             F.any_value("orderdate").alias("orderdate"),
             F.any_value("customerid").alias("customerid"),
@@ -92,12 +101,15 @@ def loss_from_daily(daily: DataFrame, buyers: DataFrame) -> DataFrame:
 
 
 def daily_buyer_amounts(orders: DataFrame) -> DataFrame:
-    """Sum of distinct orders per (buyer, order date), NULL buyers dropped."""
+    """Sum of distinct orders per (buyer, order date), NULL buyers dropped; dealt by buyer."""
+    parts = order_parts(orders)
     return (
         distinct_orders(orders)
         .where(F.col("customerid").isNotNull())
+        .repartition(parts, "customerid", "orderdate")
         .groupBy("customerid", "orderdate")
         .agg(F.sum("netamount").alias("netamount"))
+        .repartition(parts, "customerid")
     )
 
 

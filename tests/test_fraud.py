@@ -78,3 +78,11 @@ def test_order_quantiles_within_error(spark, sf001):
             below = sum(1 for x in vals if x < v)
             at_or_below = sum(1 for x in vals if x <= v)
             assert below <= p * n + 0.01 * n and at_or_below >= p * n - 0.01 * n
+
+
+def test_more_input_means_more_parts_of_orders(spark):
+    rows = spark.range(0, 400, 1, 40).selectExpr("id DIV 2 AS orderid", "DATE'2024-01-01' AS orderdate", "1L AS customerid",
+                                                 "CAST(1 AS DECIMAL(12,2)) AS netamount")
+    distinct = fraud.distinct_orders(rows)
+    assert distinct.count() == 200
+    assert distinct.rdd.getNumPartitions() >= 2 * 40
