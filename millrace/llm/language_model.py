@@ -99,6 +99,23 @@ def gram_hashes(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return out
 
 
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and for each value its place among them.
+
+    As numpy's ``unique`` does, in less memory: no more than three arrays of the values' size at a time, besides them.
+    """
+    order = np.argsort(values, axis=None)
+    ordered = values.ravel()[order]
+    first = np.concatenate([np.ones(min(1, len(ordered)), bool), ordered[1:] != ordered[:-1]])
+    distinct = ordered[first]
+    del ordered
+    places = np.cumsum(first, dtype=np.int32)
+    places -= 1
+    at = np.empty(len(order), np.int32)
+    at[order] = places
+    return distinct, at.reshape(values.shape)
+
+
 def _hashes_of(words: bytes, codes: bytes, sizes: np.ndarray) -> np.ndarray:
     return gram_hashes(np.frombuffer(words, U)[unpack(codes).astype(np.int64)], sizes)
 
@@ -132,18 +149,24 @@ def _questions(part_bits: int):
 
 def _answers(table: pa.Table) -> pa.Table:
     """The training counts of a part's n-grams for each block, and a row without a block that counts the part's words."""
-    steps = [unpack(raw) for raw in table["grams"].to_pylist()]
-    grams, at = np.unique(np.concatenate([np.cumsum(part, dtype=U) for part in steps]), return_inverse=True)
-    times = np.concatenate([unpack(raw) for raw in table["times"].to_pylist()])
-    counts = np.bincount(at, times, len(grams)).astype(np.int64)
+    pieces = [np.cumsum(unpack(raw), dtype=U) for raw in table["grams"].to_pylist()]
+    ends = np.cumsum([len(piece) for piece in pieces])
+    asked = np.concatenate(pieces)
+    del pieces
+    grams, at = numbered(asked)
+    del asked
+    counts = np.zeros(len(grams), np.int64)
+    for piece, raw in zip(np.split(at, ends[:-1]), table["times"].to_pylist()):
+        # No n-gram comes twice in a block's piece.
+        counts[piece] += unpack(raw).astype(np.int64)
     words = counts[(grams & SIZE_BITS) == 2]
-    answers = map(pack, np.split(counts[at], np.cumsum([len(part) for part in steps])[:-1]))
+    answers = [pack(counts[piece]) for piece in np.split(at, ends[:-1])]
     part = table["part"][0].as_py()
-    return pa.table({"part": pa.array([part] * (len(steps) + 1), pa.int32()),
+    return pa.table({"part": pa.array([part] * (len(ends) + 1), pa.int32()),
                      "block": pa.array([*table["block"].to_pylist(), None], pa.int64()),
                      "counts": pa.array([*answers, None], pa.binary()),
-                     "tokens": pa.array([0] * len(steps) + [int(words.sum())], pa.int64()),
-                     "distinct": pa.array([0] * len(steps) + [int((words > 0).sum())], pa.int64())})
+                     "tokens": pa.array([0] * len(ends) + [int(words.sum())], pa.int64()),
+                     "distinct": pa.array([0] * len(ends) + [int((words > 0).sum())], pa.int64())})
 
 
 class Automaton:
@@ -156,20 +179,23 @@ class Automaton:
     """
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, arcs: np.ndarray, denominator: int):
-        shorter, source = np.zeros((2, len(grams)), np.int64)
+        shorter, source = np.zeros((2, len(grams)), arcs.dtype)
         for n in range(1, ORDER):
             shorter[arcs[n]] = arcs[n - 1]
             source[arcs[n, 1:]] = arcs[n - 1, :-1]
         shorter[0] = source[0] = 0
         chance = (counts + 1) / denominator
-        size = (grams & SIZE_BITS) >> U(1)
+        size = ((grams & SIZE_BITS) >> U(1)).astype(np.uint8)
         for n in range(2, ORDER + 1):
             own = np.flatnonzero(size == n)
             chance[own] = (counts[own] + PRIOR * chance[shorter[own]]) / (counts[source[own]] + PRIOR)
+        del source, own
         # The root has an arc for every word, known or not.
         self.exists = memoryview((counts > 0) | (size == 1))
-        self.weight = memoryview(np.log10(chance))
-        self.failure = memoryview(np.log10(PRIOR / (counts + PRIOR)))
+        self.weight = memoryview(np.log10(chance, out=chance))
+        share = counts + PRIOR
+        np.divide(PRIOR, share, out=share)
+        self.failure = memoryview(np.log10(share, out=share))
         self.shorter = memoryview(shorter)
 
     def walk(self, arcs: np.ndarray) -> float:
@@ -199,11 +225,12 @@ def _scores(kind: pa.DataType, denominator: int):
         for row in blocks.to_pylist():
             sizes = np.array(row["sizes"])
             hashes = _hashes_of(row["words"], row["codes"], sizes)
-            counts = np.concatenate([unpack(raw) for raw in answers.sort_by("part")["counts"].to_pylist()]).astype(np.int64)
+            counts = np.concatenate([unpack(raw).view(np.int64) for raw in answers.sort_by("part")["counts"].to_pylist()])
             counts[0] = 0
-            grams, arcs = np.unique(hashes, return_inverse=True)
-            arcs = arcs.reshape(hashes.shape)
+            grams, arcs = numbered(hashes)
+            del hashes
             model = Automaton(grams, counts, arcs, denominator)
+            del grams
             start, scored = np.cumsum(sizes) - sizes, np.array(row["scored"])
             words = counts[arcs[0]]
             sums = (sizes, np.add.reduceat((words > 0).astype(np.int64), start),

@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -191,6 +192,18 @@ def test_sequences_of_rare_words_are_known(make_docs):
     assert score[0] > score[1] + 20
 
 
+def test_numbering_of_ngrams_takes_little_memory():
+    values = np.random.default_rng(1).integers(0, 300_000, (3, 200_000)).astype(np.uint64)
+    tracemalloc.start()
+    distinct, at = language_model.numbered(values)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    want, places = np.unique(values, return_inverse=True)
+    assert np.array_equal(distinct, want) and np.array_equal(at, places.reshape(values.shape))
+    assert peak < 3.5 * values.nbytes
+    assert [len(part) for part in language_model.numbered(values[:0])] == [0, 0]
+
+
 def test_probabilities_sum_to_one():
     rng = random.Random(2)
     text = rng.choices(range(4), k=4000)
