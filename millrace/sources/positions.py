@@ -35,7 +35,7 @@ def _is_object(payload: Column) -> Column:
     object. Content after the first object either makes one of the two
     wrappers invalid or gives the array a second element.
     """
-    text = F.regexp_replace(payload, "^[ \\t\\r\\n]+|[ \\t\\r\\n]+$", "")
+    text = F.btrim(payload, F.lit(" \t\r\n"))
     in_array = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]")))
     in_object = F.json_object_keys(F.concat(F.lit('{"v":'), payload, F.lit("}")))
     return text.startswith("{") & text.endswith("}") & (in_array == 1) & in_object.isNotNull()
@@ -48,12 +48,12 @@ def _as_written(payload: Column, p: Column, name: str) -> Column:
     return F.when(text.contains("E"), F.coalesce(exact, text)).otherwise(text)
 
 
-def _checked(payload: Column, p: Column, is_object: Column) -> Column:
+def _checked(payload: Column, p: Column, is_object: Column) -> list[Column]:
     """Typed position and rejection reason from one parsed payload ``p``."""
     lat_text = _as_written(payload, p, "latitude")
     lon_text = _as_written(payload, p, "longitude")
-    lat = lat_text.cast("double")
-    lon = lon_text.cast("double")
+    lat = lat_text.try_cast("double")
+    lon = lon_text.try_cast("double")
     reason = (
         F.when(~is_object, F.lit("not a JSON object"))
         .when(p["timestamp"].isNull(), F.lit("timestamp missing or not an integer"))
@@ -65,26 +65,24 @@ def _checked(payload: Column, p: Column, is_object: Column) -> Column:
         .when((lon < -180) | (lon > 180), F.lit("longitude out of range"))
     )
     event_ts = F.timestamp_add("SECOND", p["timestamp"], F.lit(EPOCH).cast("timestamp_ntz"))
-    return F.struct(
+    return [
         F.when(reason.isNull(), event_ts).alias("event_ts"),
         F.when(reason.isNull(), lat).alias("latitude"),
         F.when(reason.isNull(), lon).alias("longitude"),
         reason.alias("reason"),
-    )
+    ]
 
 
 def parse_positions(feed: DataFrame, payload: str = "payload") -> DataFrame:
     """Every feed row with its parsed position and a rejection reason (NULL when valid).
 
-    The payload is parsed once per row: the parsed struct is bound to a
-    lambda variable and the checks read its fields, and the result comes out
-    of a generator, so later filters on the reason cannot be pushed below
-    it and re-parse the text.
+    The parsed payload comes out of a generator, so neither the checks, which
+    read it many times, nor later filters on the reason parse the text again.
     """
     is_object = F.coalesce(_is_object(F.col(payload)), F.lit(False))
-    parsed = F.transform(F.array(F.from_json(F.col(payload), PAYLOAD_SCHEMA, {"allowSingleQuotes": "false"})),
-                         lambda p: _checked(F.col(payload), p, is_object))
-    return feed.select("*", F.inline(parsed))
+    read = F.from_json(F.col(payload), PAYLOAD_SCHEMA, {"allowSingleQuotes": "false"})
+    parsed = feed.select("*", F.inline(F.array(F.struct(read.alias("_read"), is_object.alias("_is_object")))))
+    return parsed.select(*feed.columns, *_checked(F.col(payload), F.col("_read"), F.col("_is_object")))
 
 
 def valid_positions(parsed: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.nearest import nearest_place
 from millrace.plans import positions as pos
-from millrace.sources.positions import ingest_positions
+from millrace.sources.positions import ingest_positions, parse_positions
 from millrace.sources.sinks import append_table
 from tests.conftest import data_root
 from tests.oracle import assert_matches_sql
@@ -135,3 +135,10 @@ def test_append_casts_by_name_or_fails(spark, scratch):
     with pytest.raises(Exception, match="CAST_OVERFLOW"):
         append_table(spark.createDataFrame([("y", 1 << 40)], "b string, a long"), path)
     assert spark.read.parquet(path).count() == 2
+
+
+def test_payloads_are_parsed_once_for_all_checks(spark):
+    feed = spark.range(3).select(F.col("id").cast("string").alias("file_name"), F.current_timestamp().cast("timestamp_ntz").alias("landed_at"),
+                                 F.concat(F.lit("{"), "id", F.lit("}")).alias("payload"))
+    plan = parse_positions(feed).where("reason IS NULL")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count('{"v":') == 1
