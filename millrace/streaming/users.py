@@ -13,13 +13,17 @@ replayed batch therefore rewrites the same rows instead of adding them.
 
 A batch reads the state that the one before it left, not the users of all
 earlier batches; of their births, only those in the minutes of the year in
-which its own files landed.
+which its own files landed. Once the batch's users are written, the trend, the
+births and the log of loaded files follow from them side by side.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +32,13 @@ from millrace.sources.users import USER_COLUMNS, accepted_users, parse_lines, re
 from millrace.streaming.files import bundled_files, landed_files
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The steps' results. Each runs in a thread of its own, so that small Spark jobs share the executors."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 class UserFeedSink:
     """``foreachBatch`` handler writing the user table, the quarantine, the trend log and the log of loaded files."""
 
@@ -52,14 +63,12 @@ class UserFeedSink:
         # Accepted and rejected lines come from the same parsed rows, so no line is parsed twice.
         parsed = parse_lines(split_lines(files)).persist()
         try:
-            self._append(accepted_users(parsed), rejected_lines(parsed), batch_id)
-            self._write(load_log(files, *(self._written(batch.sparkSession, path, batch_id) for path in (self.users, self.quarantine))),
-                        self.load_log, batch_id)
+            self._append(files, accepted_users(parsed), rejected_lines(parsed), batch_id)
         finally:
             parsed.unpersist()
             files.unpersist()
 
-    def _append(self, accepted: DataFrame, rejected: DataFrame, batch_id: int) -> None:
+    def _append(self, files: DataFrame, accepted: DataFrame, rejected: DataFrame, batch_id: int) -> None:
         spark = accepted.sparkSession
         counts = births = None
         last = Row(last_id=0, run_no=0, average=0)
@@ -71,9 +80,23 @@ class UserFeedSink:
         if any(checks[c] for c in USER_COLUMNS):
             raise ValueError(f"user rows with NULLs refused: {checks.asDict()}")
         self._write(number_users(accepted, last["last_id"] + 1).select("id", *USER_COLUMNS), self.users, batch_id)
-        self._write(rejected, self.quarantine, batch_id)
-
         users = self._written(spark, self.users, batch_id)
+
+        def log_files() -> None:
+            self._write(rejected, self.quarantine, batch_id)
+            self._write(load_log(files, users, self._written(spark, self.quarantine, batch_id)), self.load_log, batch_id)
+
+        def keep_births() -> None:
+            self._write(birth_times(users), self.births, batch_id)
+            self._write(add_births(counts, self._written(spark, self.births, batch_id)).coalesce(1), self.birth_counts, batch_id)
+
+        newest, *_ = side_by_side(spark, lambda: self._log_trend(users, counts, births, last, batch_id), keep_births, log_files)
+        self._write(spark.createDataFrame([(last["last_id"] + checks["users"], *(newest or (last["run_no"], last["average"])))],
+                                          "last_id long, run_no long, average int"), self.progress, batch_id)
+
+    def _log_trend(self, users: DataFrame, counts: DataFrame | None, births: DataFrame | None, last: Row, batch_id: int) -> Row | None:
+        """Write the batch's runs; returns number and average of the newest one."""
+        spark = users.sparkSession
         runs = (
             users.groupBy("file_name").agg(F.min("created_at").alias("created_at"))
             .withColumn("run_order", F.row_number().over(Window.orderBy("created_at", "file_name")))
@@ -85,12 +108,7 @@ class UserFeedSink:
             self._write(rows.select(*TREND_COLUMNS), self.trend, batch_id)
         finally:
             runs.unpersist()
-
-        self._write(birth_times(users), self.births, batch_id)
-        self._write(add_births(counts, self._written(spark, self.births, batch_id)).coalesce(1), self.birth_counts, batch_id)
-        newest = self._written(spark, self.trend, batch_id).orderBy(F.col("run_no").desc()).select("run_no", "current_avg_age").first()
-        self._write(spark.createDataFrame([(last["last_id"] + checks["users"], *(newest or (last["run_no"], last["average"])))],
-                                          "last_id long, run_no long, average int"), self.progress, batch_id)
+        return self._written(spark, self.trend, batch_id).orderBy(F.col("run_no").desc()).select("run_no", "current_avg_age").first()
 
 
 def load_log(files: DataFrame, users: DataFrame, rejected: DataFrame) -> DataFrame:

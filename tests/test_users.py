@@ -3,6 +3,7 @@ import datetime as dt
 import os
 import random
 import re
+import threading
 from decimal import ROUND_HALF_UP, Decimal
 
 import duckdb
@@ -112,3 +113,13 @@ def test_each_line_of_a_batch_is_parsed_once(spark, scratch, monkeypatch):
     assert spark.read.parquet(f"{scratch}/users").count() == 8
     assert spark.read.parquet(f"{scratch}/quarantine").count() == 4
     assert [r.current_avg_age for r in spark.read.parquet(f"{scratch}/age_trend").collect()] == [43] * 4
+
+
+def test_steps_that_do_not_wait_for_each_other_run_side_by_side(spark):
+    meeting = threading.Barrier(2, timeout=60)
+
+    def step(rows):
+        meeting.wait()
+        return spark.range(rows).count()
+
+    assert streaming.side_by_side(spark, lambda: step(2), lambda: step(3)) == [2, 3]
