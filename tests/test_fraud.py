@@ -1,9 +1,11 @@
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from millrace.functions.cards import card_is_valid
 from millrace.plans import fraud
+from millrace.streaming import fraud as streaming_fraud
 from tests.oracle import assert_matches_sql
 
 
@@ -86,3 +88,18 @@ def test_more_input_means_more_parts_of_orders(spark):
     distinct = fraud.distinct_orders(rows)
     assert distinct.count() == 200
     assert distinct.rdd.getNumPartitions() >= 2 * 40
+
+
+def test_stream_counts_late_orders_and_copies_in_later_batches_once(spark, tmp_path):
+    # Orders and card made up for the test: order 1 comes again in a later file, and order 3 lands between the others but arrives last.
+    day, at = dt.date(2024, 1, 1), lambda hour: dt.datetime(2024, 1, 2, hour)
+    order = lambda key, hour, amount: (key, day, 7, Decimal(amount), Decimal(0), Decimal(amount), at(hour))
+    landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+    customers = spark.createDataFrame([(7, None, "1234567890123456")], "customerid bigint, country string, creditcard string")
+    for rows in ([order(1, 1, 10), order(2, 9, 20), order(2, 9, 20)], [order(1, 1, 10), order(4, 11, 5)], [order(3, 5, 7), order(4, 11, 5)]):
+        spark.createDataFrame(rows, streaming_fraud.ORDER_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        streaming_fraud.run_fraud_loss_stream(spark, landing, customers, out, checkpoint, pattern="*.parquet")
+    totals = {r.batch: r.netamount for r in spark.read.parquet(out).collect()}
+    assert totals == {0: 30, 1: 35, 2: 42}
+    # No batch loads what is known of all earlier orders.
+    assert not (tmp_path / "checkpoint" / "state").exists()
