@@ -72,13 +72,13 @@ def _minute_of_year(ts):
 
 
 def birth_times(users: DataFrame) -> DataFrame:
-    """Each user's birth as minute of the year, exact place in the year, and year, ordered by minute.
+    """Each user's birth as minute of the year, exact place in the year, and year, each partition ordered by minute.
 
-    Stored in this order, the births of one minute can be read without the others.
+    Files stored in this order can be read for one minute's births without the others.
     """
     born = F.col("dob_date")
     return users.select(_minute_of_year(born).alias("minute"), F.date_format(born, _YEAR_POSITION).alias("place"),
-                        F.year(born).alias("year")).sort("minute")
+                        F.year(born).alias("year")).sortWithinPartitions("minute")
 
 
 def add_births(counts: DataFrame | None, births: DataFrame) -> DataFrame:
@@ -90,13 +90,11 @@ def add_births(counts: DataFrame | None, births: DataFrame) -> DataFrame:
         F.sum("users").alias("users"), F.sum("years").alias("years"))
 
 
-def _blocks(df: DataFrame, order, levels: int) -> DataFrame:
+def _blocks(df: DataFrame, order: str, levels: int) -> DataFrame:
     """Each row once per level, with its block there and its digit: which of the block's ``BLOCK`` parts it is in."""
     bits = BLOCK.bit_length() - 1
-    level = F.col("level")
-    return df.withColumn("_at", order).withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels - 1)))).select(
-        "*", F.call_function("shiftright", "_at", (level + 1) * bits).cast("int").alias("block"),
-        F.call_function("shiftright", "_at", level * bits).bitwiseAND(F.lit(BLOCK - 1)).cast("int").alias("digit"))
+    return df.selectExpr("*", f"explode(sequence(0, {levels - 1})) AS level").selectExpr(
+        "*", f"int(shiftright({order}, (level + 1) * {bits})) AS block", f"int(shiftright({order}, level * {bits}) & {BLOCK - 1}) AS digit")
 
 
 def later_births(births: DataFrame, runs: DataFrame) -> DataFrame:
@@ -106,21 +104,24 @@ def later_births(births: DataFrame, runs: DataFrame) -> DataFrame:
     level, as the numbers below 345 are those below 300, from 300 to below 340,
     and from 340 to below 345. So each user and each run stand in one block per
     level, and one pass over a block, latest place first, counts for all its runs.
+    The counts come as one row per run and block, to be added up.
     """
-    columns = ["level", "block", "digit", "place", "run_order"]
-    both = births.withColumn("run_order", F.lit(None).cast("int")).select(columns).unionByName(
-        runs.where(F.col("digit") > 0).select(columns))
+    both = births.select("level", "block", "digit", "place").unionByName(
+        runs.where("digit > 0").select("level", "block", "digit", "place", "run_order"), allowMissingColumns=True)
     # At the same place the run comes first: a birthday at that very moment has been reached.
-    later = Window.partitionBy("level", "block").orderBy(F.col("place").desc(), F.col("run_order").asc_nulls_last()) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    born = F.col("run_order").isNull()
-    counts = [F.count_if(born & (F.col("digit") < part)).over(later) for part in range(1, BLOCK)]
-    return (
-        both.select("run_order", "digit", *[c.alias(f"_{part}") for part, c in enumerate(counts, 1)])
-        .where(F.col("run_order").isNotNull())
-        .groupBy("run_order")
-        .agg(F.sum(F.element_at(F.array(*[f"_{part}" for part in range(1, BLOCK)]), F.col("digit"))).alias("_later"))
-    )
+    later = ("PARTITION BY level, block ORDER BY place DESC, run_order ASC NULLS LAST "
+             "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW")
+    counts = [f"count_if(run_order IS NULL AND digit < {part}) OVER ({later})" for part in range(1, BLOCK)]
+    return both.selectExpr("run_order", "digit", f"array({', '.join(counts)}) AS _parts").where("run_order IS NOT NULL").selectExpr(
+        "run_order", "element_at(_parts, digit) AS _later")
+
+
+def births_in_later_minutes(counts: DataFrame, runs: DataFrame) -> DataFrame:
+    """For each run, the counted births in the minutes of the year after its own ``minute``."""
+    both = counts.select("minute", "users").unionByName(runs.select("minute", "run_order"), allowMissingColumns=True)
+    # In the same minute the run comes first, so that minute's births are not among those above it.
+    above = "ORDER BY minute DESC, run_order ASC NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+    return both.selectExpr("run_order", f"coalesce(sum(users) OVER ({above}), 0) AS _later").where("run_order IS NOT NULL")
 
 
 def trend_runs(spark: SparkSession, counts: DataFrame | None, births: DataFrame | None, batch_users: DataFrame,
@@ -130,54 +131,40 @@ def trend_runs(spark: SparkSession, counts: DataFrame | None, births: DataFrame
     ``counts`` and ``births`` hold the users of earlier batches, as
     ``add_births`` and ``birth_times`` give them; of the births only those in
     the minutes of the runs are read. ``batch_users``: this batch's users with
-    ``run_order`` of their file. ``runs``: one row per run with ``run_order``
-    and ``created_at``. Returns runs plus ``_sum`` and ``_cnt``.
+    ``run_order`` of their file. ``runs``: one row per run with ``run_order``,
+    from 1, and ``created_at``. Returns runs plus ``_sum`` and ``_cnt``.
+
+    What adds to a run's sum is gathered under its ``run_order`` in one
+    grouping, so the parts need not be joined with each other.
     """
     t = F.col("created_at")
-    q = runs.select("run_order", "created_at", F.year(t).alias("_ty"), _minute_of_year(t).alias("_tbin"),
-                    F.date_format(t, _YEAR_POSITION).alias("_tpos"))
-
-    last, low, high = q.agg(F.max("run_order"), F.min("_tbin"), F.max("_tbin")).first()
-    if last is None:
-        return q.select("run_order", "created_at", F.lit(0).alias("_sum"), F.lit(0).alias("_cnt"))
-
-    levels = max(1, -(-(last + 1).bit_length() // (BLOCK.bit_length() - 1)))
-    mine = batch_users.select(F.col("run_order").alias("_uo"), F.year("dob_date").cast("long").alias("year"),
-                              F.date_format("dob_date", _YEAR_POSITION).alias("place"))
-    people = _blocks(mine, F.col("_uo"), levels)
-    asking = _blocks(q.withColumn("place", F.col("_tpos")), F.col("run_order") + 1, levels)
-    so_far = Window.orderBy("run_order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    own = mine.groupBy("_uo").agg(F.count(F.lit(1)).alias("_n"), F.sum("year").alias("_y"))
-    out = q.join(own, F.col("_uo") == F.col("run_order"), "left").select(
-        *q.columns, F.coalesce(F.sum("_n").over(so_far), F.lit(0)).alias("_n_own"),
-        F.coalesce(F.sum("_y").over(so_far), F.lit(0)).alias("_y_own"))
-    columns = ["level", "block", "digit", "place"]
-    people, asking = people.select(columns), asking.select("run_order", *columns)
-    n_prev = y_prev = 0
-    above = spark.createDataFrame([], "minute int, _above long")
+    q = runs.select("run_order", _minute_of_year(t).alias("minute"), F.date_format(t, _YEAR_POSITION).alias("place"))
+    known = q.selectExpr("max(run_order) AS last", "min(minute) AS low", "max(minute) AS high").first()
+    if known["last"] is None:
+        return runs.selectExpr("*", "0L AS _sum", "0L AS _cnt")
+
+    levels = max(1, -(-(known["last"] + 1).bit_length() // (BLOCK.bit_length() - 1)))
+    mine = batch_users.selectExpr("run_order", "year(dob_date) AS year", f"date_format(dob_date, '{_YEAR_POSITION}') AS place")
+    people = _blocks(mine, "run_order", levels).select("level", "block", "digit", "place")
+    asking = _blocks(q, "(run_order + 1)", levels).select("run_order", "level", "block", "digit", "place")
+    parts = runs.selectExpr("run_order", "struct(*) AS _run").unionByName(
+        mine.selectExpr("run_order", "1L AS _n", "bigint(year) AS _y"), allowMissingColumns=True)
     if counts is not None:
-        totals = counts.agg(F.sum("users").alias("n"), F.sum("years").alias("y")).first()
-        n_prev, y_prev = int(totals["n"] or 0), int(totals["y"] or 0)
-        cells = spark.range(MINUTES_OF_YEAR).select(F.col("id").cast("int").alias("minute"))
-        later = Window.orderBy(F.col("minute").desc()).rowsBetween(Window.unboundedPreceding, -1)
-        above = cells.join(counts, "minute", "left").select(
-            "minute", F.coalesce(F.sum("users").over(later), F.lit(0)).alias("_above"))
+        # Earlier users come before the first run.
+        parts = parts.unionByName(counts.selectExpr("0 AS run_order", "users AS _n", "years AS _y"), allowMissingColumns=True).unionByName(
+            births_in_later_minutes(counts, q), allowMissingColumns=True)
         # Earlier users born in a run's minute: a block of its own for each minute.
-        minutes = q.select(F.col("_tbin").alias("minute")).distinct()
-        same_minute = births.where(F.col("minute").between(low, high)).join(minutes, "minute", "left_semi")
-        block = lambda minute, digit: (F.lit(-1).alias("level"), F.col(minute).alias("block"), F.lit(digit).alias("digit"))
-        people = people.unionByName(same_minute.select(*block("minute", 0), "place"))
-        asking = asking.unionByName(q.select("run_order", *block("_tbin", 1), F.col("_tpos").alias("place")))
-    n = F.lit(n_prev) + F.col("_n_own")
+        same_minute = births.where(f"minute BETWEEN {known['low']} AND {known['high']}").join(q.select("minute"), "minute", "left_semi")
+        people = people.union(same_minute.selectExpr("-1", "minute", "0", "place"))
+        asking = asking.union(q.selectExpr("run_order", "-1", "minute", "1", "place"))
+    so_far = "OVER (ORDER BY run_order ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
     return (
-        out.join(above, out["_tbin"] == above["minute"], "left")
-        .join(later_births(people, asking), "run_order", "left")
-        .select(
-            "run_order", "created_at",
-            (n * F.col("_ty") - F.lit(y_prev) - F.col("_y_own")
-             - F.coalesce(F.col("_above"), F.lit(0)) - F.coalesce(F.col("_later"), F.lit(0))).alias("_sum"),
-            n.alias("_cnt"),
-        )
+        parts.unionByName(later_births(people, asking), allowMissingColumns=True)
+        .groupBy("run_order").agg(F.expr("max(_run) AS _run"), F.expr("sum(_n) AS _n"), F.expr("sum(_y) AS _y"),
+                                  F.expr("coalesce(sum(_later), 0) AS _later"))
+        .selectExpr("_run", "_later", f"sum(_n) {so_far} AS _cnt", f"sum(_y) {so_far} AS _years")
+        .where("_run IS NOT NULL")
+        .selectExpr("_run.*", "coalesce(_cnt * year(_run.created_at) - _years - _later, 0) AS _sum", "coalesce(_cnt, 0) AS _cnt")
     )
 
 

@@ -13,8 +13,8 @@ replayed batch therefore rewrites the same rows instead of adding them.
 
 A batch reads the state that the one before it left, not the users of all
 earlier batches; of their births, only those in the minutes of the year in
-which its own files landed. Once the batch's users are written, the trend, the
-births and the log of loaded files follow from them side by side.
+which its own files landed. Once the batch's lines are parsed, the users, the
+quarantine, the trend and the births follow from them side by side.
 """
 
 from __future__ import annotations
@@ -26,11 +26,17 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millrace.plans.users import TREND_COLUMNS, add_births, birth_times, number_users, trend_rows, trend_runs
 from millrace.sources.users import USER_COLUMNS, accepted_users, parse_lines, rejected_lines, split_lines
 from millrace.streaming.files import bundled_files, landed_files
 
+#: Columns of the state that a batch leaves to the next one.
+BIRTH_COUNTS = "minute int, users long, years long"
+BIRTHS = "minute int, place string, year int"
+PROGRESS = "last_id long, run_no long, average int"
+
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """The steps' results. Each runs in a thread of its own, so that small Spark jobs share the executors."""
@@ -52,63 +58,69 @@ class UserFeedSink:
         self.births = os.path.join(out_dir, "state", "births")
         self.progress = os.path.join(out_dir, "state", "progress")
 
-    def _write(self, df: DataFrame, path: str, batch_id: int) -> None:
+    def _write(self, df: DataFrame, path: str, batch_id: int) -> DataFrame:
+        """Write the batch's rows; returns them as they are stored, without asking the files for their columns."""
         df.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
+        return self._written(df.sparkSession, path, batch_id, df.schema)
 
-    def _written(self, spark: SparkSession, path: str, batch_id: int) -> DataFrame:
-        return spark.read.parquet(os.path.join(path, f"batch={batch_id}"))
+    def _written(self, spark: SparkSession, path: str, batch_id: int, schema: StructType | str) -> DataFrame:
+        return spark.read.schema(schema).parquet(os.path.join(path, f"batch={batch_id}"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         files = batch.persist()
         # Accepted and rejected lines come from the same parsed rows, so no line is parsed twice.
         parsed = parse_lines(split_lines(files)).persist()
+        accepted = accepted_users(parsed)
+        runs = user_runs(accepted).persist()
         try:
-            self._append(files, accepted_users(parsed), rejected_lines(parsed), batch_id)
+            self._append(files, accepted, rejected_lines(parsed), runs, batch_id)
         finally:
+            runs.unpersist()
             parsed.unpersist()
             files.unpersist()
 
-    def _append(self, files: DataFrame, accepted: DataFrame, rejected: DataFrame, batch_id: int) -> None:
+    def _append(self, files: DataFrame, accepted: DataFrame, rejected: DataFrame, runs: DataFrame, batch_id: int) -> None:
         spark = accepted.sparkSession
         counts = births = None
         last = Row(last_id=0, run_no=0, average=0)
         if batch_id:
-            counts, progress = (self._written(spark, path, batch_id - 1) for path in (self.birth_counts, self.progress))
-            births = spark.read.parquet(self.births).where(F.col("batch") < batch_id)
-            last = progress.first()
-        checks = accepted.agg(F.count(F.lit(1)).alias("users"), *[F.count_if(F.col(c).isNull()).alias(c) for c in USER_COLUMNS]).first()
+            counts = self._written(spark, self.birth_counts, batch_id - 1, BIRTH_COUNTS)
+            births = spark.read.schema(f"{BIRTHS}, batch int").parquet(self.births).where(F.col("batch") < batch_id)
+            last = self._written(spark, self.progress, batch_id - 1, PROGRESS).first()
+        checks = runs.agg(F.sum("users").alias("users"), *[F.sum(f"no_{c}").alias(c) for c in USER_COLUMNS]).first()
         if any(checks[c] for c in USER_COLUMNS):
             raise ValueError(f"user rows with NULLs refused: {checks.asDict()}")
-        self._write(number_users(accepted, last["last_id"] + 1).select("id", *USER_COLUMNS), self.users, batch_id)
-        users = self._written(spark, self.users, batch_id)
 
-        def log_files() -> None:
-            self._write(rejected, self.quarantine, batch_id)
-            self._write(load_log(files, users, self._written(spark, self.quarantine, batch_id)), self.load_log, batch_id)
+        def append_users() -> None:
+            users = self._write(number_users(accepted, last["last_id"] + 1).select("id", *USER_COLUMNS), self.users, batch_id)
+            self._write(load_log(files, users, rejected), self.load_log, batch_id)
 
         def keep_births() -> None:
-            self._write(birth_times(users), self.births, batch_id)
-            self._write(add_births(counts, self._written(spark, self.births, batch_id)).coalesce(1), self.birth_counts, batch_id)
-
-        newest, *_ = side_by_side(spark, lambda: self._log_trend(users, counts, births, last, batch_id), keep_births, log_files)
-        self._write(spark.createDataFrame([(last["last_id"] + checks["users"], *(newest or (last["run_no"], last["average"])))],
-                                          "last_id long, run_no long, average int"), self.progress, batch_id)
-
-    def _log_trend(self, users: DataFrame, counts: DataFrame | None, births: DataFrame | None, last: Row, batch_id: int) -> Row | None:
-        """Write the batch's runs; returns number and average of the newest one."""
-        spark = users.sparkSession
-        runs = (
-            users.groupBy("file_name").agg(F.min("created_at").alias("created_at"))
-            .withColumn("run_order", F.row_number().over(Window.orderBy("created_at", "file_name")))
-        ).persist()
-        try:
-            batch_users = users.join(runs.select("file_name", "run_order"), "file_name")
-            sums = trend_runs(spark, counts, births, batch_users, runs)
-            rows = trend_rows(sums.join(runs.select("run_order", "file_name"), "run_order"), last["run_no"] + 1, last["average"])
-            self._write(rows.select(*TREND_COLUMNS), self.trend, batch_id)
-        finally:
-            runs.unpersist()
-        return self._written(spark, self.trend, batch_id).orderBy(F.col("run_no").desc()).select("run_no", "current_avg_age").first()
+            born = self._write(birth_times(accepted), self.births, batch_id)
+            self._write(add_births(counts, born).coalesce(1), self.birth_counts, batch_id)
+
+        trend, *_ = side_by_side(spark, lambda: self._log_trend(accepted, runs, counts, births, last, batch_id), append_users, keep_births,
+                                 lambda: self._write(rejected, self.quarantine, batch_id))
+        # A batch without users leaves the trend as it was.
+        newest = lambda name, value: F.coalesce(F.max_by(name, "run_no"), F.lit(value))
+        self._write(trend.agg(F.lit(last["last_id"] + (checks["users"] or 0)).cast("long").alias("last_id"),
+                              newest("run_no", last["run_no"]).cast("long").alias("run_no"),
+                              newest("current_avg_age", last["average"]).cast("int").alias("average")), self.progress, batch_id)
+
+    def _log_trend(self, users: DataFrame, runs: DataFrame, counts: DataFrame | None, births: DataFrame | None, last: Row,
+                   batch_id: int) -> DataFrame:
+        """Write the batch's runs."""
+        runs = runs.select("file_name", "created_at", "run_order")
+        sums = trend_runs(users.sparkSession, counts, births, users.join(runs.drop("created_at"), "file_name"), runs)
+        return self._write(trend_rows(sums, last["run_no"] + 1, last["average"]).select(*TREND_COLUMNS), self.trend, batch_id)
+
+
+def user_runs(users: DataFrame) -> DataFrame:
+    """One row per file with users: its place in the batch, its users, and for each column how many of them lack a value."""
+    return users.groupBy("file_name").agg(
+        F.min("created_at").alias("created_at"), F.count(F.lit(1)).alias("users"),
+        *[F.count_if(F.col(c).isNull()).alias(f"no_{c}") for c in USER_COLUMNS],
+    ).withColumn("run_order", F.row_number().over(Window.orderBy("created_at", "file_name")))
 
 
 def load_log(files: DataFrame, users: DataFrame, rejected: DataFrame) -> DataFrame:

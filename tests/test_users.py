@@ -123,3 +123,19 @@ def test_steps_that_do_not_wait_for_each_other_run_side_by_side(spark):
         return spark.range(rows).count()
 
     assert streaming.side_by_side(spark, lambda: step(2), lambda: step(3)) == [2, 3]
+
+
+def test_a_small_batch_starts_few_jobs(spark, scratch):
+    # Made-up users. What a small batch takes is mostly the start of its jobs, one after the other.
+    line = "male,Mr,Ann,Example,1980-05-01T00:00:00.000Z,44,XX"
+    sink = streaming.UserFeedSink(scratch)
+    for batch in range(3):
+        rows = [(f"f{batch}{i}", dt.datetime(2024, 1, 1, batch, i), f"header\n{line}\nmale,Mr" if batch < 2 else "header") for i in range(4)]
+        spark.sparkContext.setJobGroup(f"{scratch}/{batch}", "batch")
+        sink(spark.createDataFrame(rows, "file_name string, landed_at timestamp_ntz, content string"), batch)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{scratch}/1")) <= 36
+    # The last batch has no users: it adds no run, and the next one goes on from the same id and average.
+    assert spark.read.parquet(f"{scratch}/age_trend").count() == 8
+    assert spark.read.parquet(f"{scratch}/load_log").count() == 12
+    assert spark.read.parquet(f"{scratch}/state/progress/batch=2").collect() == spark.read.parquet(f"{scratch}/state/progress/batch=1").collect()
